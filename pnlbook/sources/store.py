@@ -68,6 +68,16 @@ class SnapshotStore:
             self._registered.add(full)
         return full
 
+    def _insert_dynamic(self, df: DataFrame, full: str) -> None:
+        """Overwrite exactly the partitions present in ``df`` (positional insert)."""
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.write.insertInto(full, overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
+
     def ensure(self, table: HistoryTable, seed: DataFrame | None = None,
                skip_date: dt.date | None = None) -> str:
         """Create the history table if needed; seed it from ``seed`` while it holds no
@@ -78,7 +88,7 @@ class SnapshotStore:
             if not (dates - {f"effective_date={skip_date}"}):
                 rows = seed.where(F.col("effective_date") != F.lit(skip_date)) if skip_date else seed
                 ordered = rows.select(*[c for c in table.columns if c != "effective_date"], "effective_date")
-                ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(full)
+                self._insert_dynamic(ordered, full)
         return full
 
     def read(self, table: HistoryTable) -> DataFrame:
@@ -116,12 +126,11 @@ class SnapshotStore:
         q_full = self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
         data_cols = [c for c in table.columns if c != "effective_date"]
         checked = self._checked(table, rows).checkpoint()
-        (checked.where(F.col("_reason").isNull()).select(*data_cols, "effective_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(full))
-        (checked.where(F.col("_reason").isNotNull())
-         .select(F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"),
-                 "effective_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(q_full))
+        self._insert_dynamic(checked.where(F.col("_reason").isNull()).select(*data_cols, "effective_date"), full)
+        self._insert_dynamic(
+            checked.where(F.col("_reason").isNotNull())
+            .select(F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"),
+                    "effective_date"), q_full)
         return checked.groupBy("effective_date").agg(
             F.count(F.when(F.col("_reason").isNull(), 1)).alias("row_count"),
             F.count(F.col("_reason")).alias("quarantined"))
