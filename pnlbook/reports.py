@@ -13,13 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pnlbook.operators.enrich import enriched_ledger as _enriched_ledger
 from pnlbook.plans import accounts, audits, cash, history, live, nightly, segments, symbols, unrealised
 from pnlbook.session import shared_dir
 from pnlbook.sources.book import Book
-from pnlbook.sources.schemas import HistoryTable, LIVE_ACCOUNT_PNL
+from pnlbook.sources.schemas import LEDGER_QUARANTINE, LIVE_ACCOUNT_PNL
 from pnlbook.sources.store import SnapshotStore
 from pnlbook.streaming import ledger_stream as stream
 
@@ -211,19 +210,6 @@ def balance_entry_classification(spark: SparkSession, root: str) -> DataFrame:
     return audits.balance_entry_classification(_book(spark, root))
 
 
-LEDGER_QUARANTINE = HistoryTable(
-    "ledger_quarantine",
-    T.StructType([
-        T.StructField("effective_date", T.DateType()),
-        T.StructField("ticket", T.LongType()),
-        T.StructField("login", T.LongType()),
-        T.StructField("cmd", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-    ]),
-    not_null=(),
-)
-
-
 def ledger_skipped_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write the skipped ledger rows as the business date's quarantine table and return it."""
     book = _book(spark, root)

@@ -35,6 +35,7 @@ class Book:
         self.settings = settings or ReportSettings()
         self._tables = dict(tables or {})
         self._small_counts: dict[str, int] | None = None
+        self._rates_day: dt.date | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, settings: ReportSettings | None = None) -> "Book":
@@ -51,12 +52,27 @@ class Book:
         if conf:
             as_of = dt.date.fromisoformat(conf)
         else:
-            stamps = book.table("live_rates").select("updated_at").unionByName(
-                book.table("fx_rates").select("updated_at"))
-            as_of = stamps.agg(F.to_date(F.max("updated_at")).alias("d")).first()["d"] or dt.date.today()
+            as_of = book._stats()["rates_day"] or dt.date.today()
         book.settings = ReportSettings(as_of=as_of)
         return book
 
+    def _stats(self) -> dict:
+        """Row counts of the small tables and the day of the latest rate, in one job."""
+        if self._small_counts is None:
+            parts = []
+            for n in SMALL_TABLES:
+                stamp = F.col("updated_at") if n in ("live_rates", "fx_rates") else F.lit(None).cast("timestamp")
+                parts.append(self.table(n).select(F.lit(n).alias("name"), stamp.alias("stamp")))
+            union = parts[0]
+            for p in parts[1:]:
+                union = union.unionByName(p)
+            rows = union.groupBy("name").agg(F.count("*").alias("n"), F.max("stamp").alias("stamp")).collect()
+            counted = {r["name"]: r["n"] for r in rows}
+            stamps = [r["stamp"] for r in rows if r["stamp"] is not None]
+            self._small_counts = {n: counted.get(n, 0) for n in SMALL_TABLES}
+            self._rates_day = max(stamps).date() if stamps else None
+        return {"counts": self._small_counts, "rates_day": self._rates_day}
+
     def path(self, name: str) -> str:
         if self.root is None:
             raise KeyError(f"table {name!r} was not supplied and the book has no root folder")
@@ -73,17 +89,13 @@ class Book:
         """A copy of the book in which ``name`` is replaced by ``df``."""
         tables = dict(self._tables)
         tables[name] = df
-        return Book(self.spark, self.root, self.settings, tables)
+        book = Book(self.spark, self.root, self.settings, tables)
+        if name not in SMALL_TABLES:
+            book._small_counts, book._rates_day = self._small_counts, self._rates_day
+        return book
 
     def _row_counts(self) -> dict[str, int]:
-        if self._small_counts is None:
-            parts = [self.table(n).select(F.lit(n).alias("name")) for n in SMALL_TABLES]
-            union = parts[0]
-            for p in parts[1:]:
-                union = union.unionByName(p)
-            counted = {r["name"]: r["n"] for r in union.groupBy("name").agg(F.count("*").alias("n")).collect()}
-            self._small_counts = {n: counted.get(n, 0) for n in SMALL_TABLES}
-        return self._small_counts
+        return self._stats()["counts"]
 
     def small(self, name: str) -> DataFrame:
         """A dimension table, broadcast when its checked row count allows it."""

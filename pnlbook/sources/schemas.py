@@ -167,3 +167,17 @@ HISTORY_TABLES = {
         max_length={"symbol": 16, "currency": 16},
     ),
 }
+
+
+# Ledger rows the P&L reports leave out, with the first reason, kept per business date.
+LEDGER_QUARANTINE = HistoryTable(
+    "ledger_quarantine",
+    T.StructType([
+        T.StructField("effective_date", T.DateType()),
+        T.StructField("ticket", T.LongType()),
+        T.StructField("login", T.LongType()),
+        T.StructField("cmd", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]),
+    not_null=(),
+)

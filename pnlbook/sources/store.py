@@ -117,6 +117,17 @@ class SnapshotStore:
                 F.col("_reason"), F.when(F.count("*").over(w) > 1, F.lit("duplicate_key"))))
         return checked
 
+    def _stage(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
+        """Compute the checked rows once and keep them as a written staging table.
+
+        The staged copy in the store cuts the lineage: the history insert, the
+        quarantine insert and the counts all read it instead of recomputing the
+        report, and a lost executor costs a re-read, not a recomputation.
+        """
+        path = f"{self.root}/_staging/{table.name}/{uuid.uuid4().hex}"
+        self._checked(table, rows).write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def replace_dates(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
         """Write rows of several dates at once, replacing exactly the dates present.
 
@@ -125,7 +136,7 @@ class SnapshotStore:
         full = self.ensure(table)
         q_full = self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
         data_cols = [c for c in table.columns if c != "effective_date"]
-        checked = self._checked(table, rows).checkpoint()
+        checked = self._stage(table, rows)
         self._insert_dynamic(checked.where(F.col("_reason").isNull()).select(*data_cols, "effective_date"), full)
         self._insert_dynamic(
             checked.where(F.col("_reason").isNotNull())
@@ -138,14 +149,14 @@ class SnapshotStore:
     def replace_date(self, table: HistoryTable, rows: DataFrame, date: dt.date) -> tuple[int, int]:
         """Write ``rows`` as the ``date`` partition; rows breaking the limits are quarantined.
 
-        The rows are checked once and staged in the shared checkpoint folder, so the
-        valid rows, the quarantine and the counts come from one computation.
+        The rows are checked once and staged in the store, so the valid rows, the
+        quarantine and the counts come from one computation of the report.
         Returns (rows written, rows quarantined).
         """
         full = self.ensure(table)
         q_full = self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
         data_cols = [c for c in table.columns if c != "effective_date"]
-        checked = self._checked(table, rows).checkpoint()
+        checked = self._stage(table, rows)
         self._overwrite_date(full, data_cols, checked.where(F.col("_reason").isNull()), date)
         bad = checked.where(F.col("_reason").isNotNull()).select(
             F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"))
