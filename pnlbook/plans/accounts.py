@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pnlbook.functions import rules as R
 from pnlbook.operators.enrich import per_account, with_accounts, with_rate
+from pnlbook.operators.summary import rollup
 from pnlbook.operators.topk import top_k, top_k_per_group
 from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import BALANCE_COLUMNS
@@ -58,10 +59,15 @@ def account_pnl(book: Book, per_login: DataFrame | None = None) -> DataFrame:
     return bal.select(*ACCOUNT_LABELS, *[R.money(c).alias(c) for c in (*BALANCE_COLUMNS, "equity")])
 
 
-def nightly_account_snapshot(book: Book) -> DataFrame:
+def nightly_account_snapshot(book: Book, summary: DataFrame | None = None) -> DataFrame:
     """Tonight's rows of the account history: funded accounts (|equity| > threshold)."""
     s = book.settings
-    bal = account_balances(book).where(F.abs("equity") > F.lit(s.material_threshold))
+    per_login = None
+    if summary is not None:
+        names = {b: b for b in (*CASH_BUCKETS, "bonus")}
+        names.update(open_trade_totals="open_sum", close_trade_totals="closed_market_sum")
+        per_login = rollup(summary, names)
+    bal = account_balances(book, per_login).where(F.abs("equity") > F.lit(s.material_threshold))
     return bal.select(F.lit(s.as_of).alias("effective_date"), *ACCOUNT_LABELS,
                       *[R.money(c).alias(c) for c in (*BALANCE_COLUMNS, "equity")])
 

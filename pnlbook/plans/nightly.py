@@ -2,7 +2,8 @@
 
 One call writes the unrealised, account, segment and symbol snapshots for the
 business date, each as a replace of that date's partition, and reports the rows
-written and quarantined per table. Every step is idempotent, and a run log lets a
+written and quarantined per table. The ledger is read once: its per-(login, symbol)
+summary is staged as a written table and all four snapshots roll up from it. Every step is idempotent, and a run log lets a
 stopped run resume without rewriting the tables it already finished.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from pnlbook.functions import rules as R
 from pnlbook.operators.enrich import per_account, with_accounts, with_rate
+from pnlbook.operators.summary import ledger_summary
 from pnlbook.plans.accounts import nightly_account_snapshot
 from pnlbook.plans.segments import SEGMENT, nightly_daily_pnl_snapshot
 from pnlbook.plans.symbols import _listed, nightly_symbol_pnl_snapshot
@@ -62,17 +64,21 @@ def nightly_close(book: Book, store: SnapshotStore, resume: bool = False) -> Dat
     done = {}
     if resume:
         done = {r["table_name"]: (r["row_count"], r["quarantined"]) for r in store.finished(as_of).collect()}
-    summary = []
+    ledger = None
+    out = []
     for name, build in SNAPSHOTS:
         table = HISTORY_TABLES[name]
         store.ensure(table, seed=_seed(book, name), skip_date=as_of)
         if name in done:
             ok, bad = done[name]
         else:
-            ok, bad = store.replace_date(table, build(book), as_of)
+            if ledger is None:
+                # One ledger scan for all four snapshots, kept as a written table.
+                ledger = store.stage("ledger_summary", ledger_summary(book))
+            ok, bad = store.replace_date(table, build(book, ledger), as_of)
             store.log_finished(name, as_of, ok, bad)
-        summary.append((name, as_of, int(ok), int(bad)))
-    return book.spark.createDataFrame(summary, SUMMARY)
+        out.append((name, as_of, int(ok), int(bad)))
+    return book.spark.createDataFrame(out, SUMMARY)
 
 
 def _close_dates(book: Book, dates: DataFrame) -> DataFrame:

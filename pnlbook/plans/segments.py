@@ -14,23 +14,32 @@ from pyspark.sql import functions as F
 
 from pnlbook.functions import rules as R
 from pnlbook.operators.enrich import per_account, with_accounts, with_rate
+from pnlbook.operators.summary import rollup
 from pnlbook.sources.book import Book
 
 SEGMENT = ("regulator", "ib_vs_retail", "currency")
 
 
-def _segment_rows(book: Book) -> DataFrame:
-    """Per segment: closed row count and sum of contributions, open row count and net."""
-    t = book.trades()
-    closed = R.is_closed() & F.col("cmd").isin(*R.PNL_CMDS)
-    opened = R.is_market() & R.is_open()
-    rows = t.where(F.col("cmd").isin(*R.PNL_CMDS) & ((F.col("closing_time") > 0) | opened))
-    per_login = per_account(rows, {
-        "closed_rows": R.count_if(closed),
-        "closed_sum": F.sum(F.when(closed, R.closed_contribution())),
-        "open_rows": R.count_if(opened),
-        "open_sum": F.sum(F.when(opened, R.net_amount())),
-    })
+def _segment_rows(book: Book, summary: DataFrame | None = None) -> DataFrame:
+    """Per segment: closed row count and sum of contributions, open row count and net.
+
+    ``summary`` is an optional ledger summary (:mod:`pnlbook.operators.summary`) to
+    roll up instead of scanning the ledger.
+    """
+    names = ("closed_rows", "closed_sum", "open_rows", "open_sum")
+    if summary is not None:
+        per_login = rollup(summary, {n: n for n in names})
+    else:
+        t = book.trades()
+        closed = R.is_closed() & F.col("cmd").isin(*R.PNL_CMDS)
+        opened = R.is_market() & R.is_open()
+        rows = t.where(F.col("cmd").isin(*R.PNL_CMDS) & ((F.col("closing_time") > 0) | opened))
+        per_login = per_account(rows, {
+            "closed_rows": R.count_if(closed),
+            "closed_sum": F.sum(F.when(closed, R.closed_contribution())),
+            "open_rows": R.count_if(opened),
+            "open_sum": F.sum(F.when(opened, R.net_amount())),
+        })
     return (with_accounts(per_login, book).groupBy(*SEGMENT).agg(
         F.sum("closed_rows").alias("closed_rows"),
         F.sum("closed_sum").alias("closed_sum"),
@@ -51,14 +60,14 @@ def segment_open_pnl(book: Book) -> DataFrame:
             .select(*SEGMENT, R.money(R.round_half_up("open_sum", 2)).alias("open_pnl")))
 
 
-def daily_pnl_rows(book: Book) -> DataFrame:
+def daily_pnl_rows(book: Book, summary: DataFrame | None = None) -> DataFrame:
     """The nightly segment snapshot without its date: closed and open P&L in whole units.
 
     Each side is first rounded to cents and then to whole units. A side with no rows
     is 0; a side whose rows are all NULL stays NULL only when the other side has no
     rows, since the nightly sum adds the other side's zero.
     """
-    seg = _segment_rows(book)
+    seg = _segment_rows(book, summary)
     has_closed, has_open = F.col("closed_rows") > 0, F.col("open_rows") > 0
     c = R.round_half_up("closed_sum", 2)
     o = R.round_half_up("open_sum", 2)
@@ -70,9 +79,9 @@ def daily_pnl_rows(book: Book) -> DataFrame:
                     R.money(F.round(opened, 0)).alias("open_pnl")))
 
 
-def nightly_daily_pnl_snapshot(book: Book) -> DataFrame:
+def nightly_daily_pnl_snapshot(book: Book, summary: DataFrame | None = None) -> DataFrame:
     """Tonight's rows of the segment history, dated ``as_of``."""
-    rows = daily_pnl_rows(book)
+    rows = daily_pnl_rows(book, summary)
     return rows.select(F.lit(book.settings.as_of).alias("effective_date"), *rows.columns)
 
 

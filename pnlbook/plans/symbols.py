@@ -27,12 +27,17 @@ def _eur(c: str) -> F.Column:
     return R.round_half_up(R.zero_if_null(R.to_eur(c)), 2)
 
 
-def symbol_pnl_rows(book: Book) -> DataFrame:
+def symbol_pnl_rows(book: Book, summary: DataFrame | None = None) -> DataFrame:
     """Per listed symbol and account currency: all-time closed and current open EUR P&L."""
-    per_login = per_account(_listed(book), {
-        "closed_sum": F.sum(F.when(R.is_closed(), R.net_amount())),
-        "open_sum": F.sum(F.when(R.is_open(), R.net_amount())),
-    }, keys=("symbol",))
+    if summary is not None:
+        listed = (summary.where(F.col("market_rows") > 0)
+                  .join(book.instruments().select("symbol"), "symbol", "left_semi"))
+        per_login = listed.select("login", "symbol", F.col("closed_market_sum").alias("closed_sum"), "open_sum")
+    else:
+        per_login = per_account(_listed(book), {
+            "closed_sum": F.sum(F.when(R.is_closed(), R.net_amount())),
+            "open_sum": F.sum(F.when(R.is_open(), R.net_amount())),
+        }, keys=("symbol",))
     grouped = with_accounts(per_login, book).groupBy("symbol", "currency").agg(
         F.sum("closed_sum").alias("closed_sum"), F.sum("open_sum").alias("open_sum"))
     rated = with_rate(grouped, book.fx_rates())
@@ -41,8 +46,8 @@ def symbol_pnl_rows(book: Book) -> DataFrame:
                         R.money(_eur("open_sum")).alias("open_pnl"))
 
 
-def nightly_symbol_pnl_snapshot(book: Book) -> DataFrame:
-    rows = symbol_pnl_rows(book)
+def nightly_symbol_pnl_snapshot(book: Book, summary: DataFrame | None = None) -> DataFrame:
+    rows = symbol_pnl_rows(book, summary)
     return rows.select(F.lit(book.settings.as_of).alias("effective_date"), *rows.columns)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pnlbook.functions import rules as R
 from pnlbook.operators.enrich import account_dimension, per_account, with_accounts, with_rate
+from pnlbook.operators.summary import rollup
 from pnlbook.sources.book import Book
 
 
@@ -19,16 +20,20 @@ def _open_per_login(book: Book) -> DataFrame:
     return per_account(rows, {"net_sum": F.sum(R.net_amount())})
 
 
-def unrealised_rows(book: Book) -> DataFrame:
+def unrealised_rows(book: Book, summary: DataFrame | None = None) -> DataFrame:
     """Per currency of the reportable accounts: open market-trade P&L in EUR, unrounded."""
-    grouped = with_accounts(_open_per_login(book), book).groupBy("currency").agg(
+    if summary is not None:
+        per_login = rollup(summary.where(F.col("open_rows") > 0), {"net_sum": "open_sum"})
+    else:
+        per_login = _open_per_login(book)
+    grouped = with_accounts(per_login, book).groupBy("currency").agg(
         F.sum("net_sum").alias("net_sum"))
     return with_rate(grouped, book.fx_rates()).select(
         "currency", R.to_eur("net_sum").alias("unrealised_pnl"))
 
 
-def nightly_unrealised_pnl_snapshot(book: Book) -> DataFrame:
-    rows = unrealised_rows(book)
+def nightly_unrealised_pnl_snapshot(book: Book, summary: DataFrame | None = None) -> DataFrame:
+    rows = unrealised_rows(book, summary)
     return rows.select(F.lit(book.settings.as_of).alias("effective_date"), *rows.columns)
 
 

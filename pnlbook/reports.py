@@ -9,6 +9,7 @@ checkpoint folder (``spark.checkpoint.dir``), which a cluster puts on shared sto
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/pnlbook/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_folder(spark: SparkSession, root: str) -> str:
+    """The snapshot store kept for the book at ``root``, under the shared checkpoint folder.
+
+    The same book always gets the same store, so running a job again is a rerun:
+    it replaces the business date's rows instead of starting a new history.
+    """
+    return f"{shared_dir(spark)}/pnlbook/store-{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+
+
 # Live P&L chart
 def live_pnl(spark: SparkSession, root: str) -> DataFrame:
     return live.live_pnl(_book(spark, root))
@@ -176,7 +186,7 @@ def accounts_without_rate(spark: SparkSession, root: str) -> DataFrame:
 def live_account_pnl_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the account table as a new version and return the published table."""
     book = _book(spark, root)
-    store = SnapshotStore(spark, work_folder(spark, "account-table"))
+    store = SnapshotStore(spark, store_folder(spark, root))
     return store.publish("live_account_pnl", accounts.live_account_pnl(book), LIVE_ACCOUNT_PNL)
 
 
@@ -213,7 +223,7 @@ def balance_entry_classification(spark: SparkSession, root: str) -> DataFrame:
 def ledger_skipped_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write the skipped ledger rows as the business date's quarantine table and return it."""
     book = _book(spark, root)
-    store = SnapshotStore(spark, work_folder(spark, "ledger-quarantine"))
+    store = SnapshotStore(spark, store_folder(spark, root))
     rows = audits.ledger_skipped_rows(book).withColumn("effective_date", F.lit(book.settings.as_of))
     store.replace_date(LEDGER_QUARANTINE, rows, book.settings.as_of)
     return (store.read(LEDGER_QUARANTINE).where(F.col("effective_date") == F.lit(book.settings.as_of))
@@ -271,16 +281,17 @@ def history_pnl_eur_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 # Jobs
 def nightly_close(spark: SparkSession, root: str) -> DataFrame:
-    """Run the nightly close for the business date into a fresh store seeded from the book."""
+    """Run the nightly close for the business date into the book's store (seeded once
+    from the book's histories)."""
     book = _book(spark, root)
-    store = SnapshotStore(spark, work_folder(spark, "nightly-store"))
+    store = SnapshotStore(spark, store_folder(spark, root))
     return nightly.nightly_close(book, store)
 
 
 def nightly_close_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the nights missing from the book's segment history into a fresh store."""
+    """Rebuild the nights missing from the book's segment history into the book's store."""
     book = _book(spark, root)
-    store = SnapshotStore(spark, work_folder(spark, "backfill-store"))
+    store = SnapshotStore(spark, store_folder(spark, root))
     missed = history.history_missing_days(book).where(F.col("table_name") == "hist_daily_pnl")
     return nightly.nightly_close_backfill(book, store, missed)
 

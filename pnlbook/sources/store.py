@@ -13,7 +13,7 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,16 @@ class SnapshotStore:
                 F.col("_reason"), F.when(F.count("*").over(w) > 1, F.lit("duplicate_key"))))
         return checked
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under the store's staging folder and read it back.
+
+        A written table on shared storage cuts the lineage: later steps read it
+        instead of recomputing it, and a lost executor costs a re-read.
+        """
+        path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def _stage(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
         """Compute the checked rows once and keep them as a written staging table.
 
@@ -124,9 +134,7 @@ class SnapshotStore:
         quarantine insert and the counts all read it instead of recomputing the
         report, and a lost executor costs a re-read, not a recomputation.
         """
-        path = f"{self.root}/_staging/{table.name}/{uuid.uuid4().hex}"
-        self._checked(table, rows).write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.stage(table.name, self._checked(table, rows))
 
     def replace_dates(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
         """Write rows of several dates at once, replacing exactly the dates present.
@@ -149,34 +157,40 @@ class SnapshotStore:
     def replace_date(self, table: HistoryTable, rows: DataFrame, date: dt.date) -> tuple[int, int]:
         """Write ``rows`` as the ``date`` partition; rows breaking the limits are quarantined.
 
-        The rows are checked once and staged in the store, so the valid rows, the
-        quarantine and the counts come from one computation of the report.
-        Returns (rows written, rows quarantined).
+        ``rows`` should be cheap to recompute (built from a staged table), since the
+        valid and the quarantined rows are written by two jobs; their counts are
+        observed while writing. Returns (rows written, rows quarantined).
         """
         full = self.ensure(table)
         q_full = self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
         data_cols = [c for c in table.columns if c != "effective_date"]
-        checked = self._stage(table, rows)
-        self._overwrite_date(full, data_cols, checked.where(F.col("_reason").isNull()), date)
-        bad = checked.where(F.col("_reason").isNotNull()).select(
-            F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"))
+        checked = self._checked(table, rows)
+        ok_obs, bad_obs = Observation(), Observation()
+        good = checked.where(F.col("_reason").isNull()).observe(ok_obs, F.count(F.lit(1)).alias("n"))
+        self._overwrite_date(full, data_cols, good, date)
+        bad = (checked.where(F.col("_reason").isNotNull())
+               .select(F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"))
+               .observe(bad_obs, F.count(F.lit(1)).alias("n")))
         self._overwrite_date(q_full, ["reason", "row_json"], bad, date)
-        counts = checked.agg(F.count(F.when(F.col("_reason").isNull(), 1)).alias("ok"),
-                             F.count(F.col("_reason")).alias("bad")).first()
-        return int(counts["ok"]), int(counts["bad"])
+        return int(ok_obs.get["n"]), int(bad_obs.get["n"])
 
     def log_finished(self, table_name: str, date: dt.date, row_count: int, quarantined: int) -> None:
         """Record that ``table_name`` was written for ``date`` (used to resume a stopped run)."""
-        full = self._create("nightly_close_log", RUN_LOG, ("effective_date", "table_name"))
         entry = self.spark.createDataFrame(
             [(row_count, quarantined, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "row_count bigint, quarantined bigint, finished_at timestamp")
-        self._overwrite_date(full, ["row_count", "quarantined", "finished_at"], entry, date,
-                             {"table_name": table_name})
+        entry.coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/_run_log/effective_date={date.isoformat()}/table_name={table_name}")
 
     def finished(self, date: dt.date) -> DataFrame:
-        full = self._create("nightly_close_log", RUN_LOG, ("effective_date", "table_name"))
-        return self.spark.table(full).where(F.col("effective_date") == F.lit(date))
+        """Run-log entries of ``date``: table_name, row_count, quarantined, finished_at."""
+        try:
+            log = self.spark.read.schema(RUN_LOG).parquet(f"{self.root}/_run_log")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], RUN_LOG)
+        return log.where(F.col("effective_date") == F.lit(date))
 
     def publish(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
         """Replace a whole table in one step: write a new version, then switch to it.
