@@ -10,6 +10,7 @@ stopped run resume without rewriting the tables it already finished.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,31 +54,35 @@ def _seed(book: Book, name: str) -> DataFrame | None:
         return None
 
 
-def nightly_close(book: Book, store: SnapshotStore, resume: bool = False) -> DataFrame:
+def nightly_close(book: Book, store: SnapshotStore, resume: bool = False, parallel: int = 4) -> DataFrame:
     """Write the four snapshots for ``book.settings.as_of``; one summary row per table.
 
     With ``resume``, tables the run log marks as finished for the date are skipped
     (their logged counts are reported); otherwise every table is rewritten, which
-    replaces the date and never duplicates it.
+    replaces the date and never duplicates it. The histories are created (and seeded)
+    one after another, then up to ``parallel`` snapshot writes run as concurrent
+    Spark jobs, since each is small next to the shared ledger summary.
     """
     as_of = book.settings.as_of
     done = {}
     if resume:
         done = {r["table_name"]: (r["row_count"], r["quarantined"]) for r in store.finished(as_of).collect()}
-    ledger = None
-    out = []
-    for name, build in SNAPSHOTS:
-        table = HISTORY_TABLES[name]
-        store.ensure(table, seed=_seed(book, name), skip_date=as_of)
-        if name in done:
-            ok, bad = done[name]
-        else:
-            if ledger is None:
-                # One ledger scan for all four snapshots, kept as a written table.
-                ledger = store.stage("ledger_summary", ledger_summary(book))
-            ok, bad = store.replace_date(table, build(book, ledger), as_of)
+    for name, _ in SNAPSHOTS:
+        store.ensure(HISTORY_TABLES[name], seed=_seed(book, name), skip_date=as_of)
+    todo = [(name, build) for name, build in SNAPSHOTS if name not in done]
+    if todo:
+        # One ledger scan for all four snapshots, kept as a written table.
+        ledger = store.stage("ledger_summary", ledger_summary(book))
+
+        def write(item):
+            name, build = item
+            ok, bad = store.replace_date(HISTORY_TABLES[name], build(book, ledger), as_of)
             store.log_finished(name, as_of, ok, bad)
-        out.append((name, as_of, int(ok), int(bad)))
+            return name, (ok, bad)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            done.update(dict(pool.map(write, todo)))
+    out = [(name, as_of, int(done[name][0]), int(done[name][1])) for name, _ in SNAPSHOTS]
     return book.spark.createDataFrame(out, SUMMARY)
 
 
