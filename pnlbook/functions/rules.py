@@ -138,6 +138,11 @@ def booked_today(day_start: int, cutoff: int) -> Column:
     return (F.col("closing_time") > day_start) & (F.col("modified_time") > cutoff)
 
 
+def utc_day(epoch: str | Column = "closing_time") -> Column:
+    """The UTC calendar date of an epoch-seconds column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(col(epoch) / 86400).cast("int"))
+
+
 def round_half_up(c: str | Column, scale: int = 2) -> Column:
     """Round half away from zero (Spark's ``round``), never banker's rounding."""
     return F.round(col(c), scale)

@@ -68,7 +68,7 @@ def active_accounts(book: Book, rsd: float = 0.01) -> DataFrame:
     """Market trades closed per UTC day and regulator, and the approximate number of
     distinct accounts closing them (HyperLogLog++, relative error ``rsd``)."""
     rows = book.trades().where(R.is_market() & R.is_closed()).withColumn(
-        "close_date", F.to_date(F.timestamp_seconds("closing_time")))
+        "close_date", R.utc_day("closing_time"))
     per_login = per_account(rows, {"trades": F.count("*")}, keys=("close_date",))
     return with_accounts(per_login, book).groupBy("close_date", "regulator").agg(
         F.sum("trades").alias("trades"),

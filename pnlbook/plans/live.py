@@ -71,7 +71,8 @@ def ledger_parts(book: Book, keys: tuple[str, ...], parts=LEDGER_PARTS,
     out = [F.col(k) for k in keys]
     for p in parts:
         out.append(F.col(f"{p}_rows"))
-        value = F.col(f"{p}_sum").cast("double") if p == "balance_today" else R.to_eur(f"{p}_sum")
+        convert = p != "balance_today" or s.convert_balance_entries
+        value = R.to_eur(f"{p}_sum") if convert else F.col(f"{p}_sum").cast("double")
         out.append(value.alias(p))
     return grouped.select(*out)
 

@@ -98,7 +98,7 @@ def backfill_daily_pnl(book: Book, dates: DataFrame) -> DataFrame:
     cannot be rebuilt and is left NULL.
     """
     rows = book.trades().where(F.col("cmd").isin(*R.PNL_CMDS) & R.is_closed()).withColumn(
-        "close_date", F.to_date(F.timestamp_seconds("closing_time")))
+        "close_date", R.utc_day("closing_time"))
     per_login = per_account(rows, {"n": F.count("*"), "s": F.sum(R.closed_contribution())}, keys=("close_date",))
     daily = with_accounts(per_login, book).groupBy("close_date", *SEGMENT).agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"))
@@ -114,7 +114,7 @@ def backfill_symbol_pnl(book: Book, dates: DataFrame) -> DataFrame:
     """Symbol snapshot rows for past ``dates``: closed EUR P&L cumulative to each date,
     open P&L NULL (not recoverable from the current ledger)."""
     rows = _listed(book).where(R.is_closed()).withColumn(
-        "close_date", F.to_date(F.timestamp_seconds("closing_time")))
+        "close_date", R.utc_day("closing_time"))
     per_login = per_account(rows, {"s": F.sum(R.net_amount())}, keys=("symbol", "close_date"))
     daily = with_accounts(per_login, book).groupBy("close_date", "symbol", "currency").agg(F.sum("s").alias("s"))
     days = _close_dates(book, dates)

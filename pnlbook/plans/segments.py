@@ -88,7 +88,7 @@ def nightly_daily_pnl_snapshot(book: Book, summary: DataFrame | None = None) ->
 def closed_pnl_by_close_day(book: Book) -> DataFrame:
     """Realised P&L per UTC close date and segment, with the number of rows counted."""
     t = book.trades().where(F.col("cmd").isin(*R.PNL_CMDS) & R.is_closed())
-    t = t.withColumn("close_date", F.to_date(F.timestamp_seconds("closing_time")))
+    t = t.withColumn("close_date", R.utc_day("closing_time"))
     per_login = per_account(t, {
         "row_count": F.count("*"),
         "closed_sum": F.sum(R.closed_contribution()),

@@ -54,7 +54,7 @@ def nightly_symbol_pnl_snapshot(book: Book, summary: DataFrame | None = None) ->
 def symbol_closed_pnl_by_day(book: Book) -> DataFrame:
     """Realised EUR P&L and trade count per UTC close date and listed symbol."""
     rows = _listed(book).where(R.is_closed()).withColumn(
-        "close_date", F.to_date(F.timestamp_seconds("closing_time")))
+        "close_date", R.utc_day("closing_time"))
     per_login = per_account(rows, {"trades": F.count("*"), "closed_sum": F.sum(R.net_amount())},
                             keys=("symbol", "close_date"))
     by_ccy = with_accounts(per_login, book).groupBy("close_date", "symbol", "currency").agg(

@@ -187,7 +187,8 @@ def live_account_pnl_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the account table as a new version and return the published table."""
     book = _book(spark, root)
     store = SnapshotStore(spark, store_folder(spark, root))
-    return store.publish("live_account_pnl", accounts.live_account_pnl(book), LIVE_ACCOUNT_PNL)
+    return store.publish("live_account_pnl", accounts.live_account_pnl(book), LIVE_ACCOUNT_PNL,
+                         sort=["effective_period", F.asc_nulls_last("pnl_change")])
 
 
 # Cash and channels

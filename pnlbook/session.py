@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the reports rely on: UTC session time, ANSI arithmetic (a zero rate raises
@@ -31,12 +33,17 @@ def build_session(master: str | None = None, app_name: str = "pnlbook", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir``; jobs that write state or cut lineage need it,
-    because executors may be lost and must find the data on shared storage.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder); jobs that
+    write state or cut lineage need it, because executors may be lost and must find
+    the data on shared storage. A local-mode session without one gets a new folder
+    under the machine's temporary folder, set as its checkpoint folder; on a cluster
+    the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = tempfile.mkdtemp(prefix="pnlbook-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")

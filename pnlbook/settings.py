@@ -29,6 +29,9 @@ class ReportSettings:
     material_threshold: Decimal = Decimal("0.1")
     periods: tuple[tuple[str, int], ...] = DEFAULT_PERIODS
     top_n: int = 10
+    # The live chart adds today's P&L balance entries in their own currencies, as it
+    # always has; set this to convert them to EUR like the other parts.
+    convert_balance_entries: bool = False
     # Dimension tables at most this many rows are broadcast; larger ones are shuffled.
     broadcast_max_rows: int = 200_000
 

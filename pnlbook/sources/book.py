@@ -42,8 +42,7 @@ class Book:
         """Open the book at ``root``; without ``settings`` the business date is resolved.
 
         The business date is the session setting ``pnlbook.as_of`` when present,
-        otherwise the day (in the session time zone) of the latest stamp in the two
-        current rate tables: the reports value the book as of its current rates.
+        otherwise the UTC day of the latest stamp in the two current rate tables: the reports value the book as of its current rates.
         """
         if settings is not None:
             return cls(spark, root, settings)
@@ -66,11 +65,13 @@ class Book:
             union = parts[0]
             for p in parts[1:]:
                 union = union.unionByName(p)
-            rows = union.groupBy("name").agg(F.count("*").alias("n"), F.max("stamp").alias("stamp")).collect()
+            # The day of the latest stamp, in UTC whatever the session time zone.
+            day = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("stamp")) / 86400).cast("int"))
+            rows = union.groupBy("name").agg(F.count("*").alias("n"), day.alias("day")).collect()
             counted = {r["name"]: r["n"] for r in rows}
-            stamps = [r["stamp"] for r in rows if r["stamp"] is not None]
+            days = [r["day"] for r in rows if r["day"] is not None]
             self._small_counts = {n: counted.get(n, 0) for n in SMALL_TABLES}
-            self._rates_day = max(stamps).date() if stamps else None
+            self._rates_day = max(days) if days else None
         return {"counts": self._small_counts, "rates_day": self._rates_day}
 
     def path(self, name: str) -> str:

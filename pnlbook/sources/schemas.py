@@ -137,6 +137,8 @@ class HistoryTable:
     not_null: tuple[str, ...]
     max_length: dict[str, int] = field(default_factory=dict)
     key: tuple[str, ...] = ()
+    # Order of rows within each written file (no global sort, so no extra shuffle).
+    sort: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -165,6 +167,7 @@ HISTORY_TABLES = {
         "hist_symbol_pnl", HIST_SYMBOL_PNL,
         not_null=("effective_date", "currency", "closed_pnl"),
         max_length={"symbol": 16, "currency": 16},
+        sort=("symbol", "currency"),
     ),
 }
 

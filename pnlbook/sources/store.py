@@ -166,7 +166,10 @@ class SnapshotStore:
         data_cols = [c for c in table.columns if c != "effective_date"]
         checked = self._checked(table, rows)
         ok_obs, bad_obs = Observation(), Observation()
-        good = checked.where(F.col("_reason").isNull()).observe(ok_obs, F.count(F.lit(1)).alias("n"))
+        good = checked.where(F.col("_reason").isNull())
+        if table.sort:
+            good = good.sortWithinPartitions(*table.sort)
+        good = good.observe(ok_obs, F.count(F.lit(1)).alias("n"))
         self._overwrite_date(full, data_cols, good, date)
         bad = (checked.where(F.col("_reason").isNotNull())
                .select(F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"))
@@ -192,7 +195,7 @@ class SnapshotStore:
             return self.spark.createDataFrame([], RUN_LOG)
         return log.where(F.col("effective_date") == F.lit(date))
 
-    def publish(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
+    def publish(self, name: str, df: DataFrame, schema: T.StructType, sort: list | None = None) -> DataFrame:
         """Replace a whole table in one step: write a new version, then switch to it.
 
         Each call writes ``{root}/{name}/version=...`` and commits it with Spark's
@@ -201,7 +204,10 @@ class SnapshotStore:
         """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/version={version}"
-        df.select(*schema.fieldNames()).write.parquet(path)
+        out = df.select(*schema.fieldNames())
+        if sort:
+            out = out.sortWithinPartitions(*sort)
+        out.write.parquet(path)
         return self.current(name, schema)
 
     def current(self, name: str, schema: T.StructType) -> DataFrame:
