@@ -86,17 +86,38 @@ def dimension_key_duplicates(book: Book) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _rows_of_repeated(book: Book, df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` occur more than once: the only rows that can repeat.
+
+    Counting rows per key shuffles only the keys and a count (partially aggregated in
+    each task), instead of every whole row. The repeated keys are few; they are
+    broadcast when their counted number is within the broadcast limit, else joined
+    by shuffle.
+    """
+    repeated = (df.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
+                .select(*[F.col(k).alias(f"_r_{k}") for k in keys]))
+    if repeated.count() <= book.settings.broadcast_max_rows:
+        repeated = F.broadcast(repeated)
+    # Null-safe, like the grouping: NULL keys are equal to each other.
+    on = reduce(lambda a, b: a & b, [df[k].eqNullSafe(repeated[f"_r_{k}"]) for k in keys])
+    return df.join(repeated, on, "left_semi")
+
+
+def _ledger_versions(book: Book) -> DataFrame:
+    """Distinct rows (all columns, NULLs equal) of tickets with more than one row, with copies."""
+    rows = _rows_of_repeated(book, book.trades(), ["ticket"])
+    return rows.groupBy(*TRADES.fieldNames()).agg(F.count("*").alias("copies"))
+
+
 def ledger_duplicate_rows(book: Book) -> DataFrame:
     """Ledger rows equal in every column that were loaded more than once."""
-    return (book.trades().groupBy(*TRADES.fieldNames()).agg(F.count("*").alias("copies"))
-            .where("copies > 1")
+    return (_ledger_versions(book).where("copies > 1")
             .select("ticket", "login", "cmd", "closing_time", "modified_time", "copies"))
 
 
 def ledger_ticket_conflicts(book: Book) -> DataFrame:
     """Tickets carried in more than one differing version (e.g. open and closed)."""
-    versions = book.trades().groupBy(*TRADES.fieldNames()).agg(F.count("*").alias("copies"))
-    return (versions.groupBy("ticket").agg(
+    return (_ledger_versions(book).groupBy("ticket").agg(
         F.count("*").alias("versions"),
         F.sum("copies").alias("row_count"),
         R.count_if(F.col("closing_time") == 0).alias("open_versions"),
