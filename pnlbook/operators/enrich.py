@@ -36,6 +36,11 @@ def account_dimension(book: Book) -> DataFrame:
     )
 
 
+def dimension_side(book: Book, dim: DataFrame) -> DataFrame:
+    """The account dimension as a join side: broadcast while the counted users fit."""
+    return F.broadcast(dim) if book.fits_broadcast("users") else dim
+
+
 def reportable_accounts(book: Book) -> DataFrame:
     """Accounts the P&L reports count, with their segment labels."""
     return account_dimension(book).where("reportable")
@@ -55,7 +60,7 @@ def with_accounts(per_login: DataFrame, book: Book, reportable_only: bool = True
     """Attach account labels to per-login rows (inner join on reportable accounts)."""
     accounts = reportable_accounts(book) if reportable_only else account_dimension(book)
     how = "inner" if reportable_only else "left"
-    return per_login.join(accounts, "login", how)
+    return per_login.join(dimension_side(book, accounts), "login", how)
 
 
 def with_rate(df: DataFrame, rates: DataFrame, name: str = "fx_to_eur",
@@ -70,8 +75,9 @@ def enriched_ledger(book: Book) -> DataFrame:
 
     Columns: ticket, login, cmd, symbol, group_name, currency, reportable, regulator,
     ib_vs_retail, state, net decimal(20,4), net_eur_live, net_eur. Repeated rows stay.
-    Row-level, so the ledger is shuffled to meet the users dimension; adaptive
-    execution splits the partition of the one very active house account.
+    Row-level: while the counted users fit the broadcast limit the dimension is
+    broadcast and the ledger is not shuffled; beyond it the ledger is shuffled on
+    login and adaptive execution splits the partition of the very active house account.
     """
     t = book.trades().select(
         "ticket", "login", "cmd", "symbol", "closing_time",
@@ -79,7 +85,7 @@ def enriched_ledger(book: Book) -> DataFrame:
     )
     accounts = account_dimension(book).select(
         "login", "group_name", "currency", "reportable", "regulator", "ib_vs_retail")
-    joined = t.join(accounts, "login", "left")
+    joined = t.join(dimension_side(book, accounts), "login", "left")
     joined = with_rate(joined, book.live_rates(), "live_fx_to_eur")
     joined = with_rate(joined, book.fx_rates(), "fx_to_eur")
     return joined.select(

@@ -3,7 +3,9 @@
 Tables are read lazily with their declared schemas. The fixed-size dimension tables
 (groups, instruments, both rate tables) are broadcast only after their row count has
 been checked against ``ReportSettings.broadcast_max_rows``; beyond it they join by
-shuffle like the tables that grow with the business (users, mappings, histories).
+shuffle. The dimensions that grow with the business (users, account mappings) get
+the same check, so a small book broadcasts them and a large one shuffles; the
+histories and the ledger are never broadcast.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from pnlbook.sources.schemas import INPUT_SCHEMAS
 
 # Tables small by nature: broadcast candidates, subject to the row-count check.
 SMALL_TABLES = ("account_groups", "instruments", "live_rates", "fx_rates")
+# Tables that grow with the business: broadcast only while their counted rows are
+# within the limit, else joined by shuffle.
+GROWING_DIMENSIONS = ("users", "account_mappings")
+COUNTED = SMALL_TABLES + GROWING_DIMENSIONS
 
 
 class Book:
@@ -59,7 +65,7 @@ class Book:
         """Row counts of the small tables and the day of the latest rate, in one job."""
         if self._small_counts is None:
             parts = []
-            for n in SMALL_TABLES:
+            for n in COUNTED:
                 stamp = F.col("updated_at") if n in ("live_rates", "fx_rates") else F.lit(None).cast("timestamp")
                 parts.append(self.table(n).select(F.lit(n).alias("name"), stamp.alias("stamp")))
             union = parts[0]
@@ -70,7 +76,7 @@ class Book:
             rows = union.groupBy("name").agg(F.count("*").alias("n"), day.alias("day")).collect()
             counted = {r["name"]: r["n"] for r in rows}
             days = [r["day"] for r in rows if r["day"] is not None]
-            self._small_counts = {n: counted.get(n, 0) for n in SMALL_TABLES}
+            self._small_counts = {n: counted.get(n, 0) for n in COUNTED}
             self._rates_day = max(days) if days else None
         return {"counts": self._small_counts, "rates_day": self._rates_day}
 
@@ -91,19 +97,21 @@ class Book:
         tables = dict(self._tables)
         tables[name] = df
         book = Book(self.spark, self.root, self.settings, tables)
-        if name not in SMALL_TABLES:
+        if name not in COUNTED:
             book._small_counts, book._rates_day = self._small_counts, self._rates_day
         return book
 
     def _row_counts(self) -> dict[str, int]:
         return self._stats()["counts"]
 
+    def fits_broadcast(self, name: str) -> bool:
+        """Whether the counted rows of a dimension are within the broadcast limit."""
+        return name in COUNTED and self._row_counts()[name] <= self.settings.broadcast_max_rows
+
     def small(self, name: str) -> DataFrame:
         """A dimension table, broadcast when its checked row count allows it."""
         df = self.table(name)
-        if name in SMALL_TABLES and self._row_counts()[name] <= self.settings.broadcast_max_rows:
-            return F.broadcast(df)
-        return df
+        return F.broadcast(df) if self.fits_broadcast(name) else df
 
     # Shorthands for the ledger and dimensions.
     def trades(self) -> DataFrame:
@@ -125,4 +133,4 @@ class Book:
         return self.small("fx_rates")
 
     def mappings(self) -> DataFrame:
-        return self.table("account_mappings")
+        return self.small("account_mappings")
