@@ -57,12 +57,56 @@ def start_login_state(book: Book, stream: DataFrame, sink_dir: str, checkpoint_d
     return writer.start()
 
 
+def _latest(rows: DataFrame, names: list[str]) -> DataFrame:
+    latest = rows.groupBy("login").agg(F.max_by(F.struct(*names), "batch_id").alias("s"))
+    return latest.select("login", *[F.col("s")[n].alias(n) for n in names])
+
+
+def _compactions(spark: SparkSession, sink_dir: str, book: Book) -> tuple[int | None, DataFrame | None]:
+    names = list(login_state_measures(book))
+    try:
+        compacted = spark.read.parquet(f"{sink_dir}/_compacted")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None, None
+    upto = compacted.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, None
+    rows = compacted.where(F.col("upto") == upto).select("login", *names, F.lit(upto).alias("batch_id"))
+    return int(upto), rows
+
+
 def read_login_state(spark: SparkSession, sink_dir: str, book: Book) -> DataFrame:
-    """Each login's newest aggregates from the sink."""
+    """Each login's newest aggregates: the latest compaction plus the batches after it."""
     names = list(login_state_measures(book))
-    stored = spark.read.parquet(sink_dir)
-    latest = stored.groupBy("login").agg(F.max_by(F.struct(*names), "batch_id").alias("s"))
-    return latest.select("login", *[F.col("s")[n].alias(n) for n in names])
+    upto, compacted = _compactions(spark, sink_dir, book)
+    batches = spark.read.parquet(sink_dir)
+    if upto is not None:
+        batches = compacted.unionByName(batches.where(F.col("batch_id") > upto).select(*compacted.columns))
+    return _latest(batches, names)
+
+
+def compact_login_state(spark: SparkSession, sink_dir: str, book: Book) -> int:
+    """Write each login's newest aggregates as one compacted copy; return the last batch it covers.
+
+    Readers then merge the compaction with the later batches only, so reading stays
+    proportional to the accounts, not to the number of micro-batches. Batches are
+    left in place (the running stream may still replay its last one).
+    """
+    names = list(login_state_measures(book))
+    batches = spark.read.parquet(sink_dir)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    upto, compacted = _compactions(spark, sink_dir, book)
+    rows = batches.where(F.col("batch_id") <= last)
+    if upto is not None:
+        rows = compacted.unionByName(rows.where(F.col("batch_id") > upto).select(*compacted.columns))
+    (_latest(rows, names).withColumn("upto", F.lit(int(last)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upto").parquet(f"{sink_dir}/_compacted"))
+    return int(last)
 
 
 def live_pnl_from_state(book: Book, sink_dir: str) -> DataFrame:

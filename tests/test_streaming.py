@@ -39,6 +39,10 @@ def test_stream_restarts_without_losing_or_repeating_rows(spark, scratch_dir):
     q.awaitTermination()
     partial = S.account_pnl_from_state(book, sink).count()
     assert 0 < partial
+    # Compacting between the rounds changes nothing that readers see.
+    before = rows(S.read_login_state(spark, sink, book))
+    assert S.compact_login_state(spark, sink, book) >= 2
+    assert rows(S.read_login_state(spark, sink, book)) == before
 
     for f in files[3:]:
         os.link(f"{parts}/{f}", f"{incoming}/{f}")
