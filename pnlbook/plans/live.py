@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlbook.functions import rules as R
-from pnlbook.operators.enrich import per_account, with_accounts, with_rate
+from pnlbook.operators.enrich import dimension_side, per_account, reportable_accounts, with_rate
 from pnlbook.plans.segments import SEGMENT
 from pnlbook.sources.book import Book
 
@@ -45,13 +45,13 @@ def ledger_measures(book: Book, parts=LEDGER_PARTS) -> dict:
     return measures
 
 
-def ledger_parts(book: Book, keys: tuple[str, ...], parts=LEDGER_PARTS,
-                 per_login: DataFrame | None = None) -> DataFrame:
-    """Per ``keys`` (which include currency): row counts and values of the ledger parts.
+def ledger_rows(book: Book, parts=LEDGER_PARTS, per_login: DataFrame | None = None) -> DataFrame:
+    """Per reportable login: segment labels, and per part its row count and value.
 
     ``closed_today`` and ``open`` are in EUR at the live rates, ``balance_today`` in
-    the account currency. Sums run on exact decimals within a currency and are
-    converted once per currency; NULL amounts and missing rates add nothing.
+    the account currency (unless ``convert_balance_entries``). Each login's exact
+    decimal sums are converted once with its currency's rate, which travels with the
+    broadcast account dimension; NULL amounts and missing rates add nothing.
     """
     s = book.settings
     ct, cmd = F.col("closing_time"), F.col("cmd")
@@ -65,30 +65,43 @@ def ledger_parts(book: Book, keys: tuple[str, ...], parts=LEDGER_PARTS,
         }
         rows = book.trades().where(reduce(lambda a, b: a | b, [scan[p] for p in parts]))
         per_login = per_account(rows, measures)
-    grouped = with_accounts(per_login, book).groupBy(*keys).agg(
-        *[F.sum(m).alias(m) for m in measures])
-    grouped = with_rate(grouped, book.live_rates())
-    out = [F.col(k) for k in keys]
+    accounts = with_rate(reportable_accounts(book), book.live_rates())
+    joined = per_login.join(dimension_side(book, accounts), "login")
+    out = [F.col(k) for k in SEGMENT]
     for p in parts:
-        out.append(F.col(f"{p}_rows"))
         convert = p != "balance_today" or s.convert_balance_entries
-        value = R.to_eur(f"{p}_sum") if convert else F.col(f"{p}_sum").cast("double")
-        out.append(value.alias(p))
-    return grouped.select(*out)
+        out.append(F.col(f"{p}_rows"))
+        out.append((R.to_eur(f"{p}_sum") if convert else F.col(f"{p}_sum")).alias(p))
+    return joined.select(*out)
 
 
-def eod_parts(book: Book, keys: tuple[str, ...]) -> DataFrame:
-    """Per ``keys``: yesterday's stored open P&L (rows, sum, EUR value at live rates)."""
+def ledger_parts(book: Book, keys: tuple[str, ...], parts=LEDGER_PARTS,
+                 per_login: DataFrame | None = None) -> DataFrame:
+    """Per ``keys`` (a subset of the segment labels, or none for one total row): the
+    row counts and values of the ledger parts; see :func:`ledger_rows`."""
+    rows = ledger_rows(book, parts, per_login)
+    aggs = []
+    for p in parts:
+        aggs += [F.sum(f"{p}_rows").alias(f"{p}_rows"), F.sum(p).cast("double").alias(p)]
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def eod_rows(book: Book) -> DataFrame:
+    """Yesterday's stored segment rows with their open P&L at today's live rates."""
     hist = book.table("hist_daily_pnl").where(
         F.col("effective_date") == F.lit(book.settings.lookback(1)))
-    grouped = hist.groupBy(*keys).agg(
-        F.count("*").alias("eod_rows"), F.sum("open_pnl").alias("eod_sum"))
-    grouped = with_rate(grouped, book.live_rates())
-    return grouped.select(*keys, "eod_rows", "eod_sum", R.to_eur("eod_sum").alias("eod"))
+    return with_rate(hist, book.live_rates()).select(
+        *SEGMENT, "open_pnl", R.to_eur("open_pnl").alias("eod"))
+
+
+def eod_parts(book: Book, keys: tuple[str, ...]) -> DataFrame:
+    """Per ``keys``: yesterday's stored open P&L (rows, sum, EUR value at live rates)."""
+    return eod_rows(book).groupBy(*keys).agg(
+        F.count("*").alias("eod_rows"), F.sum("open_pnl").alias("eod_sum"), F.sum("eod").alias("eod"))
 
 
 def _single(book: Book, part: str, name: str) -> DataFrame:
-    return ledger_parts(book, ("currency",), (part,)).agg(F.sum(part).alias(name))
+    return ledger_parts(book, (), (part,)).select(F.col(part).alias(name))
 
 
 def closed_today_pnl(book: Book) -> DataFrame:
@@ -108,7 +121,7 @@ def open_pnl(book: Book) -> DataFrame:
 
 def eod_open_pnl(book: Book) -> DataFrame:
     """Yesterday's stored open P&L at today's live rates; NULL when nothing converts."""
-    return eod_parts(book, ("currency",)).agg(F.sum("eod").alias("eod_open_pnl"))
+    return eod_parts(book, ()).select(F.col("eod").alias("eod_open_pnl"))
 
 
 def eod_open_pnl_by_currency(book: Book) -> DataFrame:
@@ -126,14 +139,14 @@ def _combine(k, b, o, e):
 def live_pnl_breakdown(book: Book, per_login: DataFrame | None = None) -> DataFrame:
     """One row: the four parts (0 when absent) and the live P&L they make.
 
+    The per-login ledger rows and yesterday's stored rows meet in one global sum.
     ``per_login`` may hold the ledger parts already aggregated per login (as a
     stream maintains them); otherwise they are computed from the book's ledger.
     """
-    ledger = ledger_parts(book, ("currency",), per_login=per_login).select(
-        "closed_today", "balance_today", "open")
-    eod = eod_parts(book, ("currency",)).select("eod")
+    ledger = ledger_rows(book, per_login=per_login).select("closed_today", "balance_today", "open")
+    eod = eod_rows(book).select("eod")
     parts = ledger.unionByName(eod, allowMissingColumns=True)
-    total = parts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
+    total = parts.agg(*[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(c)
                         for c in ("closed_today", "balance_today", "open", "eod")])
     return total.select(
         F.col("closed_today").alias("closed_today_pnl"),
