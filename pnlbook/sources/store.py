@@ -198,9 +198,11 @@ class SnapshotStore:
     def publish(self, name: str, df: DataFrame, schema: T.StructType, sort: list | None = None) -> DataFrame:
         """Replace a whole table in one step: write a new version, then switch to it.
 
-        Each call writes ``{root}/{name}/version=...`` and commits it with Spark's
-        job commit; readers resolve the newest committed version, so they never see
-        a partly written table, and the run never overwrites what it reads.
+        Each call writes ``{root}/{name}/version=...`` (Spark's job commit marks it
+        complete), then points the catalog table at it with ``ALTER TABLE ... SET
+        LOCATION``, a single catalog update. Readers of the table see the old or the
+        new version, never a partly written one, and the run never overwrites what
+        it reads. Older versions stay for readers still on them.
         """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/version={version}"
@@ -208,10 +210,19 @@ class SnapshotStore:
         if sort:
             out = out.sortWithinPartitions(*sort)
         out.write.parquet(path)
+        full = self.table_name(name)
+        if self.spark.catalog.tableExists(full):
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(full)
+        else:
+            self.spark.sql(f"CREATE TABLE {full} ({_ddl(schema, ())}) USING parquet LOCATION '{path}'")
         return self.current(name, schema)
 
     def current(self, name: str, schema: T.StructType) -> DataFrame:
-        """The newest committed version of a published table."""
+        """The published table: the catalog's current version, or else the newest one on disk."""
+        full = self.table_name(name)
+        if self.spark.catalog.tableExists(full):
+            return self.spark.table(full).select(*schema.fieldNames())
         versions = self.spark.read.schema(
             T.StructType(schema.fields + [T.StructField("version", T.StringType())])
         ).parquet(f"{self.root}/{name}")
