@@ -90,3 +90,21 @@ def unlisted_symbol_activity(book: Book) -> DataFrame:
     return rated.groupBy("symbol").agg(
         F.sum("row_count").alias("row_count"), F.sum("open_rows").alias("open_rows"),
         R.money(R.round_half_up(R.zero_if_null(F.sum(R.to_eur("net_sum"))), 2)).alias("net_eur"))
+
+
+def open_pnl_by_open_day(book: Book) -> DataFrame:
+    """Open market positions by the UTC day they were opened and account currency.
+
+    Shows how old the floating exposure is: positions, accounts holding them, their
+    net in the account currency and in EUR at the nightly rates (rounded to cents,
+    0 when nothing converts).
+    """
+    rows = book.trades().where(R.is_market() & R.is_open()).withColumn("open_date", R.utc_day("open_time"))
+    per_login = per_account(rows, {"positions": F.count("*"), "net_sum": F.sum(R.net_amount())},
+                            keys=("open_date",))
+    rated = with_rate(with_accounts(per_login, book), book.fx_rates())
+    return rated.groupBy("open_date", "currency").agg(
+        F.sum("positions").alias("positions"),
+        F.count("*").alias("accounts"),
+        R.money(F.sum("net_sum")).alias("open_net"),
+        R.money(R.round_half_up(R.zero_if_null(F.sum(R.to_eur("net_sum"))), 2)).alias("open_pnl_eur"))

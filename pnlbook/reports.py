@@ -113,6 +113,10 @@ def open_exposure_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return symbols.open_exposure_by_symbol(_book(spark, root))
 
 
+def open_pnl_by_open_day(spark: SparkSession, root: str) -> DataFrame:
+    return symbols.open_pnl_by_open_day(_book(spark, root))
+
+
 def unlisted_symbol_activity(spark: SparkSession, root: str) -> DataFrame:
     return symbols.unlisted_symbol_activity(_book(spark, root))
 
