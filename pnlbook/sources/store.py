@@ -55,8 +55,11 @@ class SnapshotStore:
 
     def _create(self, name: str, schema: T.StructType, partition_cols: tuple[str, ...]) -> str:
         full = self.table_name(name)
+        # Inserts into the table replace only the partitions they name (static), and an
+        # empty insert clears them, whatever overwrite mode the session runs with.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(schema, partition_cols)}) USING parquet "
+            f"OPTIONS ('partitionOverwriteMode' = 'static') "
             f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{self.root}/{name}'")
         if full not in self._registered:
             # A store written by an earlier session: register the dates already on disk.
@@ -68,15 +71,17 @@ class SnapshotStore:
             self._registered.add(full)
         return full
 
-    def _insert_dynamic(self, df: DataFrame, full: str) -> None:
-        """Overwrite exactly the partitions present in ``df`` (positional insert)."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            df.write.insertInto(full, overwrite=True)
-        finally:
-            self.spark.conf.set(key, before)
+    def _insert_dynamic(self, df: DataFrame, name: str) -> None:
+        """Replace exactly the dates present in ``df`` (columns in table order, date last).
+
+        Written to the table's folder with a dynamic partition overwrite (a write
+        option, so the session's settings are untouched), then registered.
+        """
+        full = self.table_name(name)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("effective_date").parquet(f"{self.root}/{name}"))
+        self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(full)
 
     def ensure(self, table: HistoryTable, seed: DataFrame | None = None,
                skip_date: dt.date | None = None) -> str:
@@ -88,7 +93,7 @@ class SnapshotStore:
             if not (dates - {f"effective_date={skip_date}"}):
                 rows = seed.where(F.col("effective_date") != F.lit(skip_date)) if skip_date else seed
                 ordered = rows.select(*[c for c in table.columns if c != "effective_date"], "effective_date")
-                self._insert_dynamic(ordered, full)
+                self._insert_dynamic(ordered, table.name)
         return full
 
     def read(self, table: HistoryTable) -> DataFrame:
@@ -141,15 +146,16 @@ class SnapshotStore:
 
         Returns per date the rows written and quarantined.
         """
-        full = self.ensure(table)
-        q_full = self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
+        self.ensure(table)
+        self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
         data_cols = [c for c in table.columns if c != "effective_date"]
         checked = self._stage(table, rows)
-        self._insert_dynamic(checked.where(F.col("_reason").isNull()).select(*data_cols, "effective_date"), full)
+        self._insert_dynamic(checked.where(F.col("_reason").isNull()).select(*data_cols, "effective_date"),
+                             table.name)
         self._insert_dynamic(
             checked.where(F.col("_reason").isNotNull())
             .select(F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"),
-                    "effective_date"), q_full)
+                    "effective_date"), f"{table.name}_quarantine")
         return checked.groupBy("effective_date").agg(
             F.count(F.when(F.col("_reason").isNull(), 1)).alias("row_count"),
             F.count(F.col("_reason")).alias("quarantined"))

@@ -75,6 +75,21 @@ def test_empty_result_clears_the_date(spark, book, scratch_dir):
     assert stored(store, "hist_daily_pnl").count() == 0
 
 
+def test_empty_result_clears_the_date_in_a_dynamic_overwrite_session(spark, book, scratch_dir):
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
+    nightly.nightly_close(book, store)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        empty = book.with_table("trades", book.trades().where(F.lit(False)))
+        nightly.nightly_close(empty, store)
+        assert stored(store, "hist_daily_pnl").count() == 0
+        assert stored(store, "hist_daily_pnl", AS_OF - dt.timedelta(days=1)).count() > 0
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_day_one_feeds_day_two(spark, scratch_dir):
     day_one = hand_book(spark, daily_rows=[])
     store = SnapshotStore(spark, f"{scratch_dir}/store")
