@@ -1,6 +1,8 @@
 """Approximate reports within their error bounds, and the shape of the physical plans."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 
 import pytest
@@ -49,8 +51,12 @@ def test_quantiles_within_rank_bound(book):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
 
 
-def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
 
 
 @pytest.mark.parametrize("report", [
@@ -58,8 +64,7 @@ def plan(df):
     accounts.account_pnl,
 ])
 def test_one_ledger_scan_pushed_filters_no_python(book, report):
-    text = report(book)._jdf.queryExecution().explainString(
-        book.spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    text = plan(report(book))
     scans = [line for line in text.splitlines() if "Location:" in line and "trades.parquet" in line]
     assert len(scans) == 1
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
@@ -68,18 +73,30 @@ def test_one_ledger_scan_pushed_filters_no_python(book, report):
 
 
 def test_partial_aggregation_before_the_shuffle(book):
-    text = segments.nightly_daily_pnl_snapshot(book)._jdf.queryExecution().explainString(
-        book.spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    text = plan(segments.nightly_daily_pnl_snapshot(book))
     assert "partial_sum" in text
 
 
 def test_history_reads_only_the_period_dates(book):
-    text = accounts.account_pnl_baseline(book)._jdf.queryExecution().explainString(
-        book.spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    text = plan(accounts.account_pnl_baseline(book))
     block = text.split("hist_account_pnl.parquet")[1].split("ReadSchema")[0]
     assert "In(effective_date" in block or "Or(" in block
 
 
+def test_top_movers_limit_each_period_before_the_shuffle(book):
+    text = plan(accounts.top_movers_by_period(book))
+    tree = text.split("\n\n")[0]
+    assert "WindowGroupLimit" in tree
+    first_limit = tree.index("WindowGroupLimit")
+    assert "Exchange" in tree[first_limit:]
+
+
+def test_duplicate_audit_broadcasts_only_the_repeated_tickets(book):
+    from pnlbook.plans.audits import ledger_duplicate_rows
+    tree = plan(ledger_duplicate_rows(book)).split("\n\n")[0]
+    assert "BroadcastHashJoin LeftSemi" in tree
+
+
 def test_repartitioned_input_changes_nothing(book):
     shuffled = book.with_table("trades", book.trades().repartition(13))
     for report in (segments.nightly_daily_pnl_snapshot, accounts.account_pnl_live):
