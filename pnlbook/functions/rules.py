@@ -31,6 +31,8 @@ BALANCE_BUCKETS = (
     ("brokeree_fee", "%fee #%"),
 )
 DEPOSITS = "deposits"
+# Every account bucket a balance entry can land in.
+CASH_BUCKETS = (DEPOSITS,) + tuple(bucket for bucket, _ in BALANCE_BUCKETS)
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pnlbook.functions import rules as R
 from pnlbook.sources.book import Book
 
-CASH_BUCKETS = ("deposits", "inactivity_fee", "interest", "balance_from_bonus", "balance_fixed",
-                "brokeree_fee")
 
 
 def summary_measures() -> dict:
@@ -33,7 +31,7 @@ def summary_measures() -> dict:
         "closed_market_sum": F.sum(F.when(market_closed, R.net_amount())),
         "bonus": F.sum(F.when(cmd == R.CREDIT, F.col("profit"))),
     }
-    for b in CASH_BUCKETS:
+    for b in R.CASH_BUCKETS:
         m[b] = F.sum(F.when((cmd == R.BALANCE) & (bucket == b), F.col("profit")))
     return m
 

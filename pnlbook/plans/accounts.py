@@ -21,8 +21,6 @@ from pnlbook.operators.topk import top_k, top_k_per_group
 from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import BALANCE_COLUMNS
 
-CASH_BUCKETS = ("deposits", "inactivity_fee", "interest", "balance_from_bonus", "balance_fixed",
-                "brokeree_fee")
 ACCOUNT_LABELS = ("player_id", "login", "regulator", "ib_vs_retail", "currency")
 CENTS = "decimal(38,2)"
 
@@ -31,7 +29,7 @@ def balance_measures() -> dict:
     """Per-login aggregates of the nine balance components (over cmd 0, 1, 6, 7 rows)."""
     cmd = F.col("cmd")
     bucket = R.balance_bucket()
-    measures = {b: F.sum(F.when((cmd == R.BALANCE) & (bucket == b), F.col("profit"))) for b in CASH_BUCKETS}
+    measures = {b: F.sum(F.when((cmd == R.BALANCE) & (bucket == b), F.col("profit"))) for b in R.CASH_BUCKETS}
     measures["bonus"] = F.sum(F.when(cmd == R.CREDIT, F.col("profit")))
     measures["open_trade_totals"] = F.sum(F.when(R.is_market() & R.is_open(), R.net_amount()))
     measures["close_trade_totals"] = F.sum(F.when(R.is_market() & R.is_closed(), R.net_amount()))
@@ -64,7 +62,7 @@ def nightly_account_snapshot(book: Book, summary: DataFrame | None = None) -> Da
     s = book.settings
     per_login = None
     if summary is not None:
-        names = {b: b for b in (*CASH_BUCKETS, "bonus")}
+        names = {b: b for b in (*R.CASH_BUCKETS, "bonus")}
         names.update(open_trade_totals="open_sum", close_trade_totals="closed_market_sum")
         per_login = rollup(summary, names)
     bal = account_balances(book, per_login).where(F.abs("equity") > F.lit(s.material_threshold))

@@ -9,7 +9,6 @@ stopped run resume without rewriting the tables it already finished.
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame

@@ -1,7 +1,6 @@
 """The note and group rules on made-up edge cases (the notes are invented for the test)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from pnlbook.functions import rules as R
 
