@@ -41,6 +41,28 @@ def dimension_side(book: Book, dim: DataFrame) -> DataFrame:
     return F.broadcast(dim) if book.fits_broadcast("users") else dim
 
 
+def join_accounts_rowwise(rows: DataFrame, accounts: DataFrame, book: Book, hot_share: float = 0.001) -> DataFrame:
+    """Left join ledger rows to one-row-per-login accounts, safe against very active logins.
+
+    While the counted users fit the broadcast limit the accounts are broadcast and the
+    ledger is not shuffled. Otherwise logins holding more than ``hot_share`` of the
+    rows (so at most ``1 / hot_share`` logins) are split off: their few account rows
+    are broadcast to the tasks holding their ledger rows, and only the remaining rows
+    are shuffled on login to meet the rest of the accounts.
+    """
+    if book.fits_broadcast("users"):
+        return rows.join(F.broadcast(accounts), "login", "left")
+    total = rows.count()
+    threshold = max(1, int(total * hot_share))
+    hot = (rows.groupBy("login").agg(F.count("*").alias("_n")).where(F.col("_n") > threshold)
+           .select("login"))
+    hot_accounts = accounts.join(F.broadcast(hot), "login", "left_semi")
+    hot_rows = rows.join(F.broadcast(hot), "login", "left_semi").join(F.broadcast(hot_accounts), "login", "left")
+    cold_rows = rows.join(F.broadcast(hot), "login", "left_anti").join(
+        accounts.join(F.broadcast(hot), "login", "left_anti"), "login", "left")
+    return hot_rows.unionByName(cold_rows)
+
+
 def reportable_accounts(book: Book) -> DataFrame:
     """Accounts the P&L reports count, with their segment labels."""
     return account_dimension(book).where("reportable")
@@ -75,9 +97,7 @@ def enriched_ledger(book: Book) -> DataFrame:
 
     Columns: ticket, login, cmd, symbol, group_name, currency, reportable, regulator,
     ib_vs_retail, state, net decimal(20,4), net_eur_live, net_eur. Repeated rows stay.
-    Row-level: while the counted users fit the broadcast limit the dimension is
-    broadcast and the ledger is not shuffled; beyond it the ledger is shuffled on
-    login and adaptive execution splits the partition of the very active house account.
+    Row-level, joined with :func:`join_accounts_rowwise`.
     """
     t = book.trades().select(
         "ticket", "login", "cmd", "symbol", "closing_time",
@@ -85,7 +105,7 @@ def enriched_ledger(book: Book) -> DataFrame:
     )
     accounts = account_dimension(book).select(
         "login", "group_name", "currency", "reportable", "regulator", "ib_vs_retail")
-    joined = t.join(dimension_side(book, accounts), "login", "left")
+    joined = join_accounts_rowwise(t, accounts, book)
     joined = with_rate(joined, book.live_rates(), "live_fx_to_eur")
     joined = with_rate(joined, book.fx_rates(), "fx_to_eur")
     return joined.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pnlbook.functions import rules as R
 from pnlbook.operators.checks import column_violations, duplicate_keys
-from pnlbook.operators.enrich import account_dimension, dimension_side, per_account, with_accounts
+from pnlbook.operators.enrich import account_dimension, join_accounts_rowwise, per_account, with_accounts
 from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import HISTORY_TABLES, TRADES
 
@@ -43,7 +43,7 @@ def ledger_skipped_rows(book: Book) -> DataFrame:
     rates = book.fx_rates().select("currency", F.lit(True).alias("has_rate"))
     accounts = users.join(groups, "group_name", "left").join(rates, "currency", "left")
     t = book.trades().select("ticket", "login", "cmd", "symbol", "profit", "commission", "storage")
-    j = t.join(dimension_side(book, accounts), "login", "left")
+    j = join_accounts_rowwise(t, accounts, book)
     market = R.is_market()
     reason = (
         F.when(F.col("has_user").isNull(), "no_user")

@@ -103,3 +103,16 @@ def test_repartitioned_input_changes_nothing(book):
         a = sorted(tuple(r) for r in report(book).collect())
         b = sorted(tuple(r) for r in report(shuffled).collect())
         assert a == b
+
+
+def test_hot_login_split_gives_the_same_rows(book, spark):
+    from pnlbook.operators.enrich import enriched_ledger
+    from pnlbook.plans.audits import ledger_skipped_rows
+    no_broadcast = Book(spark, book.root, ReportSettings(as_of=book.settings.as_of, broadcast_max_rows=0))
+    for report in (enriched_ledger, ledger_skipped_rows):
+        tree = plan(report(no_broadcast)).split("\n\n")[0]
+        assert "Union" in tree and "LeftAnti" in tree
+        key = lambda r: tuple((v is None, str(v)) for v in r)
+        a = sorted((tuple(r) for r in report(book).collect()), key=key)
+        b = sorted((tuple(r) for r in report(no_broadcast).collect()), key=key)
+        assert a == b
