@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pnlbook.settings import ReportSettings
@@ -62,22 +62,29 @@ class Book:
         return book
 
     def _stats(self) -> dict:
-        """Row counts of the small tables and the day of the latest rate, in one job."""
+        """Row counts of the counted dimensions and the day of the latest rate, in one pass.
+
+        The counts are observed while a no-op sink reads the tables, so the pass is a
+        single stage with no shuffle.
+        """
         if self._small_counts is None:
             parts = []
             for n in COUNTED:
-                stamp = F.col("updated_at") if n in ("live_rates", "fx_rates") else F.lit(None).cast("timestamp")
+                stamp = (F.unix_seconds("updated_at") if n in ("live_rates", "fx_rates")
+                         else F.lit(None).cast("long"))
                 parts.append(self.table(n).select(F.lit(n).alias("name"), stamp.alias("stamp")))
             union = parts[0]
             for p in parts[1:]:
                 union = union.unionByName(p)
-            # The day of the latest stamp, in UTC whatever the session time zone.
-            day = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("stamp")) / 86400).cast("int"))
-            rows = union.groupBy("name").agg(F.count("*").alias("n"), day.alias("day")).collect()
-            counted = {r["name"]: r["n"] for r in rows}
-            days = [r["day"] for r in rows if r["day"] is not None]
-            self._small_counts = {n: counted.get(n, 0) for n in COUNTED}
-            self._rates_day = max(days) if days else None
+            obs = Observation()
+            union = union.observe(obs, *[F.count(F.when(F.col("name") == n, 1)).alias(n) for n in COUNTED],
+                                  F.max("stamp").alias("stamp"))
+            union.write.format("noop").mode("overwrite").save()
+            got = obs.get
+            self._small_counts = {n: int(got[n]) for n in COUNTED}
+            stamp = got["stamp"]
+            self._rates_day = (dt.datetime.fromtimestamp(stamp, dt.timezone.utc).date()
+                               if stamp is not None else None)
         return {"counts": self._small_counts, "rates_day": self._rates_day}
 
     def path(self, name: str) -> str:
