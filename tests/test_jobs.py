@@ -132,3 +132,11 @@ def test_publish_replaces_whole_table(spark, book, scratch_dir):
     second = store.publish("live_account_pnl", table, LIVE_ACCOUNT_PNL)
     assert second.count() == table.count() > n_live
     assert rows(store.current("live_account_pnl", LIVE_ACCOUNT_PNL)) == rows(table)
+
+
+def test_command_line_nightly_close(spark, scratch_dir):
+    from pnlbook.__main__ import main
+    store_dir = f"{scratch_dir}/cli-store"
+    assert main(["nightly-close", "--book", data_dir("sf0.001"), "--store", store_dir, "--as-of", "2024-03-01"]) == 0
+    store = SnapshotStore(spark, store_dir)
+    assert stored(store, "hist_daily_pnl").count() > 0
