@@ -93,3 +93,9 @@ def test_live_pnl_is_one_row_on_an_empty_book(book):
     rows = live.live_pnl_breakdown(empty).collect()
     assert len(rows) == 1 and rows[0]["live_pnl_eur"] == 0.0
     assert str(rows[0]["live_pnl_eur"]) == "0.0"
+
+
+def test_unrealised_total_equals_open_pnl_at_the_same_rates(book):
+    same = book.with_table("live_rates", book.table("fx_rates"))
+    assert unrealised.unrealised_total(same).first()["unrealised_pnl"] == pytest.approx(
+        live.open_pnl(same).first()["open_pnl_eur"])
