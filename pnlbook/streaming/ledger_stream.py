@@ -8,6 +8,10 @@ with a dynamic partition overwrite, so a replayed batch rewrites the same files:
 after a stop the query restarts from its checkpoint and counts no row twice or
 never. Readers take each login's newest row; the dimension joins happen there, so
 account and rate changes apply at once.
+
+The live P&L parts depend on the business day's cutoffs, which are fixed when the
+stream starts: start each business day's stream with its own state and checkpoint
+folders. The account components do not depend on the day.
 """
 
 from __future__ import annotations
