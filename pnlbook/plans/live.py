@@ -2,9 +2,11 @@
 
 live P&L = 0 - (open - yesterday's stored open + closed today + today's P&L balance
 entries). The three ledger parts come from one scan of the ledger, pre-aggregated
-per login, joined to the reportable accounts and summed per currency before the
-conversion; yesterday's open P&L comes from the segment history. Today's balance
-entries are added without conversion, as the live chart always has.
+per login as exact decimals and converted once per login with the rate that travels
+with the broadcast account dimension; yesterday's open P&L comes from the segment
+history. Ledger and history rows meet in one global sum. Today's balance entries are
+added without conversion, as the live chart always has (see
+``ReportSettings.convert_balance_entries``).
 """
 
 from __future__ import annotations
