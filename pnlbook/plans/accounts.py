@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pnlbook.functions import rules as R
-from pnlbook.operators.enrich import per_account, with_accounts, with_rate
+from pnlbook.operators.enrich import dimension_side, per_account, reportable_accounts, with_accounts, with_rate
 from pnlbook.operators.summary import rollup
 from pnlbook.operators.topk import top_k, top_k_per_group
 from pnlbook.sources.book import Book
@@ -242,3 +242,48 @@ def accounts_without_rate(book: Book) -> DataFrame:
               .when(F.col("n_currency") == 0, "null_currency").otherwise("no_rate"))
     return j.select("login", reason.alias("reason"),
                     F.when(F.col("n_currency") > 0, F.col("currencies")).alias("currencies"))
+
+
+# Stored balance components that the ledger can rebuild for a past night (the open
+# trade total cannot be: the ledger keeps only each trade's current state).
+CLOSED_COMPONENTS = ("deposits", "balance_from_bonus", "bonus", "balance_fixed", "inactivity_fee",
+                     "interest", "brokeree_fee", "close_trade_totals")
+
+
+def account_balance_drift(book: Book, tolerance: float = 0.01) -> DataFrame:
+    """Stored account snapshots whose closed balance differs from the ledger's.
+
+    For each stored row, ``stored_balance`` is the sum of its components other than
+    the open trade total (NULL counting 0) and ``ledger_balance`` the same components
+    rebuilt from the reportable ledger rows closed on or before that night (UTC): the
+    profit of balance and credit rows and the net of closed market trades. Rows whose
+    difference exceeds ``tolerance`` are returned; late bookings, corrections and
+    repeated ledger rows show up here.
+
+    The ledger is summed per login and close day first; each login's short timeline of
+    days and stored nights is then rolled forward with an ordered running sum, so no
+    pairs of days and nights are formed.
+    """
+    rows = book.trades().where(F.col("cmd").isin(*R.PNL_CMDS) & R.is_closed())
+    amount = F.when(R.is_market(), R.net_amount()).otherwise(F.col("profit"))
+    daily = per_account(rows.withColumn("day", R.utc_day("closing_time")), {"amount": F.sum(amount)},
+                        keys=("day",))
+    daily = daily.join(dimension_side(book, reportable_accounts(book).select("login")), "login", "left_semi")
+    hist = book.table("hist_account_pnl")
+    nights = hist.select("login", F.col("effective_date").alias("day")).distinct()
+    timeline = (daily.select("login", "day", "amount", F.lit(0).alias("night"))
+                .unionByName(nights.select("login", "day", F.lit(None).cast("decimal(38,4)").alias("amount"),
+                                           F.lit(1).alias("night"))))
+    w = (Window.partitionBy("login").orderBy("day", "night")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rolled = (timeline.withColumn("ledger_balance", F.sum("amount").over(w))
+              .where(F.col("night") == 1)
+              .select("login", F.col("day").alias("effective_date"),
+                      R.money(R.zero_if_null("ledger_balance")).alias("ledger_balance")))
+    stored = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0.0)) for c in CLOSED_COMPONENTS])
+    out = hist.select("effective_date", "login", stored.alias("stored_balance")).join(
+        rolled, ["login", "effective_date"], "left")
+    out = out.select("effective_date", "login", "stored_balance",
+                     R.zero_if_null("ledger_balance").cast("double").alias("ledger_balance"))
+    return (out.withColumn("difference", F.col("stored_balance") - F.col("ledger_balance"))
+            .where(F.abs("difference") > tolerance))

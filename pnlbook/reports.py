@@ -183,6 +183,10 @@ def pnl_change_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return accounts.pnl_change_quantiles(_book(spark, root))
 
 
+def account_balance_drift(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.account_balance_drift(_book(spark, root))
+
+
 def accounts_without_rate(spark: SparkSession, root: str) -> DataFrame:
     return accounts.accounts_without_rate(_book(spark, root))
 
