@@ -92,3 +92,13 @@ def test_balance_classification(book):
 def test_skipped_rows(book):
     got = sorted((r["login"], r["cmd"], r["reason"]) for r in audits.ledger_skipped_rows(book).collect())
     assert got == [(2, 0, "null_amount"), (2, 2, "ignored_cmd"), (3, 0, "test_group"), (4, 0, "no_rate")]
+
+
+def test_balance_drift(spark):
+    import datetime as dt
+    from handbook import AS_OF
+    matching = (AS_OF, "p2", 2, "CY", "RETAIL", "EUR", 0.0, 0.0, 30.0, 0.0, 0.0, 2.0, 0.0, 10.0, 20.5, 62.5)
+    history = [snapshot(1, 1, 1000, 1025), matching]
+    book = hand_book(spark, history_rows=history)
+    got = [tuple(r) for r in accounts.account_balance_drift(book).collect()]
+    assert got == [(AS_OF - dt.timedelta(days=1), 1, 1000.0, 0.0, 1000.0)]
