@@ -61,6 +61,26 @@ class Book:
         book.settings = ReportSettings(as_of=as_of)
         return book
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, tables: dict[str, str],
+                     settings: ReportSettings | None = None, root: str | None = None) -> "Book":
+        """A book whose tables are catalog tables, e.g. ``{"trades": "data_mart.trades"}``.
+
+        Each table is read with ``spark.table`` and cast to its declared schema by name,
+        so tables may live in different databases. Names left out are read from
+        ``root`` when given.
+        """
+        from pnlbook.sources.schemas import INPUT_SCHEMAS
+        frames = {}
+        for name, ident in tables.items():
+            schema = INPUT_SCHEMAS[name]
+            frames[name] = spark.table(ident).select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        book = cls(spark, root, settings, frames)
+        if settings is None:
+            book.settings = ReportSettings(as_of=book._stats()["rates_day"] or dt.date.today())
+        return book
+
     def _stats(self) -> dict:
         """Row counts of the counted dimensions and the day of the latest rate, in one pass.
 

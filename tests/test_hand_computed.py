@@ -102,3 +102,18 @@ def test_balance_drift(spark):
     book = hand_book(spark, history_rows=history)
     got = [tuple(r) for r in accounts.account_balance_drift(book).collect()]
     assert got == [(AS_OF - dt.timedelta(days=1), 1, 1000.0, 0.0, 1000.0)]
+
+
+def test_book_from_catalog_tables(spark, book):
+    from pnlbook.sources.book import Book
+    names = {}
+    for name in ("trades", "users", "account_groups", "live_rates", "fx_rates", "instruments",
+                 "account_mappings", "hist_daily_pnl", "hist_account_pnl"):
+        view = f"handbook_{name}"
+        book.table(name).createOrReplaceTempView(view)
+        names[name] = view
+    from_catalog = Book.from_catalog(spark, names, book.settings)
+    assert from_catalog.settings.as_of == book.settings.as_of
+    assert one(live.live_pnl(from_catalog))["live_pnl_eur"] == pytest.approx(-65)
+    resolved = Book.from_catalog(spark, names)
+    assert resolved.settings.as_of == book.settings.as_of
