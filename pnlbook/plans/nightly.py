@@ -20,7 +20,7 @@ from pnlbook.operators.enrich import per_account, with_accounts, with_rate
 from pnlbook.operators.summary import ledger_summary
 from pnlbook.plans.accounts import nightly_account_snapshot
 from pnlbook.plans.segments import SEGMENT, nightly_daily_pnl_snapshot
-from pnlbook.plans.symbols import _listed, nightly_symbol_pnl_snapshot
+from pnlbook.plans.symbols import listed_market_trades, nightly_symbol_pnl_snapshot
 from pnlbook.plans.unrealised import nightly_unrealised_pnl_snapshot
 from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import HISTORY_TABLES
@@ -85,7 +85,7 @@ def nightly_close(book: Book, store: SnapshotStore, resume: bool = False, parall
     return book.spark.createDataFrame(out, SUMMARY)
 
 
-def _close_dates(book: Book, dates: DataFrame) -> DataFrame:
+def _close_dates(dates: DataFrame) -> DataFrame:
     return dates.select(F.col("effective_date").cast("date").alias("effective_date")).distinct()
 
 
@@ -101,7 +101,7 @@ def backfill_daily_pnl(book: Book, dates: DataFrame) -> DataFrame:
     per_login = per_account(rows, {"n": F.count("*"), "s": F.sum(R.closed_contribution())}, keys=("close_date",))
     daily = with_accounts(per_login, book).groupBy("close_date", *SEGMENT).agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"))
-    days = _close_dates(book, dates)
+    days = _close_dates(dates)
     upto = daily.join(F.broadcast(days), daily["close_date"] <= days["effective_date"])
     cum = upto.groupBy("effective_date", *SEGMENT).agg(F.sum("s").alias("s"))
     return cum.select("effective_date", *SEGMENT,
@@ -112,11 +112,11 @@ def backfill_daily_pnl(book: Book, dates: DataFrame) -> DataFrame:
 def backfill_symbol_pnl(book: Book, dates: DataFrame) -> DataFrame:
     """Symbol snapshot rows for past ``dates``: closed EUR P&L cumulative to each date,
     open P&L NULL (not recoverable from the current ledger)."""
-    rows = _listed(book).where(R.is_closed()).withColumn(
+    rows = listed_market_trades(book).where(R.is_closed()).withColumn(
         "close_date", R.utc_day("closing_time"))
     per_login = per_account(rows, {"s": F.sum(R.net_amount())}, keys=("symbol", "close_date"))
     daily = with_accounts(per_login, book).groupBy("close_date", "symbol", "currency").agg(F.sum("s").alias("s"))
-    days = _close_dates(book, dates)
+    days = _close_dates(dates)
     upto = daily.join(F.broadcast(days), daily["close_date"] <= days["effective_date"])
     cum = with_rate(upto.groupBy("effective_date", "symbol", "currency").agg(F.sum("s").alias("s")),
                     book.fx_rates())

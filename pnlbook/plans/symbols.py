@@ -19,7 +19,8 @@ def _market(book: Book) -> DataFrame:
     return book.trades().where(R.is_market() & F.col("symbol").isNotNull())
 
 
-def _listed(book: Book) -> DataFrame:
+def listed_market_trades(book: Book) -> DataFrame:
+    """Market trades on symbols of the instrument list (exact match, case counts)."""
     return _market(book).join(book.instruments().select("symbol"), "symbol", "left_semi")
 
 
@@ -34,7 +35,7 @@ def symbol_pnl_rows(book: Book, summary: DataFrame | None = None) -> DataFrame:
                   .join(book.instruments().select("symbol"), "symbol", "left_semi"))
         per_login = listed.select("login", "symbol", F.col("closed_market_sum").alias("closed_sum"), "open_sum")
     else:
-        per_login = per_account(_listed(book), {
+        per_login = per_account(listed_market_trades(book), {
             "closed_sum": F.sum(F.when(R.is_closed(), R.net_amount())),
             "open_sum": F.sum(F.when(R.is_open(), R.net_amount())),
         }, keys=("symbol",))
@@ -53,7 +54,7 @@ def nightly_symbol_pnl_snapshot(book: Book, summary: DataFrame | None = None) ->
 
 def symbol_closed_pnl_by_day(book: Book) -> DataFrame:
     """Realised EUR P&L and trade count per UTC close date and listed symbol."""
-    rows = _listed(book).where(R.is_closed()).withColumn(
+    rows = listed_market_trades(book).where(R.is_closed()).withColumn(
         "close_date", R.utc_day("closing_time"))
     per_login = per_account(rows, {"trades": F.count("*"), "closed_sum": F.sum(R.net_amount())},
                             keys=("symbol", "close_date"))
