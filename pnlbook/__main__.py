@@ -57,7 +57,11 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown report {args.name!r}")
         if args.as_of:
             spark.conf.set("pnlbook.as_of", args.as_of)
-        plan(spark, args.book).write.mode("overwrite").parquet(args.out)
+        try:
+            plan(spark, args.book).write.mode("overwrite").parquet(args.out)
+        finally:
+            if args.as_of:
+                spark.conf.unset("pnlbook.as_of")
         return 0
     store = SnapshotStore(spark, args.store)
     if args.command == "nightly-close":

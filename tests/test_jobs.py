@@ -140,3 +140,16 @@ def test_command_line_nightly_close(spark, scratch_dir):
     assert main(["nightly-close", "--book", data_dir("sf0.001"), "--store", store_dir, "--as-of", "2024-03-01"]) == 0
     store = SnapshotStore(spark, store_dir)
     assert stored(store, "hist_daily_pnl").count() > 0
+
+
+def test_command_line_report_backfill_and_refresh(spark, scratch_dir):
+    from pnlbook.__main__ import main
+    book_dir = data_dir("sf0.001")
+    out = f"{scratch_dir}/live_pnl"
+    assert main(["report", "live_pnl", "--book", book_dir, "--out", out, "--as-of", "2024-03-01"]) == 0
+    assert spark.read.parquet(out).count() == 1
+    store_dir = f"{scratch_dir}/cli-store"
+    assert main(["backfill", "--book", book_dir, "--store", store_dir, "--as-of", "2024-03-01"]) == 0
+    assert main(["refresh-accounts", "--book", book_dir, "--store", store_dir, "--as-of", "2024-03-01"]) == 0
+    store = SnapshotStore(spark, store_dir)
+    assert store.current("live_account_pnl", LIVE_ACCOUNT_PNL).count() > 0
