@@ -160,28 +160,35 @@ class SnapshotStore:
             F.count(F.when(F.col("_reason").isNull(), 1)).alias("row_count"),
             F.count(F.col("_reason")).alias("quarantined"))
 
+    def _has_partition(self, full: str, date: dt.date) -> bool:
+        spec = f"effective_date = DATE'{date.isoformat()}'"
+        return len(self.spark.sql(f"SHOW PARTITIONS {full} PARTITION ({spec})").collect()) > 0
+
     def replace_date(self, table: HistoryTable, rows: DataFrame, date: dt.date) -> tuple[int, int]:
         """Write ``rows`` as the ``date`` partition; rows breaking the limits are quarantined.
 
-        ``rows`` should be cheap to recompute (built from a staged table), since the
-        valid and the quarantined rows are written by two jobs; their counts are
-        observed while writing. Returns (rows written, rows quarantined).
+        Both counts are observed while the history partition is written. The
+        quarantine partition is written when there are rejected rows or an earlier
+        run left some for the date, so a clean night costs one job. ``rows`` should be
+        cheap to recompute (built from a staged table) since a second job may read it.
+        Returns (rows written, rows quarantined).
         """
         full = self.ensure(table)
         q_full = self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
         data_cols = [c for c in table.columns if c != "effective_date"]
-        checked = self._checked(table, rows)
-        ok_obs, bad_obs = Observation(), Observation()
+        counts = Observation()
+        checked = self._checked(table, rows).observe(
+            counts, F.count(F.when(F.col("_reason").isNull(), 1)).alias("ok"), F.count("_reason").alias("bad"))
         good = checked.where(F.col("_reason").isNull())
         if table.sort:
             good = good.sortWithinPartitions(*table.sort)
-        good = good.observe(ok_obs, F.count(F.lit(1)).alias("n"))
         self._overwrite_date(full, data_cols, good, date)
-        bad = (checked.where(F.col("_reason").isNotNull())
-               .select(F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"))
-               .observe(bad_obs, F.count(F.lit(1)).alias("n")))
-        self._overwrite_date(q_full, ["reason", "row_json"], bad, date)
-        return int(ok_obs.get["n"]), int(bad_obs.get["n"])
+        ok, bad_count = int(counts.get["ok"]), int(counts.get["bad"])
+        if bad_count > 0 or self._has_partition(q_full, date):
+            bad = self._checked(table, rows).where(F.col("_reason").isNotNull()).select(
+                F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"))
+            self._overwrite_date(q_full, ["reason", "row_json"], bad, date)
+        return ok, bad_count
 
     def log_finished(self, table_name: str, date: dt.date, row_count: int, quarantined: int) -> None:
         """Record that ``table_name`` was written for ``date`` (used to resume a stopped run)."""

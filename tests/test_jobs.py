@@ -70,9 +70,12 @@ def test_empty_result_clears_the_date(spark, book, scratch_dir):
     nightly.nightly_close(book, store)
     assert stored(store, "hist_daily_pnl").count() > 0
     empty = book.with_table("trades", book.trades().where(F.lit(False)))
+    q = spark.table(store.table_name("hist_symbol_pnl_quarantine")).where(F.col("effective_date") == F.lit(AS_OF))
+    assert q.count() > 0
     summary = {r["table_name"]: r["row_count"] for r in nightly.nightly_close(empty, store).collect()}
     assert summary["hist_daily_pnl"] == 0
     assert stored(store, "hist_daily_pnl").count() == 0
+    assert q.count() == 0
 
 
 def test_empty_result_clears_the_date_in_a_dynamic_overwrite_session(spark, book, scratch_dir):
