@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pnlbook.functions import rules as R
@@ -54,6 +55,9 @@ def start_login_state(book: Book, stream: DataFrame, sink_dir: str, checkpoint_d
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(sink_dir))
 
+    # An empty compaction folder from the start, so readers never probe a missing path.
+    book.spark.createDataFrame([], _compaction_schema(book.spark, book)).write.mode("append").parquet(
+        f"{sink_dir}/_compacted")
     writer = (state.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -66,14 +70,16 @@ def _latest(rows: DataFrame, names: list[str]) -> DataFrame:
     return latest.select("login", *[F.col("s")[n].alias(n) for n in names])
 
 
+def _compaction_schema(spark: SparkSession, book: Book) -> T.StructType:
+    """Schema of a compaction: the per-login state columns and the last batch covered."""
+    empty = spark.createDataFrame([], TRADES).groupBy("login").agg(
+        *[m.alias(n) for n, m in login_state_measures(book).items()])
+    return T.StructType(empty.schema.fields + [T.StructField("upto", T.LongType())])
+
+
 def _compactions(spark: SparkSession, sink_dir: str, book: Book) -> tuple[int | None, DataFrame | None]:
     names = list(login_state_measures(book))
-    try:
-        compacted = spark.read.parquet(f"{sink_dir}/_compacted")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None, None
+    compacted = spark.read.schema(_compaction_schema(spark, book)).parquet(f"{sink_dir}/_compacted")
     upto = compacted.agg(F.max("upto")).first()[0]
     if upto is None:
         return None, None
@@ -107,7 +113,7 @@ def compact_login_state(spark: SparkSession, sink_dir: str, book: Book) -> int:
     rows = batches.where(F.col("batch_id") <= last)
     if upto is not None:
         rows = compacted.unionByName(rows.where(F.col("batch_id") > upto).select(*compacted.columns))
-    (_latest(rows, names).withColumn("upto", F.lit(int(last)))
+    (_latest(rows, names).withColumn("upto", F.lit(int(last)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("upto").parquet(f"{sink_dir}/_compacted"))
     return int(last)
