@@ -113,6 +113,11 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + np.repeat(starts - before, counts)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted; np.sort is far quicker here than np.unique's hashing."""
+    return groups(np.sort(values))[0]
+
+
 def groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of a sorted array and the n + 1 boundaries of their runs."""
     if not len(values):

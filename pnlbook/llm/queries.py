@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlbook.llm import decontaminate
+from pnlbook.llm import byte_pairs, decontaminate, main_text, url_rules
+from pnlbook.llm.url_rules import ALLOW, BLOCK, Rule
+
+URL_RULES = [
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +29,28 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's main text and its length in characters."""
+    pages = main_text.extract_main_text(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Per document the number of token ids, a digest of them, and one of the bytes they decode to.
+
+    ``tokenizer_folder`` holds the vocabulary file; by default the one that TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_pairs.decode(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's host and path, the rule that decides, and whether the page is allowed."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
