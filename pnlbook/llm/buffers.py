@@ -91,9 +91,13 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of data[start:end] for every span, equal for equal bytes anywhere."""
+    """A 64-bit hash of data[start:end] for every span, equal for equal content anywhere.
+
+    ``data`` holds bytes, or 64-bit hashes of which runs are to be hashed.
+    """
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(_ODD, len(data)), out=running[1:])
+    values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+    np.cumsum(values * powers(_ODD, len(data)), out=running[1:])
     back = powers(pow(_ODD, -1, 1 << 64), len(data) + 1)
     return mix((running[ends] - running[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 

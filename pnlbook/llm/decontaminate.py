@@ -37,7 +37,7 @@ _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and how many words each text has."""
     data, ends = column_bytes(column)
     data = _LOWER[data]
@@ -55,7 +55,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, piece in enumerate(text_pieces(batches, "text")):
-            hashes, counts = _words(piece.column("text"))
+            hashes, counts = text_words(piece.column("text"))
             positions = np.arange(len(hashes), dtype=np.int64) + np.repeat(np.arange(len(counts)), counts)
             order = np.argsort(hashes)
             words, ends = groups(hashes[order])
@@ -155,7 +155,7 @@ def _blocks(items: DataFrame, width: int | None, block_words: int) -> Iterator[t
         return table, np.array([len(x) for x in phrases]), np.array(names, object)
 
     for item_id, text in items.toLocalIterator():
-        words, _ = _words(pa.array([text], pa.string()))
+        words, _ = text_words(pa.array([text], pa.string()))
         size = min(width or len(words), len(words))
         for at in range(len(words) - size + 1 if size else 0):
             phrases.append(words[at:at + size])

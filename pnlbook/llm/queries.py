@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlbook.llm import byte_pairs, decontaminate, main_text, url_rules
+from pnlbook.llm import byte_pairs, decontaminate, line_runs, main_text, near_duplicates, quality, url_rules
 from pnlbook.llm.url_rules import ALLOW, BLOCK, Rule
 
 URL_RULES = [
@@ -54,3 +54,26 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each web page's host and path, the rule that decides, and whether the page is allowed."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade, its chances of a higher grade, and whether to keep it.
+
+    Grades: 0 badly written, 1 well written but abusive, 2 good.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit_on_ratings(documents, _table(spark, folder, "labels"), quality.text_grade())
+    graded = quality.grade_documents(documents, model)
+    return graded.select("doc_id", "expected_grade", F.element_at("tail_chances", 1).alias("chance_written_well"),
+                         F.element_at("tail_chances", 2).alias("chance_good"),
+                         (F.element_at("tail_chances", 2) >= 0.5).alias("keep"))
+
+
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that stand earlier in the corpus."""
+    return line_runs.drop_repeated_runs(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies, named by its smallest document id, and the class's size."""
+    return near_duplicates.classes(_table(spark, folder, "documents"))
