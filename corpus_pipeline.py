@@ -1 +1,71 @@
-"""Prepare the documents table for training a language model, stage by stage."""
+"""Prepare the documents table for training a language model, stage by stage.
+
+Each stage takes what the one before it kept, as (session, documents, folder of tables), and
+returns documents of the same columns; the last one adds token ids. ``run`` applies them all
+and stores every stage's result as Parquet in the shared folder, so that a stage reads a
+finished table and not the plans before it.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pnlbook.llm import byte_pairs, decontaminate, line_runs, near_duplicates, quality
+from pnlbook.session import shared_dir
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the classifier, fitted on the ``labels`` table, takes for badly written or abusive."""
+    return quality.good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut runs of lines that stand earlier in the corpus; drop documents with nothing else."""
+    cut = line_runs.drop_repeated_runs(docs)
+    cut = cut.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("lines_removed") == 0, F.col("n_chars"))
+                             .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_duplicates.one_of_each(docs)
+
+
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold passages of the ``benchmark`` table."""
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add each document's ``token_ids``, and whether they decode to its text (``lossless``)."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return decoded.withColumn("lossless", same).drop("decoded")
+
+
+STAGES = [
+    ("quality", keep_good),
+    ("repeated_lines", cut_repeated_lines),
+    ("near_duplicates", keep_one_of_each),
+    ("contamination", drop_benchmark_copies),
+    ("tokens", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents table in ``sf_dir``; the last one's result."""
+    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for number, (name, stage) in enumerate(STAGES):
+        path = f"{folder}/{number}-{name}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlbook.llm import byte_pairs, decontaminate, line_runs, main_text, near_duplicates, quality, url_rules
+from pnlbook.llm import byte_pairs, decontaminate, line_runs, main_text, near_duplicates, quality, repeated_bytes, url_rules
 from pnlbook.llm.url_rules import ALLOW, BLOCK, Rule
 
 URL_RULES = [
@@ -77,3 +77,9 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies, named by its smallest document id, and the class's size."""
     return near_duplicates.classes(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how much of it lies in 400-byte strings that stand elsewhere too, and a digest of the rest."""
+    found = repeated_bytes.remove_repeated(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
