@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pnlbook.llm.buffers import column_bytes, distinct, mix, span_hashes, spans_of, text_pieces
 
 FEATURE_BITS = 20
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 12_000
 # Shares of words that equal the word before them; each one passed is a feature.
 REPEAT_SHARES = (0.02, 0.1, 0.3)
 # Longer words also count by their first bytes, so that all forms of a stem share a weight.
@@ -86,13 +86,12 @@ def fit(features: list[np.ndarray], grades: np.ndarray, passes: int = 6, rate: f
     chance take part: their texts' grades must differ from the grades of all texts by a
     likelihood ratio statistic of at least ``least_evidence``.
     """
-    counts = np.array([len(x) for x in features], np.int64)
-    owners, every_feature = np.repeat(grades, counts), np.concatenate([np.zeros(0, np.int64), *features])
-    seen = np.bincount(every_feature, minlength=1 << FEATURE_BITS)
-    evidence = np.zeros(1 << FEATURE_BITS)
-    for grade in np.unique(grades):
-        having = np.bincount(every_feature[owners == grade], minlength=1 << FEATURE_BITS)
-        evidence += 2 * having * np.log(np.maximum(having, 1) / np.maximum(seen * (grades == grade).mean(), 1e-9))
+    having = np.zeros((int(grades.max(initial=1)) + 1, 1 << FEATURE_BITS), np.int32)
+    for own, grade in zip(features, grades.tolist()):
+        having[grade, own] += 1
+    expected = having.sum(axis=0) * np.bincount(grades, minlength=len(having))[:, None] / max(len(grades), 1)
+    evidence = 2 * (having * np.log(np.maximum(having, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    del having, expected
     features = [x[evidence[x] >= least_evidence] for x in features]
     top = int(grades.max(initial=1))
     pull, squares = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
@@ -149,10 +148,12 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, grade: Column, sample_ro
 
     schema = T.StructType([sample.schema["doc_id"], sample.schema["grade"],
                            T.StructField("features", T.ArrayType(T.IntegerType()))])
-    found = sample.mapInArrow(rows, schema).toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")]).combine_chunks()
+    found = sample.mapInArrow(rows, schema).toArrow().combine_chunks()
+    grades, ids = (found.column(c).to_numpy() for c in ("grade", "doc_id"))
     lists = found.column("features").combine_chunks()
     ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-    return fit([values[a:b] for a, b in zip(ends, ends[1:])], found.column("grade").to_numpy())
+    order = np.lexsort((grades, ids))  # The fit must not depend on the order in which tasks end.
+    return fit([values[ends[k]:ends[k + 1]] for k in order.tolist()], grades[order])
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
