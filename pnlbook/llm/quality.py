@@ -118,9 +118,9 @@ def fit(features: list[np.ndarray], grades: np.ndarray, passes: int = 6, rate: f
             squares[at] += slope * slope
             pace = 1 / np.sqrt(step + 100)
             if grade < top:
-                thresholds[grade] += pace * high * (1 - high) / chance
+                thresholds[grade] += pace * min(high * (1 - high) / chance, 1)
             if grade:
-                thresholds[grade - 1] -= pace * low * (1 - low) / chance
+                thresholds[grade - 1] -= pace * min(low * (1 - low) / chance, 1)
             thresholds = np.maximum.accumulate(thresholds)
     every = np.arange(1 << FEATURE_BITS)
     w = weights(every)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlbook.llm import byte_pairs, decontaminate, line_runs, main_text, near_duplicates, quality, repeated_bytes, url_rules
+from pnlbook.llm import byte_pairs, decontaminate, language_model, line_runs, main_text, near_duplicates, quality, repeated_bytes, url_rules, vector_search
 from pnlbook.llm.url_rules import ALLOW, BLOCK, Rule
 
 URL_RULES = [
@@ -83,3 +83,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document how much of it lies in 400-byte strings that stand elsewhere too, and a digest of the rest."""
     found = repeated_bytes.remove_repeated(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every 20th vector with all others, in whole 64ths per component."""
+    found = vector_search.top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20, scale=64)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a word model learnt from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_documents(_table(spark, folder, "documents"), held_out)
