@@ -26,6 +26,8 @@ from pnlbook.llm.buffers import column_bytes, distinct, mix, span_hashes, spans_
 
 FEATURE_BITS = 20
 SAMPLE_ROWS = 12_000
+# Stems make six features of a long word, so texts are taken in small pieces.
+PIECE_BYTES = 1 << 20
 # Shares of words that equal the word before them; each one passed is a feature.
 REPEAT_SHARES = (0.02, 0.1, 0.3)
 # Longer words also count by their first bytes, so that all forms of a stem share a weight.
@@ -140,7 +142,7 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, grade: Column, sample_ro
               .select("doc_id", "text", "grade"))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
+        for piece in text_pieces(batches, piece_bytes=PIECE_BYTES):
             at, features = text_features(piece.column("text"))
             ends = np.searchsorted(at, np.arange(piece.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(features.astype(np.int32)))
@@ -169,7 +171,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(1 << FEATURE_BITS)
         weights[model.features] = model.weights
-        for piece in text_pieces(batches):
+        for piece in text_pieces(batches, piece_bytes=PIECE_BYTES):
             at, features = text_features(piece.column("text"))
             tails = model.tails(np.bincount(at, weights[features], piece.num_rows))
             yield pa.RecordBatch.from_arrays(
