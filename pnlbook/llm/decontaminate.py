@@ -27,6 +27,7 @@ from pnlbook.llm.shared import stored
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 1_000_000
+SEGMENT_BYTES = 2 << 20
 INDEX = ("segment long, doc_ids array<long>, n_words array<int>, words binary, list_ends binary, positions binary")
 MATCHES = ("segment long, doc int, doc_id long, n_words long, "
            "spans array<struct<start: int, end: int>>, item_ids array<string>")
@@ -54,7 +55,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, piece in enumerate(text_pieces(batches, "text")):
+        for number, piece in enumerate(text_pieces(batches, "text", SEGMENT_BYTES)):
             hashes, counts = text_words(piece.column("text"))
             positions = np.arange(len(hashes), dtype=np.int64) + np.repeat(np.arange(len(counts)), counts)
             order = np.argsort(hashes)

@@ -27,7 +27,7 @@ from pnlbook.llm.buffers import column_bytes, distinct, mix, span_hashes, spans_
 FEATURE_BITS = 20
 SAMPLE_ROWS = 12_000
 # Stems make six features of a long word, so texts are taken in small pieces.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 # Shares of words that equal the word before them; each one passed is a feature.
 REPEAT_SHARES = (0.02, 0.1, 0.3)
 # Longer words also count by their first bytes, so that all forms of a stem share a weight.
