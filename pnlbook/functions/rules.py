@@ -146,8 +146,12 @@ def utc_day(epoch: str | Column = "closing_time") -> Column:
 
 
 def round_half_up(c: str | Column, scale: int = 2) -> Column:
-    """Round half away from zero (Spark's ``round``), never banker's rounding."""
-    return F.round(col(c), scale)
+    """Round half away from zero, never banker's rounding.
+
+    A quotient such as 0.42 / 1.12 lies just below its exact value 0.375 as a double, so
+    the amount is first taken to six decimals.
+    """
+    return F.round(col(c).cast("decimal(28,6)"), scale).cast("double")
 
 
 def to_eur(amount: str | Column, rate: str | Column = "fx_to_eur") -> Column:

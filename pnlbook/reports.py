@@ -308,7 +308,8 @@ def nightly_close_backfill(spark: SparkSession, root: str) -> DataFrame:
 def _run_stream(spark: SparkSession, root: str) -> tuple[Book, str]:
     book = _book(spark, root)
     folder = work_folder(spark, "ledger-stream")
-    source = stream.ledger_stream(spark, root, file_glob="trades.parquet")
+    # A pattern, since a stream takes a single file only by pattern; it fits a folder of part files too.
+    source = stream.ledger_stream(spark, f"{root}/trades[.]parquet")
     query = stream.start_login_state(book, source, f"{folder}/state", f"{folder}/checkpoint")
     query.awaitTermination()
     return book, f"{folder}/state"

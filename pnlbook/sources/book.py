@@ -64,7 +64,7 @@ class Book:
     @classmethod
     def from_catalog(cls, spark: SparkSession, tables: dict[str, str],
                      settings: ReportSettings | None = None, root: str | None = None) -> "Book":
-        """A book whose tables are catalog tables, e.g. ``{"trades": "data_mart.trades"}``.
+        """A book whose tables are catalog tables, e.g. ``{"trades": "broker.trades"}``.
 
         Each table is read with ``spark.table`` and cast to its declared schema by name,
         so tables may live in different databases. Names left out are read from

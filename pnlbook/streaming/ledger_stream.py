@@ -87,11 +87,17 @@ def _compactions(spark: SparkSession, sink_dir: str, book: Book) -> tuple[int |
     return int(upto), rows
 
 
+def _batches(spark: SparkSession, sink_dir: str, book: Book) -> DataFrame:
+    """The written batches, read with their declared schema, so that none at all is an empty state."""
+    columns = [f for f in _compaction_schema(spark, book).fields if f.name != "upto"]
+    return spark.read.schema(T.StructType([*columns, T.StructField("batch_id", T.LongType())])).parquet(sink_dir)
+
+
 def read_login_state(spark: SparkSession, sink_dir: str, book: Book) -> DataFrame:
     """Each login's newest aggregates: the latest compaction plus the batches after it."""
     names = list(login_state_measures(book))
     upto, compacted = _compactions(spark, sink_dir, book)
-    batches = spark.read.parquet(sink_dir)
+    batches = _batches(spark, sink_dir, book)
     if upto is not None:
         batches = compacted.unionByName(batches.where(F.col("batch_id") > upto).select(*compacted.columns))
     return _latest(batches, names)
@@ -105,7 +111,7 @@ def compact_login_state(spark: SparkSession, sink_dir: str, book: Book) -> int:
     left in place (the running stream may still replay its last one).
     """
     names = list(login_state_measures(book))
-    batches = spark.read.parquet(sink_dir)
+    batches = _batches(spark, sink_dir, book)
     last = batches.agg(F.max("batch_id")).first()[0]
     if last is None:
         return -1

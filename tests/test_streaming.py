@@ -5,7 +5,11 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
+from pnlbook import reports
+from pnlbook.functions.rules import round_half_up
 from pnlbook.plans import accounts, live
 from pnlbook.settings import ReportSettings
 from pnlbook.sources.book import Book
@@ -51,3 +55,22 @@ def test_stream_restarts_without_losing_or_repeating_rows(spark, scratch_dir):
 
     close(rows(S.account_pnl_from_state(book, sink)), rows(accounts.account_pnl(book)))
     close(rows(S.live_pnl_from_state(book, sink)), rows(live.live_pnl(book)))
+
+
+@pytest.mark.parametrize("layout", ["file", "parts", "empty"])
+def test_stream_reports_read_any_ledger_layout(spark, scratch_dir, layout):
+    root = f"{scratch_dir}/book"
+    os.makedirs(root)
+    for name in os.listdir(data_dir("sf0.001")):
+        if name != "trades.parquet" or layout == "file":
+            os.symlink(f"{data_dir('sf0.001')}/{name}", f"{root}/{name}")
+    if layout != "file":
+        ledger = spark.read.parquet(f"{data_dir('sf0.001')}/trades.parquet")
+        ledger.limit(0 if layout == "empty" else ledger.count()).repartition(3).write.parquet(f"{root}/trades.parquet")
+    close(rows(reports.live_pnl_stream(spark, root)), rows(reports.live_pnl(spark, root)))
+    close(rows(reports.account_pnl_stream(spark, root)), rows(reports.account_pnl(spark, root)))
+
+
+def test_exact_ties_round_away_from_zero(spark):
+    got = spark.sql("select 0.42D / 1.12D as x").select(round_half_up("x"), round_half_up(-F.col("x"))).first()
+    assert tuple(got) == (0.38, -0.38)
