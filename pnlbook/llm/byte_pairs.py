@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NONE = np.iinfo(np.int32).max
 # Text whose distinct words are encoded together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 class MergeTable:

@@ -50,7 +50,8 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """Postings of all words of all documents, one row per segment, in columns ``INDEX``.
 
     Positions count words through the segment and skip one number after each document, so
-    that no phrase runs from one document into the next. A null text has no words.
+    that no phrase runs from one document into the next. A null text has no words. The index is
+    stored at once, so that every search sees the same segments.
     """
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +69,8 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 pa.array([ends.astype(np.int32).tobytes()]), pa.array([keys.astype(np.int32).tobytes()]),
             ], ["segment", "doc_ids", "n_words", "words", "list_ends", "positions"])
 
-    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(segments, INDEX)
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return stored(docs.mapInArrow(segments, INDEX))
 
 
 class _Postings:
@@ -256,7 +258,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS)
     A document is contaminated if at least a twentieth of its words, and one at least, lies
     in runs of ``width`` words shared with an item.
     """
-    found = phrase_matches(stored(build_index(docs)), items, width=width)
+    found = phrase_matches(build_index(docs), items, width=width)
     return found.withColumn("n_hit", covered("spans")).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 

@@ -123,7 +123,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray, passes: int = 6, rate: f
                 thresholds[grade] += pace * min(high * (1 - high) / chance, 1)
             if grade:
                 thresholds[grade - 1] -= pace * min(low * (1 - low) / chance, 1)
-            thresholds = np.maximum.accumulate(thresholds)
+            thresholds = np.sort(thresholds)
     every = np.arange(1 << FEATURE_BITS)
     w = weights(every)
     return OrdinalModel(every[w != 0], w[w != 0], thresholds)
