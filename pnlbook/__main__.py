@@ -3,11 +3,12 @@
     python -m pnlbook nightly-close --book /data/book --store /warehouse/pnl [--as-of 2024-03-01] [--resume]
     python -m pnlbook backfill --book /data/book --store /warehouse/pnl [--as-of ...]
     python -m pnlbook refresh-accounts --book /data/book --store /warehouse/pnl [--as-of ...]
-    python -m pnlbook report live_pnl --book /data/book --out /reports/live_pnl [--as-of ...]
+    python -m pnlbook report live_pnl --book /data/book --out /reports/live_pnl [--store ...] [--as-of ...]
 
 Under ``spark-submit`` the session comes from the submit settings; run directly, a
-local session is started. Without ``--as-of`` the business date is resolved as in
-:meth:`pnlbook.sources.book.Book.open`.
+local session is started. Without ``--as-of`` the business date is that of
+:func:`pnlbook.sources.book.business_date`. With ``--store`` a report reads last night's
+figures from the histories that the close wrote there.
 """
 
 from __future__ import annotations
@@ -16,14 +17,11 @@ import argparse
 import datetime as dt
 import sys
 
-from pyspark.sql import functions as F
-
 from pnlbook import reports
-from pnlbook.plans import accounts, history, nightly
+from pnlbook.plans import nightly
 from pnlbook.session import build_session
 from pnlbook.settings import ReportSettings
 from pnlbook.sources.book import Book
-from pnlbook.sources.schemas import LIVE_ACCOUNT_PNL
 from pnlbook.sources.store import SnapshotStore
 
 
@@ -46,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name", help="report name, e.g. live_pnl")
     p.add_argument("--book", required=True)
     p.add_argument("--out", required=True, help="Parquet folder to write the report to")
+    p.add_argument("--store", help="folder of the report histories, if the nightly close keeps them")
     p.add_argument("--as-of")
     args = parser.parse_args(argv)
 
@@ -55,23 +54,23 @@ def main(argv: list[str] | None = None) -> int:
         plan = getattr(reports, args.name, None)
         if plan is None or args.name.startswith("_"):
             parser.error(f"unknown report {args.name!r}")
-        if args.as_of:
-            spark.conf.set("pnlbook.as_of", args.as_of)
+        settings = {"pnlbook.as_of": args.as_of, "pnlbook.store": args.store}
+        given = {key: value for key, value in settings.items() if value}
+        for key, value in given.items():
+            spark.conf.set(key, value)
         try:
             plan(spark, args.book).write.mode("overwrite").parquet(args.out)
         finally:
-            if args.as_of:
-                spark.conf.unset("pnlbook.as_of")
+            for key in given:
+                spark.conf.unset(key)
         return 0
     store = SnapshotStore(spark, args.store)
     if args.command == "nightly-close":
         nightly.nightly_close(book, store, resume=args.resume).show(truncate=False)
     elif args.command == "backfill":
-        missed = history.history_missing_days(book).where(F.col("table_name") == "hist_daily_pnl")
-        nightly.nightly_close_backfill(book, store, missed).show(truncate=False)
+        nightly.nightly_close_backfill(book, store).show(truncate=False)
     else:
-        table = store.publish("live_account_pnl", accounts.live_account_pnl(book), LIVE_ACCOUNT_PNL,
-                              sort=["effective_period", F.asc_nulls_last("pnl_change")])
+        table = reports.publish_accounts(nightly.with_stored_histories(book, store), store)
         print(f"live_account_pnl: {table.count()} rows")
     return 0
 

@@ -40,7 +40,11 @@ def account_balances(book: Book, per_login: DataFrame | None = None) -> DataFram
     """Per reportable login with a market, balance or credit row: the nine components
     and equity as exact decimals, in the account currency.
 
-    ``per_login`` may hold :func:`balance_measures` already aggregated per login."""
+    ``per_login`` may hold :func:`balance_measures` already aggregated per login. A book
+    that supplies an ``account_pnl`` view has its rows taken as they are instead."""
+    if book.supplies("account_pnl"):
+        return book.table("account_pnl").select(
+            *ACCOUNT_LABELS, *[F.col(c).cast("decimal(28,8)").alias(c) for c in (*BALANCE_COLUMNS, "equity")])
     if per_login is None:
         t = book.trades().where(F.col("cmd").isin(*R.PNL_CMDS))
         per_login = per_account(t, balance_measures())
@@ -98,24 +102,24 @@ def account_pnl_live(book: Book) -> DataFrame:
         F.lit("LIVE").alias("effective_period"))
 
 
-def _days_of(book: Book):
-    s = book.settings
+def _days_of(book: Book, periods: tuple[int, ...]):
     expr = None
-    for _, days in s.periods:
-        cond = F.col("effective_date") == F.lit(s.lookback(days))
+    for days in periods:
+        cond = F.col("effective_date") == F.lit(book.settings.lookback(days))
         expr = F.when(cond, F.lit(days)) if expr is None else expr.when(cond, F.lit(days))
     return expr
 
 
-def baseline_rows(book: Book) -> DataFrame:
+def baseline_rows(book: Book, periods: tuple[int, ...] | None = None) -> DataFrame:
     """(days, login, base_cents): P&L of the snapshot exactly ``days`` back, at today's rates.
 
-    One scan of the history reads the period dates only; no other date stands in.
+    One scan of the history reads the dates of ``periods`` (by default all of the
+    settings') only; no other date stands in.
     """
-    s = book.settings
-    dates = [s.lookback(d) for _, d in s.periods]
+    periods = periods or tuple(days for _, days in book.settings.periods)
+    dates = [book.settings.lookback(days) for days in periods]
     hist = (book.table("hist_account_pnl").where(F.col("effective_date").isin(*dates))
-            .select(_days_of(book).cast("int").alias("days"), "login", "equity", "deposits"))
+            .select(_days_of(book, periods).cast("int").alias("days"), "login", "equity", "deposits"))
     rated = _mapped_rate(hist, book)
     return rated.groupBy("days", "login").agg(
         R.round_half_up(F.sum((F.col("equity") - F.col("deposits")) / F.col("fx_to_eur")), 2)
@@ -150,7 +154,7 @@ def account_pnl_period(book: Book, label: str) -> DataFrame:
     """The rows of one period label (DAILY, WEEKLY, BIWEEKLY or MONTHLY)."""
     days = dict(book.settings.periods)[label]
     live = live_rows(book)
-    base = baseline_rows(book).where(F.col("days") == days)
+    base = baseline_rows(book, (days,))
     joined = live.join(base, "login", "inner")
     return joined.select(
         "login",
@@ -287,3 +291,27 @@ def account_balance_drift(book: Book, tolerance: float = 0.01) -> DataFrame:
                      R.zero_if_null("ledger_balance").cast("double").alias("ledger_balance"))
     return (out.withColumn("difference", F.col("stored_balance") - F.col("ledger_balance"))
             .where(F.abs("difference") > tolerance))
+
+
+STATEMENT_PARTS = tuple(c for c in BALANCE_COLUMNS if c != "open_trade_totals")
+
+
+def account_monthly_statement(book: Book) -> DataFrame:
+    """Every account's months (UTC, by closing time) with their movements and balances.
+
+    A month's row holds its cash movements, fees and closed trading result in the
+    account currency; the balances add up all earlier months. The ledger is summed per
+    login and month first, so the running sum passes over months and not over trades.
+    """
+    rows = book.trades().where(F.col("cmd").isin(*R.PNL_CMDS) & R.is_closed())
+    rows = rows.withColumn("month", F.trunc(R.utc_day("closing_time"), "MM"))
+    measures = {name: agg for name, agg in balance_measures().items() if name in STATEMENT_PARTS}
+    months = with_accounts(per_account(rows, measures, keys=("month",)), book)
+    parts = [F.coalesce(F.col(c), F.lit(0)) for c in STATEMENT_PARTS]
+    upto = Window.partitionBy("login").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moved = months.withColumn("moved", reduce(lambda a, b: a + b, parts))
+    moved = moved.withColumn("closing", F.sum("moved").over(upto))
+    return moved.select(
+        "login", "month", "currency", R.money(F.col("closing") - F.col("moved")).alias("opening_balance"),
+        *[R.money(part).alias(c) for part, c in zip(parts, STATEMENT_PARTS)],
+        R.money("closing").alias("closing_balance"))

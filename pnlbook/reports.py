@@ -1,10 +1,10 @@
 """Report entry points: one function per report, taking a session and the folder of
 the book's Parquet tables (``{root}/{table}.parquet``).
 
-The business date is resolved by :meth:`pnlbook.sources.book.Book.open`. Reports
-that write (the nightly close, the account table refresh, the ledger quarantine and
-the streams) keep their tables under a fresh folder of the session's shared
-checkpoint folder (``spark.checkpoint.dir``), which a cluster puts on shared storage.
+The business date is that of :func:`pnlbook.sources.book.business_date`. Reports that
+write (the nightly jobs, the account table refresh, the cleaned ledger, the quarantines
+and the streams) keep their tables in the session's shared checkpoint folder
+(``spark.checkpoint.dir``), which a cluster puts on shared storage.
 """
 
 from __future__ import annotations
@@ -16,16 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlbook.operators.enrich import enriched_ledger as _enriched_ledger
-from pnlbook.plans import accounts, audits, cash, history, live, nightly, segments, symbols, unrealised
+from pnlbook.plans import (
+    accounts, audits, cash, history, live, nightly, past_ledger, segments, symbols, tickets, unrealised)
 from pnlbook.session import shared_dir
 from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import LEDGER_QUARANTINE, LIVE_ACCOUNT_PNL
 from pnlbook.sources.store import SnapshotStore
 from pnlbook.streaming import ledger_stream as stream
+from pnlbook.streaming import open_book
 
 
 def _book(spark: SparkSession, root: str) -> Book:
-    return Book.open(spark, root)
+    """The book at ``root``; with the session setting ``pnlbook.store``, its histories come from that store."""
+    book = Book.open(spark, root)
+    stored = spark.conf.get("pnlbook.store", None)
+    return nightly.with_stored_histories(book, SnapshotStore(spark, stored)) if stored else book
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -33,13 +38,18 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/pnlbook/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def store_folder(spark: SparkSession, root: str) -> str:
+def book_store(spark: SparkSession, root: str, purpose: str = "store") -> SnapshotStore:
     """The snapshot store kept for the book at ``root``, under the shared checkpoint folder.
 
     The same book always gets the same store, so running a job again is a rerun:
     it replaces the business date's rows instead of starting a new history.
     """
-    return f"{shared_dir(spark)}/pnlbook/store-{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    folder = f"{purpose}-{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    return SnapshotStore(spark, f"{shared_dir(spark)}/pnlbook/{folder}")
+
+
+def _store_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return nightly.store_snapshot(Book.open(spark, root), book_store(spark, root), table)
 
 
 # Live P&L chart
@@ -85,7 +95,8 @@ def segment_open_pnl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_daily_pnl_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return segments.nightly_daily_pnl_snapshot(_book(spark, root))
+    """Write the business date's rows of ``hist_daily_pnl`` and return them."""
+    return _store_snapshot(spark, root, "hist_daily_pnl")
 
 
 def closed_pnl_by_close_day(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +113,8 @@ def daily_pnl_eur(spark: SparkSession, root: str) -> DataFrame:
 
 # Instruments
 def nightly_symbol_pnl_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return symbols.nightly_symbol_pnl_snapshot(_book(spark, root))
+    """Write the business date's rows of ``hist_symbol_pnl`` and return them."""
+    return _store_snapshot(spark, root, "hist_symbol_pnl")
 
 
 def symbol_closed_pnl_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +135,8 @@ def unlisted_symbol_activity(spark: SparkSession, root: str) -> DataFrame:
 
 # Unrealised
 def nightly_unrealised_pnl_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return unrealised.nightly_unrealised_pnl_snapshot(_book(spark, root))
+    """Write the business date's rows of ``hist_unrealised_pnl`` and return them."""
+    return _store_snapshot(spark, root, "hist_unrealised_pnl")
 
 
 def unrealised_total(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +149,8 @@ def account_pnl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_account_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.nightly_account_snapshot(_book(spark, root))
+    """Write the business date's rows of ``hist_account_pnl`` and return them."""
+    return _store_snapshot(spark, root, "hist_account_pnl")
 
 
 def account_pnl_live(spark: SparkSession, root: str) -> DataFrame:
@@ -193,12 +207,33 @@ def accounts_without_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def live_account_pnl_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the account table as a new version and return the published table."""
-    book = _book(spark, root)
-    store = SnapshotStore(spark, store_folder(spark, root))
+    return publish_accounts(_book(spark, root), book_store(spark, root))
+
+
+def publish_accounts(book: Book, store: SnapshotStore) -> DataFrame:
+    """Replace the store's ``live_account_pnl`` table in one step and return it."""
     return store.publish("live_account_pnl", accounts.live_account_pnl(book), LIVE_ACCOUNT_PNL,
                          sort=["effective_period", F.asc_nulls_last("pnl_change")])
 
 
+def account_reports_from_view(book: Book, store: SnapshotStore) -> DataFrame:
+    """Store the account snapshot and rebuild the account table from the book's ``account_pnl`` view."""
+    nightly.store_snapshot(book, store, "hist_account_pnl")
+    return publish_accounts(book, store)
+
+
+def account_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.account_monthly_statement(_book(spark, root))
+
+
+def account_open_pnl_drift(spark: SparkSession, root: str) -> DataFrame:
+    return past_ledger.account_open_pnl_drift(_book(spark, root))
+
+
+def broker_pnl_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return past_ledger.broker_pnl_by_day(_book(spark, root))
+
+
 # Cash and channels
 def deposits_today(spark: SparkSession, root: str) -> DataFrame:
     return cash.deposits_today(_book(spark, root))
@@ -232,7 +267,7 @@ def balance_entry_classification(spark: SparkSession, root: str) -> DataFrame:
 def ledger_skipped_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write the skipped ledger rows as the business date's quarantine table and return it."""
     book = _book(spark, root)
-    store = SnapshotStore(spark, store_folder(spark, root))
+    store = book_store(spark, root)
     rows = audits.ledger_skipped_rows(book).withColumn("effective_date", F.lit(book.settings.as_of))
     store.replace_date(LEDGER_QUARANTINE, rows, book.settings.as_of)
     return (store.read(LEDGER_QUARANTINE).where(F.col("effective_date") == F.lit(book.settings.as_of))
@@ -288,21 +323,30 @@ def history_pnl_eur_by_day(spark: SparkSession, root: str) -> DataFrame:
     return history.history_pnl_eur_by_day(_book(spark, root))
 
 
+def history_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both histories without repeated rows; per night, what was taken out."""
+    return history.history_repair(_book(spark, root), book_store(spark, root))
+
+
+def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the ledger with one row per ticket and return it."""
+    return tickets.clean_ledger(_book(spark, root), book_store(spark, root))
+
+
 # Jobs
 def nightly_close(spark: SparkSession, root: str) -> DataFrame:
-    """Run the nightly close for the business date into the book's store (seeded once
-    from the book's histories)."""
-    book = _book(spark, root)
-    store = SnapshotStore(spark, store_folder(spark, root))
-    return nightly.nightly_close(book, store)
+    """Run the nightly close for the business date into the book's store."""
+    return nightly.nightly_close(Book.open(spark, root), book_store(spark, root))
 
 
 def nightly_close_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the nights missing from the book's segment history into the book's store."""
-    book = _book(spark, root)
-    store = SnapshotStore(spark, store_folder(spark, root))
-    missed = history.history_missing_days(book).where(F.col("table_name") == "hist_daily_pnl")
-    return nightly.nightly_close_backfill(book, store, missed)
+    """Rebuild the nights that the store's histories miss."""
+    return nightly.nightly_close_backfill(Book.open(spark, root), book_store(spark, root))
+
+
+def two_day_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Close the business date, then report the next day from the stored histories."""
+    return nightly.two_day_cycle(Book.open(spark, root), book_store(spark, root, "two-days"))
 
 
 def _run_stream(spark: SparkSession, root: str) -> tuple[Book, str]:
@@ -325,3 +369,11 @@ def account_pnl_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the ledger into per-login state, then read the account view from it."""
     book, sink = _run_stream(spark, root)
     return stream.account_pnl_from_state(book, sink)
+
+
+def open_book_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the log of trade states, then read the open positions from the newest ones."""
+    folder = work_folder(spark, "open-book")
+    changes = open_book.change_stream(spark, f"{root}/trade_changes[.]parquet")
+    open_book.start(changes, f"{folder}/states", f"{folder}/checkpoint").awaitTermination()
+    return open_book.positions(_book(spark, root), f"{folder}/states")

@@ -11,6 +11,9 @@ histories and the ledger are never broadcast.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,12 @@ GROWING_DIMENSIONS = ("users", "account_mappings")
 COUNTED = SMALL_TABLES + GROWING_DIMENSIONS
 
 
+def business_date(spark: SparkSession) -> dt.date:
+    """The session setting ``pnlbook.as_of``, else the environment variable PNLBOOK_AS_OF, else today."""
+    stated = spark.conf.get("pnlbook.as_of", None) or os.environ.get("PNLBOOK_AS_OF")
+    return dt.date.fromisoformat(stated) if stated else dt.date.today()
+
+
 class Book:
     """Input tables of one run, read from ``{root}/{name}.parquet`` or from ``tables``.
 
@@ -41,25 +50,11 @@ class Book:
         self.settings = settings or ReportSettings()
         self._tables = dict(tables or {})
         self._small_counts: dict[str, int] | None = None
-        self._rates_day: dt.date | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, settings: ReportSettings | None = None) -> "Book":
-        """Open the book at ``root``; without ``settings`` the business date is resolved.
-
-        The business date is the session setting ``pnlbook.as_of`` when present,
-        otherwise the UTC day of the latest stamp in the two current rate tables: the reports value the book as of its current rates.
-        """
-        if settings is not None:
-            return cls(spark, root, settings)
-        book = cls(spark, root)
-        conf = spark.conf.get("pnlbook.as_of", None)
-        if conf:
-            as_of = dt.date.fromisoformat(conf)
-        else:
-            as_of = book._stats()["rates_day"] or dt.date.today()
-        book.settings = ReportSettings(as_of=as_of)
-        return book
+        """Open the book at ``root``; without ``settings`` for the date of :func:`business_date`."""
+        return cls(spark, root, settings or ReportSettings(as_of=business_date(spark)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, tables: dict[str, str],
@@ -70,42 +65,26 @@ class Book:
         so tables may live in different databases. Names left out are read from
         ``root`` when given.
         """
-        from pnlbook.sources.schemas import INPUT_SCHEMAS
         frames = {}
         for name, ident in tables.items():
             schema = INPUT_SCHEMAS[name]
             frames[name] = spark.table(ident).select(
                 *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        book = cls(spark, root, settings, frames)
-        if settings is None:
-            book.settings = ReportSettings(as_of=book._stats()["rates_day"] or dt.date.today())
-        return book
+        return cls(spark, root, settings or ReportSettings(as_of=business_date(spark)), frames)
 
-    def _stats(self) -> dict:
-        """Row counts of the counted dimensions and the day of the latest rate, in one pass.
+    def _row_counts(self) -> dict[str, int]:
+        """Row counts of the counted dimensions.
 
-        The counts are observed while a no-op sink reads the tables, so the pass is a
-        single stage with no shuffle.
+        They are observed while a no-op sink reads the tables, so the pass is a single
+        stage with no shuffle.
         """
         if self._small_counts is None:
-            parts = []
-            for n in COUNTED:
-                stamp = (F.unix_seconds("updated_at") if n in ("live_rates", "fx_rates")
-                         else F.lit(None).cast("long"))
-                parts.append(self.table(n).select(F.lit(n).alias("name"), stamp.alias("stamp")))
-            union = parts[0]
-            for p in parts[1:]:
-                union = union.unionByName(p)
+            union = reduce(DataFrame.unionByName, [self.table(n).select(F.lit(n).alias("name")) for n in COUNTED])
             obs = Observation()
-            union = union.observe(obs, *[F.count(F.when(F.col("name") == n, 1)).alias(n) for n in COUNTED],
-                                  F.max("stamp").alias("stamp"))
+            union = union.observe(obs, *[F.count(F.when(F.col("name") == n, 1)).alias(n) for n in COUNTED])
             union.write.format("noop").mode("overwrite").save()
-            got = obs.get
-            self._small_counts = {n: int(got[n]) for n in COUNTED}
-            stamp = got["stamp"]
-            self._rates_day = (dt.datetime.fromtimestamp(stamp, dt.timezone.utc).date()
-                               if stamp is not None else None)
-        return {"counts": self._small_counts, "rates_day": self._rates_day}
+            self._small_counts = {n: int(obs.get[n]) for n in COUNTED}
+        return self._small_counts
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -125,11 +104,18 @@ class Book:
         tables[name] = df
         book = Book(self.spark, self.root, self.settings, tables)
         if name not in COUNTED:
-            book._small_counts, book._rates_day = self._small_counts, self._rates_day
+            book._small_counts = self._small_counts
         return book
 
-    def _row_counts(self) -> dict[str, int]:
-        return self._stats()["counts"]
+    def at(self, as_of: dt.date) -> "Book":
+        """The same tables for another business date."""
+        book = Book(self.spark, self.root, replace(self.settings, as_of=as_of), self._tables)
+        book._small_counts = self._small_counts
+        return book
+
+    def supplies(self, name: str) -> bool:
+        """Whether ``name`` was handed over as a DataFrame (or already read from the folder)."""
+        return name in self._tables
 
     def fits_broadcast(self, name: str) -> bool:
         """Whether the counted rows of a dimension are within the broadcast limit."""

@@ -30,6 +30,20 @@ TRADES = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+# The log of the market trades' states: each lasts until the ticket's next one.
+TRADE_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("valid_from", T.LongType()),
+    T.StructField("ticket", T.LongType()),
+    T.StructField("login", T.LongType()),
+    T.StructField("cmd", T.IntegerType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("closing_time", T.LongType()),
+    T.StructField("profit", MONEY),
+    T.StructField("commission", MONEY),
+    T.StructField("storage", MONEY),
+])
+
 USERS = T.StructType([
     T.StructField("login", T.LongType()),
     T.StructField("group_name", T.StringType()),
@@ -117,6 +131,7 @@ LIVE_ACCOUNT_PNL = T.StructType([
 
 INPUT_SCHEMAS = {
     "trades": TRADES,
+    "trade_changes": TRADE_CHANGES,
     "users": USERS,
     "account_groups": ACCOUNT_GROUPS,
     "instruments": INSTRUMENTS,
@@ -125,6 +140,8 @@ INPUT_SCHEMAS = {
     "account_mappings": ACCOUNT_MAPPINGS,
     "hist_daily_pnl": HIST_DAILY_PNL,
     "hist_account_pnl": HIST_ACCOUNT_PNL,
+    # Optional: an existing account view, used in place of the ledger when supplied.
+    "account_pnl": ACCOUNT_PNL,
 }
 
 

@@ -5,6 +5,10 @@ Each history is a catalog table over ``{root}/{name}`` partitioned by
 static date, so a rerun replaces that date (an empty result clears it) and leaves the
 other dates untouched. Rows that break the table's limits go to
 ``{name}_quarantine`` with their reason instead. Columns are always written by name.
+
+What is complete is recorded in small append-only logs beside the tables: the nights
+written, the histories imported and the versions published. A job that stops leaves no
+such record, so the next run does that step again and readers never rely on it.
 """
 
 from __future__ import annotations
@@ -29,10 +33,15 @@ QUARANTINE = T.StructType([
 RUN_LOG = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("quarantined", T.LongType()),
-    T.StructField("finished_at", T.TimestampType()),
+    T.StructField("job", T.StringType()),
+    T.StructField("logged_at", T.TimestampType()),
     T.StructField("effective_date", T.DateType()),
     T.StructField("table_name", T.StringType()),
 ])
+PUBLISHED = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+])
 
 
 def _ddl(schema: T.StructType, partition_cols: tuple[str, ...]) -> str:
@@ -49,6 +58,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.prefix = "pnl_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self._registered: set[str] = set()
+        self._staged: list[str] = []
 
     def table_name(self, name: str) -> str:
         return f"{self.prefix}_{name}"
@@ -63,11 +73,9 @@ class SnapshotStore:
             f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{self.root}/{name}'")
         if full not in self._registered:
             # A store written by an earlier session: register the dates already on disk.
-            try:
+            path, files = self._path(f"{self.root}/{name}")
+            if files.exists(path):
                 self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-            except Exception as err:
-                if "does not exist" not in str(err) and "FileNotFound" not in str(err):
-                    raise
             self._registered.add(full)
         return full
 
@@ -83,18 +91,39 @@ class SnapshotStore:
         self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(full)
 
-    def ensure(self, table: HistoryTable, seed: DataFrame | None = None,
-               skip_date: dt.date | None = None) -> str:
-        """Create the history table if needed; seed it from ``seed`` while it holds no
-        other date than ``skip_date`` (a one-time import of an existing history)."""
-        full = self._create(table.name, table.schema, ("effective_date",))
-        if seed is not None:
-            dates = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {full}").collect()}
-            if not (dates - {f"effective_date={skip_date}"}):
-                rows = seed.where(F.col("effective_date") != F.lit(skip_date)) if skip_date else seed
-                ordered = rows.select(*[c for c in table.columns if c != "effective_date"], "effective_date")
-                self._insert_dynamic(ordered, table.name)
-        return full
+    def ensure(self, table: HistoryTable) -> str:
+        """Create the history table if needed; returns its catalog name."""
+        return self._create(table.name, table.schema, ("effective_date",))
+
+    def _path(self, location: str) -> tuple:
+        """``location`` as a Hadoop path, and the file system it lies in."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _log(self, folder: str, schema: T.StructType) -> DataFrame:
+        """One of the store's logs; empty while nothing was recorded."""
+        path, files = self._path(f"{self.root}/{folder}")
+        if not files.exists(path):
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+
+    def import_history(self, table: HistoryTable, rows: DataFrame) -> None:
+        """Copy an existing history into the store, once.
+
+        The import is recorded when it is complete and repeated until then, so a stop
+        midway loses no night. Nights that the store's own jobs wrote are left alone.
+        """
+        self.ensure(table)
+        if self._log("_imported", PUBLISHED).where(F.col("table_name") == table.name).isEmpty():
+            own = self._log("_run_log", RUN_LOG).where(F.col("table_name") == table.name)
+            rows = rows.join(own.select("effective_date").distinct(), "effective_date", "left_anti")
+            self._insert_dynamic(
+                rows.select(*[c for c in table.columns if c != "effective_date"], "effective_date"), table.name)
+            self._record("_imported", table.name, "all")
+
+    def _record(self, folder: str, name: str, version: str) -> None:
+        (self.spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"))
+         .write.mode("append").parquet(f"{self.root}/{folder}/table_name={name}"))
 
     def read(self, table: HistoryTable) -> DataFrame:
         """The stored history with the declared column order."""
@@ -129,36 +158,16 @@ class SnapshotStore:
         instead of recomputing it, and a lost executor costs a re-read.
         """
         path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
+        self._staged.append(path)
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def _stage(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
-        """Compute the checked rows once and keep them as a written staging table.
-
-        The staged copy in the store cuts the lineage: the history insert, the
-        quarantine insert and the counts all read it instead of recomputing the
-        report, and a lost executor costs a re-read, not a recomputation.
-        """
-        return self.stage(table.name, self._checked(table, rows))
-
-    def replace_dates(self, table: HistoryTable, rows: DataFrame) -> DataFrame:
-        """Write rows of several dates at once, replacing exactly the dates present.
-
-        Returns per date the rows written and quarantined.
-        """
-        self.ensure(table)
-        self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
-        data_cols = [c for c in table.columns if c != "effective_date"]
-        checked = self._stage(table, rows)
-        self._insert_dynamic(checked.where(F.col("_reason").isNull()).select(*data_cols, "effective_date"),
-                             table.name)
-        self._insert_dynamic(
-            checked.where(F.col("_reason").isNotNull())
-            .select(F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"),
-                    "effective_date"), f"{table.name}_quarantine")
-        return checked.groupBy("effective_date").agg(
-            F.count(F.when(F.col("_reason").isNull(), 1)).alias("row_count"),
-            F.count(F.col("_reason")).alias("quarantined"))
+    def drop_staged(self) -> None:
+        """Delete the copies that this object staged; call it when no result reads them any more."""
+        for staged in self._staged:
+            path, files = self._path(staged)
+            files.delete(path, True)
+        self._staged = []
 
     def _has_partition(self, full: str, date: dt.date) -> bool:
         spec = f"effective_date = DATE'{date.isoformat()}'"
@@ -174,7 +183,6 @@ class SnapshotStore:
         Returns (rows written, rows quarantined).
         """
         full = self.ensure(table)
-        q_full = self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
         data_cols = [c for c in table.columns if c != "effective_date"]
         counts = Observation()
         checked = self._checked(table, rows).observe(
@@ -184,36 +192,49 @@ class SnapshotStore:
             good = good.sortWithinPartitions(*table.sort)
         self._overwrite_date(full, data_cols, good, date)
         ok, bad_count = int(counts.get["ok"]), int(counts.get["bad"])
+        if not (table.not_null or table.max_length or table.key):
+            return ok, bad_count
+        q_full = self._create(f"{table.name}_quarantine", QUARANTINE, ("effective_date",))
         if bad_count > 0 or self._has_partition(q_full, date):
             bad = self._checked(table, rows).where(F.col("_reason").isNotNull()).select(
                 F.col("_reason").alias("reason"), F.to_json(F.struct(*table.columns)).alias("row_json"))
             self._overwrite_date(q_full, ["reason", "row_json"], bad, date)
         return ok, bad_count
 
-    def log_finished(self, table_name: str, date: dt.date, row_count: int, quarantined: int) -> None:
-        """Record that ``table_name`` was written for ``date`` (used to resume a stopped run)."""
-        entry = self.spark.createDataFrame(
-            [(row_count, quarantined, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "row_count bigint, quarantined bigint, finished_at timestamp")
-        entry.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/_run_log/effective_date={date.isoformat()}/table_name={table_name}")
-
-    def finished(self, date: dt.date) -> DataFrame:
-        """Run-log entries of ``date``: table_name, row_count, quarantined, finished_at."""
-        try:
-            log = self.spark.read.schema(RUN_LOG).parquet(f"{self.root}/_run_log")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], RUN_LOG)
-        return log.where(F.col("effective_date") == F.lit(date))
+    def _log_night(self, name: str, date: dt.date, counts: tuple[int | None, int | None], job: str) -> None:
+        values = (*counts, job, dt.datetime.now(dt.timezone.utc))
+        entry = self.spark.range(0, 1, 1, 1).select(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, RUN_LOG.fields)])
+        entry.write.mode("append").parquet(
+            f"{self.root}/_run_log/effective_date={date.isoformat()}/table_name={name}")
+
+    def log_started(self, table_names: list[str], date: dt.date, job: str) -> None:
+        """Record that ``job`` is about to rewrite ``date``: older entries no longer count as finished."""
+        for name in table_names:
+            self._log_night(name, date, (None, None), job)
+
+    def log_finished(self, table_name: str, date: dt.date, row_count: int, quarantined: int, job: str) -> None:
+        """Record that ``table_name`` was written for ``date``."""
+        self._log_night(table_name, date, (row_count, quarantined), job)
+
+    def finished(self) -> DataFrame:
+        """Nights whose newest log entry says finished: effective_date, table_name, row_count, quarantined, job."""
+        newest = self._log("_run_log", RUN_LOG).groupBy("effective_date", "table_name").agg(
+            F.max(F.struct("logged_at", "row_count", "quarantined", "job")).alias("last"))
+        return (newest.where(F.col("last.row_count").isNotNull())
+                .select("effective_date", "table_name", "last.row_count", "last.quarantined", "last.job"))
+
+    def nights(self, table: HistoryTable) -> set[dt.date]:
+        """The dates with stored rows (at most one per calendar day)."""
+        self.ensure(table)
+        return {r[0] for r in self.read(table).select("effective_date").distinct().collect()}
 
     def publish(self, name: str, df: DataFrame, schema: T.StructType, sort: list | None = None) -> DataFrame:
         """Replace a whole table in one step: write a new version, then switch to it.
 
-        Each call writes ``{root}/{name}/version=...`` (Spark's job commit marks it
-        complete), then points the catalog table at it with ``ALTER TABLE ... SET
-        LOCATION``, a single catalog update. Readers of the table see the old or the
+        Each call writes ``{root}/{name}/version=...``, records it as published, then
+        points the catalog table at it with ``ALTER TABLE ... SET LOCATION``, a single
+        catalog update. Readers of the table see the old or the
         new version, never a partly written one, and the run never overwrites what
         it reads. Older versions stay for readers still on them.
         """
@@ -223,6 +244,7 @@ class SnapshotStore:
         if sort:
             out = out.sortWithinPartitions(*sort)
         out.write.parquet(path)
+        self._record("_published", name, version)
         full = self.table_name(name)
         if self.spark.catalog.tableExists(full):
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
@@ -232,12 +254,12 @@ class SnapshotStore:
         return self.current(name, schema)
 
     def current(self, name: str, schema: T.StructType) -> DataFrame:
-        """The published table: the catalog's current version, or else the newest one on disk."""
+        """The published table: the catalog's current version, or else the newest recorded one."""
         full = self.table_name(name)
         if self.spark.catalog.tableExists(full):
             return self.spark.table(full).select(*schema.fieldNames())
-        versions = self.spark.read.schema(
-            T.StructType(schema.fields + [T.StructField("version", T.StringType())])
-        ).parquet(f"{self.root}/{name}")
-        latest = versions.select(F.max("version")).first()[0]
-        return versions.where(F.col("version") == F.lit(latest)).select(*schema.fieldNames())
+        latest = (self._log("_published", PUBLISHED).where(F.col("table_name") == name)
+                  .agg(F.max("version")).first()[0])
+        if latest is None:
+            raise LookupError(f"{name!r} was never published in {self.root}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/version={latest}")

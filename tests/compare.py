@@ -8,8 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("trades", "users", "account_groups", "instruments", "live_rates", "fx_rates",
-          "account_mappings", "hist_daily_pnl", "hist_account_pnl")
+TABLES = ("trades", "trade_changes", "users", "account_groups", "instruments", "live_rates",
+          "fx_rates", "account_mappings", "hist_daily_pnl", "hist_account_pnl")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

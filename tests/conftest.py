@@ -21,7 +21,7 @@ def spark():
     session = build_session(
         "local[8]",
         **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": f"{scratch}/checkpoints",
-           "spark.sql.warehouse.dir": f"{scratch}/warehouse"},
+           "spark.sql.warehouse.dir": f"{scratch}/warehouse", "pnlbook.as_of": "2024-03-01"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
