@@ -56,13 +56,14 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown report {args.name!r}")
         settings = {"pnlbook.as_of": args.as_of, "pnlbook.store": args.store}
         given = {key: value for key, value in settings.items() if value}
+        before = {key: spark.conf.get(key, None) for key in given}
         for key, value in given.items():
             spark.conf.set(key, value)
         try:
             plan(spark, args.book).write.mode("overwrite").parquet(args.out)
         finally:
-            for key in given:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
         return 0
     store = SnapshotStore(spark, args.store)
     if args.command == "nightly-close":

@@ -42,7 +42,7 @@ LEDGER = [
 ]
 
 
-def hand_book(spark, history_rows=None, daily_rows=None, ledger=None) -> Book:
+def hand_book(spark, history_rows=None, daily_rows=None, ledger=None, changes=()) -> Book:
     trades = spark.createDataFrame(
         [(100 + i, login, cmd, sym, 100 if cmd < 2 else 0, T0 - 86400 * 5, 1.0, _t(closed), 1.1,
           _m(p), _m(c), _m(s), _t(stamp) if closed is not OPEN else T0, note)
@@ -65,7 +65,10 @@ def hand_book(spark, history_rows=None, daily_rows=None, ledger=None) -> Book:
         daily_rows if daily_rows is not None else [(AS_OF - dt.timedelta(days=1), "SI", "IB", "USD", 0.0, -25.0)],
         S.HIST_DAILY_PNL)
     history = spark.createDataFrame(history_rows or [], S.HIST_ACCOUNT_PNL)
-    tables = {"trades": trades, "users": users, "account_groups": groups, "live_rates": rates,
+    log = spark.createDataFrame(
+        [(number, start, ticket, login, cmd, sym, closed, _m(p), _m(0), _m(0))
+         for number, (start, ticket, login, cmd, sym, closed, p) in enumerate(changes)], S.TRADE_CHANGES)
+    tables = {"trades": trades, "trade_changes": log, "users": users, "account_groups": groups, "live_rates": rates,
               "fx_rates": rates, "instruments": instruments, "account_mappings": mappings,
               "hist_daily_pnl": daily, "hist_account_pnl": history}
     return Book(spark, None, ReportSettings(as_of=AS_OF), tables)

@@ -1,17 +1,17 @@
 """The nightly close, the backfill and the account-table refresh, on written tables."""
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from handbook import hand_book
-from pnlbook.plans import accounts, live, nightly, segments
+from handbook import T0, hand_book
+from pnlbook import reports
+from pnlbook.plans import accounts, nightly, segments
 from pnlbook.settings import ReportSettings
 from pnlbook.sources.book import Book
-from pnlbook.sources.schemas import HISTORY_TABLES, LIVE_ACCOUNT_PNL
+from pnlbook.sources.schemas import ACCOUNT_PNL, HISTORY_TABLES, LIVE_ACCOUNT_PNL
 from pnlbook.sources.store import SnapshotStore
 
 AS_OF = dt.date(2024, 3, 1)
@@ -93,38 +93,101 @@ def test_empty_result_clears_the_date_in_a_dynamic_overwrite_session(spark, book
         spark.conf.set(key, before)
 
 
-def test_day_one_feeds_day_two(spark, scratch_dir):
-    day_one = hand_book(spark, daily_rows=[])
+def test_next_day_reads_the_stored_night(spark, scratch_dir):
     store = SnapshotStore(spark, f"{scratch_dir}/store")
-    nightly.nightly_close(day_one, store)
-    day_two = Book(spark, None, ReportSettings(as_of=AS_OF + dt.timedelta(days=1)),
-                   {**day_one._tables, "hist_daily_pnl": store.read(HISTORY_TABLES["hist_daily_pnl"])})
-    eod = live.eod_open_pnl(day_two).first()["eod_open_pnl"]
-    # Day one stored USD open -50 (at 1.25: -40) and EUR open 10; CHF has no rate.
-    assert eod == pytest.approx(-30)
+    cycle = nightly.two_day_cycle(hand_book(spark, daily_rows=[]), store).collect()
+    # The night stored USD open -50 (at 1.25: -40) and EUR open 10; CHF has no rate. The open
+    # trades did not move, and the next day's ledger parts are empty.
+    assert [r["pnl_eur"] for r in cycle if r["report"] == "BROKER"] == [pytest.approx(0)]
+    daily = [r["pnl_eur"] for r in cycle if r["report"] == "DAILY"]
+    assert daily and set(daily) <= {0.0, None}
+
+
+def test_backfill_rebuilds_missed_nights_and_keeps_the_others(spark, scratch_dir):
+    two_back, one_back = AS_OF - dt.timedelta(days=2), AS_OF - dt.timedelta(days=1)
+    changes = [
+        (T0 - 86400 * 4, 101, 1, 1, "AAA", 0, -20),                # open through the missed night at -20
+        (T0 - 3600 * 2, 101, 1, 1, "AAA", 0, -50),                 # revalued after it
+        (T0 - 86400 * 4, 100, 1, 0, "AAA", 0, 70),                 # open that night, closed on the business date
+        (T0 - 86400 * 4, 109, 4, 0, "AAA", T0 - 86400 * 3, 7),     # closed before it
+    ]
+    book = hand_book(spark, daily_rows=[(two_back, "SI", "IB", "USD", 5.0, 6.0)], changes=changes)
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
+    nightly.nightly_close(book, store)
+    closed = rows(stored(store, "hist_daily_pnl"))
+    next_day = book.at(AS_OF + dt.timedelta(days=1))
+    first = rows(nightly.nightly_close_backfill(next_day, store))
+    assert {(r[0], r[1]) for r in first} == {(name, one_back) for name in HISTORY_TABLES if name != "hist_account_pnl"}
+    assert rows(stored(store, "hist_daily_pnl", one_back)) == [
+        (one_back, "CY", "RETAIL", "EUR", 30.0, 0.0), (one_back, "SI", "IB", "USD", 0.0, 50.0)]
+    assert rows(stored(store, "hist_daily_pnl")) == closed
+    assert rows(stored(store, "hist_daily_pnl", two_back)) == [(two_back, "SI", "IB", "USD", 5.0, 6.0)]
+    assert rows(nightly.nightly_close_backfill(next_day, store)) == first
+    assert stored(store, "hist_daily_pnl", one_back).count() == 2
+
+
+class Stopped(Exception):
+    """Stands for a job that is stopped at this point."""
+
+
+def test_close_resumes_after_a_stop_at_any_table(spark, scratch_dir, monkeypatch):
+    book = hand_book(spark)
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
+    whole = rows(nightly.nightly_close(book, store))
+    write = SnapshotStore.replace_date
+
+    def stop_after_emptying(self, table, frame, date):
+        if table.name == "hist_daily_pnl":
+            write(self, table, frame.limit(0), date)
+            raise Stopped
+        return write(self, table, frame, date)
+
+    monkeypatch.setattr(SnapshotStore, "replace_date", stop_after_emptying)
+    with pytest.raises(Stopped):
+        nightly.nightly_close(book, store)
+    assert stored(store, "hist_daily_pnl").count() == 0
+    monkeypatch.setattr(SnapshotStore, "replace_date", write)
+    assert rows(nightly.nightly_close(book, store, resume=True)) == whole
+    for name, date, count, _ in whole:
+        assert stored(store, name, date).count() == count
+
 
+def test_import_is_repeated_until_complete(spark, scratch_dir, monkeypatch):
+    nights = [AS_OF - dt.timedelta(days=n) for n in (1, 2, 3)]
+    book = hand_book(spark, daily_rows=[(night, "SI", "IB", "USD", 1.0, 2.0) for night in nights])
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
+    insert = SnapshotStore._insert_dynamic
+
+    def stop_after_one_night(self, frame, name):
+        insert(self, frame.where(F.col("effective_date") == F.lit(nights[0])), name)
+        raise Stopped
+
+    monkeypatch.setattr(SnapshotStore, "_insert_dynamic", stop_after_one_night)
+    with pytest.raises(Stopped):
+        nightly.import_histories(book, store)
+    monkeypatch.setattr(SnapshotStore, "_insert_dynamic", insert)
+    nightly.import_histories(book, store)
+    assert store.nights(HISTORY_TABLES["hist_daily_pnl"]) == set(nights)
 
-def test_backfill_rebuilds_missing_nights_only(spark, book, scratch_dir):
-    from pnlbook.plans.history import history_missing_days
+
+def test_readers_skip_an_unfinished_version(spark, scratch_dir):
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
+    whole = spark.createDataFrame([(1, 2.0, 3.0, "LIVE"), (2, 2.0, 3.0, "LIVE")], LIVE_ACCOUNT_PNL)
+    store.publish("live_account_pnl", whole, LIVE_ACCOUNT_PNL)
+    # Left behind by a refresh that was stopped.
+    whole.limit(1).write.parquet(f"{store.root}/live_account_pnl/version=99990101T000000")
+    spark.sql(f"DROP TABLE {store.table_name('live_account_pnl')}")
+    assert SnapshotStore(spark, store.root).current("live_account_pnl", LIVE_ACCOUNT_PNL).count() == 2
+
+
+def test_reports_from_a_supplied_account_view(spark, scratch_dir):
+    view = spark.createDataFrame(
+        [("p", login, "SI", "IB", "USD", deposits, *[0.0] * 8, equity)
+         for login, deposits, equity in [(1, 10.0, 135.0), (2, 5.0, 5.1), (2, 0.0, 0.1)]], ACCOUNT_PNL)
     store = SnapshotStore(spark, f"{scratch_dir}/store")
-    missed = history_missing_days(book).where(F.col("table_name") == "hist_daily_pnl")
-    dates = [r["effective_date"] for r in missed.collect()]
-    assert dates
-    out = nightly.nightly_close_backfill(book, store, missed).collect()
-    assert {r["effective_date"] for r in out} == set(dates)
-    hist = store.read(HISTORY_TABLES["hist_daily_pnl"])
-    assert rows(hist.where(~F.col("effective_date").isin(*dates))) == rows(book.table("hist_daily_pnl"))
-    # Backfilled closed P&L is cumulative: it equals the closed P&L of rows closed by then.
-    d = dates[0]
-    rebuilt = {tuple(r[1:4]): r["closed_pnl"] for r in hist.where(F.col("effective_date") == F.lit(d)).collect()}
-    cut = int(dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0), dt.timezone.utc).timestamp())
-    trimmed = book.with_table("trades", book.trades().where(F.col("closing_time") < cut))
-    expected = {(r["regulator"], r["ib_vs_retail"], r["currency"]): r["closed_pnl"]
-                for r in segments.segment_closed_pnl(trimmed).collect()}
-    assert set(rebuilt) == set(expected)
-    for k, v in expected.items():
-        whole = None if v is None else float(Decimal(str(v)).quantize(Decimal("1"), ROUND_HALF_UP))
-        assert rebuilt[k] == whole
+    table = reports.account_reports_from_view(hand_book(spark).with_table("account_pnl", view), store)
+    assert rows(table) == [(1, 100.0, 108.0, "LIVE")]
+    assert sorted(r["equity"] for r in stored(store, "hist_account_pnl").collect()) == [5.1, 135.0]
 
 
 def test_publish_replaces_whole_table(spark, book, scratch_dir):
@@ -137,22 +200,14 @@ def test_publish_replaces_whole_table(spark, book, scratch_dir):
     assert rows(store.current("live_account_pnl", LIVE_ACCOUNT_PNL)) == rows(table)
 
 
-def test_command_line_nightly_close(spark, scratch_dir):
-    from pnlbook.__main__ import main
-    store_dir = f"{scratch_dir}/cli-store"
-    assert main(["nightly-close", "--book", data_dir("sf0.001"), "--store", store_dir, "--as-of", "2024-03-01"]) == 0
-    store = SnapshotStore(spark, store_dir)
-    assert stored(store, "hist_daily_pnl").count() > 0
-
-
-def test_command_line_report_backfill_and_refresh(spark, scratch_dir):
+def test_command_line_day_feeds_the_next(spark, scratch_dir):
     from pnlbook.__main__ import main
-    book_dir = data_dir("sf0.001")
-    out = f"{scratch_dir}/live_pnl"
-    assert main(["report", "live_pnl", "--book", book_dir, "--out", out, "--as-of", "2024-03-01"]) == 0
-    assert spark.read.parquet(out).count() == 1
-    store_dir = f"{scratch_dir}/cli-store"
-    assert main(["backfill", "--book", book_dir, "--store", store_dir, "--as-of", "2024-03-01"]) == 0
-    assert main(["refresh-accounts", "--book", book_dir, "--store", store_dir, "--as-of", "2024-03-01"]) == 0
-    store = SnapshotStore(spark, store_dir)
-    assert store.current("live_account_pnl", LIVE_ACCOUNT_PNL).count() > 0
+    book_dir, store_dir, out = data_dir("sf0.001"), f"{scratch_dir}/cli-store", f"{scratch_dir}/eod"
+    where = ["--book", book_dir, "--store", store_dir]
+    assert main(["nightly-close", *where, "--as-of", "2024-03-01"]) == 0
+    assert main(["report", "eod_open_pnl", *where, "--as-of", "2024-03-02", "--out", out]) == 0
+    assert spark.read.parquet(out).first()["eod_open_pnl"] not in (None, 0.0)
+    assert main(["backfill", *where, "--as-of", "2024-03-02"]) == 0
+    assert main(["refresh-accounts", *where, "--as-of", "2024-03-02"]) == 0
+    table = SnapshotStore(spark, store_dir).current("live_account_pnl", LIVE_ACCOUNT_PNL)
+    assert table.where("effective_period = 'DAILY'").count() > 0
