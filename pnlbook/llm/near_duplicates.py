@@ -4,9 +4,12 @@
 2. Representatives get a DartMinHash signature of their shingles of five words. Slices of the
    signature are bucket keys: short slices bring similar texts together, longer ones split
    large buckets so that close copies meet even among many half-similar texts.
-3. In each bucket every text is paired with the smallest one only, so a bucket costs as many
-   pairs as it has texts. The pairs' shingle sets are compared exactly.
+3. In each bucket every text is paired with the smallest one first, so this costs as many
+   pairs as there are texts. The pairs' shingle sets are compared exactly.
 4. Pairs that are similar enough link texts into classes, named by the smallest document id.
+5. Buckets whose texts are still in several classes go on: texts of different classes are
+   compared with their neighbours, and those that this leaves apart with all the others. In the
+   end no two texts of a bucket are in different classes without having been compared.
 
 Words are compared as in ``decontaminate``. Documents without words are classes of their own;
 a text of fewer than five words has one shingle. Rows with the same id share a class.
@@ -18,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pnlbook.llm.buffers import distinct, mix, run_hashes, text_pieces
@@ -30,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SIZE = 125
 SLICES = (5, 9)
+NEIGHBOURS = 8
+_FEW_PAIRS = 100_000
 
 
 def _shingles(column: pa.Array, width: int = SHINGLE_WORDS) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -119,6 +124,45 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _undecided(crowded: DataFrame, named: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their class and the bucket's largest one as ``main``."""
+    members = crowded.join(named, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    sizes = members.groupBy("key", "class_id").agg(F.count("*").alias("size"))
+    several = (sizes.groupBy("key").agg(F.max(F.struct("size", "class_id")).alias("most"), F.count("*").alias("n"))
+               .where("n > 1").select("key", F.col("most.class_id").alias("main")))
+    return members.join(several, "key")
+
+
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Pairs of different classes among texts that are close by in a bucket."""
+    before = Window.partitionBy("key").orderBy("doc_id").rowsBetween(-NEIGHBOURS, -1)
+    near = F.collect_list(F.struct(F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))).over(before)
+    return members.withColumn("near", near).select("doc_id", "class_id", "smallest", F.inline("near"))
+
+
+def _all_others(members: DataFrame) -> DataFrame:
+    """All pairs of different classes in a bucket. One of the two is always outside the largest class."""
+    others = members.select("key", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
+    return (members.where("class_id != main").join(others, "key")
+            .where("other_class = main or doc_id > other"))
+
+
+def _joined_up(named: DataFrame, crowded: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``named`` after comparing all texts that share a bucket but no class."""
+    for partners in (_neighbours, _all_others):
+        pairs = partners(_undecided(crowded, named)).where("class_id != other_class and smallest not in (doc_id, other)")
+        pairs = stored(pairs.select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct())
+        count = pairs.count()
+        if not count:
+            break
+        wanted = pairs.select("doc_id").union(pairs.select("other")).distinct()
+        some = texts.join(F.broadcast(wanted) if count <= _FEW_PAIRS else wanted, "doc_id", "left_semi")
+        links = stored(_similar(pairs, some, least))
+        if not links.isEmpty():
+            named = components(links.union(named.select("doc_id", F.col("class_id").alias("other"))))
+    return named
+
+
 def classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id`` and ``class_size`` for every row; a null id is a class of its own."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -128,14 +172,15 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     groups = stored(groups.select("words", "n_words", F.col("first.doc_id").alias("first"), "first.keys",
                                   (F.col("last") != F.col("first.doc_id")).alias("copied")))
     buckets = groups.select(F.col("first").alias("doc_id"), F.explode("keys").alias("key"))
-    shared = (buckets.groupBy("key").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
-              .where("other != last").select("key", "other"))
-    pairs = stored(buckets.join(shared, "key").where("doc_id != other").select("doc_id", "other").distinct())
+    shared = (buckets.groupBy("key").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
+              .where("size > 1"))
+    members = stored(buckets.join(shared, "key").select("key", "doc_id", "smallest", "size"))
+    pairs = members.where("doc_id != smallest").select("doc_id", F.col("smallest").alias("other")).distinct()
     similar = _similar(pairs, texts, least)
     copies = (found.select("doc_id", "words", "n_words")
               .join(groups.where("copied").select("words", "n_words", "first"), ["words", "n_words"])
               .select("doc_id", F.col("first").alias("other")))
-    named = components(similar.union(copies))
+    named = _joined_up(components(similar.union(copies)), members.where("size > 2").drop("size"), texts, least)
     sizes = named.groupBy("class_id").agg((F.countDistinct("doc_id") + 1).alias("class_size"))
     members = named.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
     members = members.union(sizes.select(F.col("class_id").alias("doc_id"), "class_id", "class_size"))

@@ -114,6 +114,27 @@ def test_near_duplicates_share_a_class(spark):
     assert {r.class_id for r in near_duplicates.components(chain).collect()} == {0}
 
 
+def test_separately_edited_copies_are_grouped_as_by_comparing_all_pairs(spark):
+    base = prose(11, 200).split()
+    pick = random.Random(4)
+    texts = []
+    for copy in range(400):
+        words = list(base)
+        for spot in pick.sample(range(200), pick.choice((2, 3, 3, 4))):
+            words[spot] = f"edit{copy}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(196)} for t in texts]
+    want = list(range(len(texts)))
+    for one in range(len(texts)):
+        for two in range(one):
+            both = len(sets[one] & sets[two])
+            if want[one] != want[two] and both >= 0.8 * (len(sets[one]) + len(sets[two]) - both):
+                low, high = sorted((want[one], want[two]))
+                want = [low if k == high else k for k in want]
+    got = {r.doc_id: r.class_id for r in near_duplicates.classes(documents(spark, texts)).collect()}
+    assert [got[k] for k in range(len(texts))] == want
+
+
 def test_encoding_equals_the_public_tokenizer(spark):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(RANKS, "rb"))}
     public = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
