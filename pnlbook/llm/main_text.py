@@ -1,7 +1,7 @@
 """Extract a web page's main text by the composite density of its elements.
 
 Every element gets a density: its characters per tag, weighted up when few of them stand in
-links. An element's density sum adds the densities of its direct children; it is highest for
+links. An element's density sum adds the densities of the blocks directly in it; it is highest for
 the element that holds the article's paragraphs side by side. The lowest density on the way
 from that element up to the body is the threshold that other parts of the page have to reach
 to count as main text too. Elements that by name or label never belong to an article (menus,
@@ -124,7 +124,7 @@ class _Page:
 
 
 def densities(names: list[str], parents: list[int], pieces: list[tuple[int, str]]) -> tuple[list[float], list[float], list[int]]:
-    """Each element's density, the sum of its children's densities, and its characters."""
+    """Each element's density, the sum of the densities of the blocks directly in it, and its characters."""
     n = len(names)
     chars, link_chars, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
     for node, text in pieces:
@@ -145,7 +145,7 @@ def densities(names: list[str], parents: list[int], pieces: list[tuple[int, str]
             base = log(c / max(c - lc, 1) * lc + linked * c + e)
             weight = log(max(c / max(lc, 1) * max(tags[node], 1) / max(link_tags[node], 1), 1.0)) / log(max(base, 1.1))
             density[node] = c / max(tags[node], 1) * max(weight, 0.0)
-        if node:
+        if node and names[node] not in _INLINE:
             sums[parents[node]] += density[node]
     return density, sums, chars
 
@@ -153,10 +153,6 @@ def densities(names: list[str], parents: list[int], pieces: list[tuple[int, str]
 def _chosen(page: _Page) -> list[tuple[int, int]]:
     """The ranges of elements that hold the main text, in page order."""
     density, sums, chars = densities(page.names, page.parents, page.pieces)
-    articles = [k for k, name in enumerate(page.names) if name in ("article", "main") and chars[k]]
-    if articles:
-        best = max(articles, key=lambda k: (sums[k] + density[k], -k))
-        return [(best, page.ends[best])]
     body = page.names.index("body") if "body" in page.names else 0
     best = max(range(body, page.ends[body]), key=lambda k: (sums[k], -k))
     path = [best]

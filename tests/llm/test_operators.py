@@ -70,6 +70,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.main_text(x) for x in (None, "", "plain", "<a<b <p")] == ["", "", "plain", "<a<b <p"]
 
 
+def test_main_text_weighs_all_elements_whatever_their_names():
+    long, more = "A long sentence of the story goes on. " * 8, "Another part of the story follows here. " * 8
+    story = f"<p>{long}</p><p>{more}</p>"
+    want = f"{long}{more}".strip()
+    teaser = "<article><a href=x>Read this too</a> now</article>"
+    assert main_text.main_text(f"<body><div>{story}</div><div>{teaser * 3}</div></body>") == want
+    assert main_text.main_text(f"<body><article><p>{long}</p></article><article><p>{more}</p></article></body>") == want
+    assert main_text.main_text(f"<body><article><h1>Title</h1><p><b>{long}</b><br></article></body>") == f"Title {long}".strip()
+
+
 def test_quality_grades_hold_out(spark):
     bad, good = ["spam!!! " + prose(k, 20) for k in range(120)], [prose(k + 500, 20) for k in range(120)]
     docs = documents(spark, bad + good + [None, ""])
