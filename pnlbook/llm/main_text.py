@@ -5,7 +5,8 @@ links. An element's density sum adds the densities of the blocks directly in it;
 the element that holds the article's paragraphs side by side. The lowest density on the way
 from that element up to the body is the threshold that other parts of the page have to reach
 to count as main text too. Elements that by name or label never belong to an article (menus,
-footers, forms, adverts, comments, scripts) are left out before densities are computed.
+footers, forms, adverts, comments, scripts) are left out before densities are computed. A form
+or a labelled element that holds most of the page's text is a wrapper around it and stays.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe noframes noembed xmp".split())
 # Elements that never hold article text.
-_DROPPED = _RAW | frozenset("head nav footer aside form button select template svg canvas object audio video dialog menu".split())
+_DROPPED = _RAW | frozenset("head nav footer aside button select template svg canvas object audio video dialog menu".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr img".split())
 _CLOSES_P = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer "
@@ -38,6 +39,7 @@ _BOUNDARIES = frozenset("ul ol dl table article main section div body".split())
 _MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                    "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
                    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+_NEVER_MARKED = frozenset(("html", "body", "article", "main"))
 
 
 class _Page:
@@ -46,6 +48,7 @@ class _Page:
     def __init__(self, source: str):
         self.names, self.parents, self.ends = ["#page"], [-1], [0]
         self.pieces: list[tuple[int, str]] = []
+        self.marked: list[int] = []  # Forms and elements with a label in _MARKS.
         stack, names = [0], ["#page"]  # The open elements; a dropped one and all below it have number -1.
         opened = {"#page": 1}
         skipping = 0  # The depth of the outermost dropped element, 0 if none is open.
@@ -94,6 +97,8 @@ class _Page:
                     continue
                 drop = not skipping and self._drops(name, tag[3], opened)
                 node = -1 if skipping or drop else self._add(name, stack[-1])
+                if node >= 0 and self._is_marked(name, tag[3]):
+                    self.marked.append(node)
                 if drop:
                     skipping = len(stack)
                 stack.append(node)
@@ -104,6 +109,8 @@ class _Page:
                     at = end.start() if end else len(source)
         close(1)
         self.ends[0] = len(self.names)
+        if self.marked:
+            self._drop_marked()
 
     def _add(self, name: str, parent: int) -> int:
         self.names.append(name)
@@ -117,10 +124,44 @@ class _Page:
     def _drops(name: str, attributes: str, opened: dict[str, int]) -> bool:
         if name in _DROPPED or name == "header" and not (opened.get("article") or opened.get("main")):
             return True
-        if not attributes or name in ("html", "body", "article", "main"):
+        return bool(attributes) and name not in _NEVER_MARKED and bool(_HIDDEN.search(attributes))
+
+    @staticmethod
+    def _is_marked(name: str, attributes: str) -> bool:
+        if name == "form":
+            return True
+        if not attributes or name in _NEVER_MARKED:
             return False
-        words = re.split(r"[^a-z0-9]+", " ".join("".join(x) for x in _LABEL.findall(attributes)).lower())
-        return not _MARKS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+        return not _MARKS.isdisjoint(re.split(r"[^a-z0-9]+", " ".join("".join(x) for x in _LABEL.findall(attributes)).lower()))
+
+    def _drop_marked(self) -> None:
+        """Take out the marked elements, except those around most of the unlinked text and around any article beside them."""
+        n = len(self.names)
+        linked, chars = [False] * n, [0] * n
+        for node in range(1, n):
+            linked[node] = self.names[node] == "a" or linked[self.parents[node]]
+        for node, text in self.pieces:
+            if not linked[node] and not text.isspace():
+                chars[node] += len(text)
+        for node in range(n - 1, 0, -1):
+            chars[self.parents[node]] += chars[node]
+        articles = [k for k, name in enumerate(self.names) if name in ("article", "main") and chars[k]]
+        stays = [True] * n
+        gone = 0
+        for node in self.marked:
+            end = self.ends[node]
+            if node < gone or 2 * chars[node] > chars[0] and all(k < end and self.ends[k] > node for k in articles):
+                continue
+            stays[node:end] = [False] * (end - node)
+            gone = end
+        kept = [k for k in range(n) if stays[k]]
+        before = [0] * (n + 1)
+        for k in range(n):
+            before[k + 1] = before[k] + stays[k]
+        self.names = [self.names[k] for k in kept]
+        self.parents = [before[self.parents[k]] if k else -1 for k in kept]
+        self.ends = [before[self.ends[k]] for k in kept]
+        self.pieces = [(before[k], text) for k, text in self.pieces if stays[k]]
 
 
 def densities(names: list[str], parents: list[int], pieces: list[tuple[int, str]]) -> tuple[list[float], list[float], list[int]]:

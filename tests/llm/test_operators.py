@@ -80,6 +80,16 @@ def test_main_text_weighs_all_elements_whatever_their_names():
     assert main_text.main_text(f"<body><article><h1>Title</h1><p><b>{long}</b><br></article></body>") == f"Title {long}".strip()
 
 
+def test_main_text_keeps_wrappers_named_after_what_stands_beside_the_article():
+    story = "A long sentence of the story goes on. " * 8
+    side = "<div class=sidebar><p>Beside it</p></div>"
+    for start, end in (("<div class='page has-sidebar'>", "</div>"), ("<form id=aspnetForm>", "</form>"), ("<main><div class=with-comments>", "</div></main>")):
+        for name in ("article", "div"):
+            assert main_text.main_text(f"<body>{start}<{name}><p>{story}</p></{name}>{side}{end}</body>") == story.strip()
+    comments = f"<div class=comments><p>{story}</p><p>{story}</p></div>"
+    assert main_text.main_text(f"<body><article><p>Short news.</p></article>{comments}</body>") == "Short news."
+
+
 def test_quality_grades_hold_out(spark):
     bad, good = ["spam!!! " + prose(k, 20) for k in range(120)], [prose(k + 500, 20) for k in range(120)]
     docs = documents(spark, bad + good + [None, ""])
