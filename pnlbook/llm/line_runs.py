@@ -2,9 +2,11 @@
 
 A block is a line with the lines after it, up to ``MIN_WORDS`` words in all. Winnowing picks
 the blocks to compare: of every ``WINDOW`` successive blocks in a document the one with the
-smallest hash, and besides every block of a single line. Two documents with the same run of
-lines pick the same blocks inside it. So every repeated run is found that has a line of
-``MIN_WORDS`` words, or as many words in shorter lines and ``WINDOW`` - 1 lines more.
+smallest hash, and besides every block of a single line and every block whose window has over
+``SURE_WORDS`` words or is cut short by the document's end. A repeated run of ``SURE_WORDS``
+words holds its first block's window, so that both documents pick the same block of it, or the
+window reaches beyond the run in both, which then pick the first block itself. So every such
+run is found, and every repeated line of ``MIN_WORDS`` words.
 
 Each picked block is joined with the first place in the corpus that has it, never with all of
 its places, and the match is extended line by line both ways. The later run goes. A deleted
@@ -27,6 +29,7 @@ from pnlbook.llm.shared import stored
 
 MIN_WORDS = 20
 WINDOW = 4
+SURE_WORDS = 50
 _LINES = "doc struct<id: bigint, text: bigint>, lines binary, words binary, blocks array<struct<hash: bigint, line: int>>"
 _NOT_BLANK = np.ones(256, bool)
 _NOT_BLANK[[9, 10, 11, 12, 13, 32]] = False
@@ -44,8 +47,10 @@ def picked_blocks(lines: np.ndarray, words: np.ndarray, docs: np.ndarray, min_wo
     full[full] = docs[stop[full] - 1] == docs[full]
     at = np.flatnonzero(full)
     hashes = span_hashes(lines, at, stop[at])
-    picked = stop[at] == at + 1
     own = docs[at]
+    last = np.minimum(np.arange(len(at)) + window - 1, len(at) - 1)
+    cut_short = (np.arange(len(at)) + window > len(at)) | (own[last] != own)
+    picked = (stop[at] == at + 1) | cut_short | (before[stop[at[last]]] - before[at] > SURE_WORDS)
     for first in range(-window + 1, 1):
         # Every window that holds a block decides whether the block is its smallest; the ends of a document cut windows short.
         least = hashes.copy()
@@ -55,8 +60,7 @@ def picked_blocks(lines: np.ndarray, words: np.ndarray, docs: np.ndarray, min_wo
             same = (near == np.arange(len(at)) + step) & (own[near] == own)
             whole &= same
             least = np.where(same, np.minimum(least, hashes[near]), least)
-        counts = np.bincount(own, minlength=int(own.max(initial=0)) + 1)
-        picked |= (hashes == least) & (whole | (counts[own] < window))
+        picked |= (hashes == least) & whole
     out = np.zeros(len(lines), np.uint64)
     out[at[picked]] = hashes[picked]
     return out

@@ -174,6 +174,16 @@ def test_repeated_lines_stay_once(spark):
     assert got == {0: (f"top\n{shared}\nend", 0), 1: (f"{long_line}\nmine", 0), 2: ("other\nlast", 9), 3: (None, 0), 4: ("", 0), 5: ("top", 0)}
 
 
+@pytest.mark.parametrize("lines, words", [(3, 18), (3, 17), (4, 13), (5, 10), (5, 19)])
+def test_short_runs_of_fifty_words_are_found_between_any_lines(spark, lines, words):
+    runs = ["\n".join(prose(1000 * lines + 10 * k + line, words) for line in range(lines)) for k in range(40)]
+    around = [prose(20_000 + k, 3 + k % 16) for k in range(160)]
+    texts = [f"{around[2 * k]}\n{run}\n{around[2 * k + 1]}\n{around[k]} x" for k, run in enumerate(runs)]
+    texts += [f"{around[80 + 2 * k]}\n{run}" + f"\n{around[81 + 2 * k]}" * (k % 2) for k, run in enumerate(runs)]
+    got = {r.doc_id: r.lines_removed for r in line_runs.drop_repeated_runs(documents(spark, texts)).collect()}
+    assert got == {k: lines * (k >= 40) for k in range(80)}
+
+
 def test_suffixes_are_sorted():
     random_state = np.random.default_rng(2)
     for size in range(1, 120):
