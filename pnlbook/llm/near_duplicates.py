@@ -189,6 +189,19 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that name their class: one of each group of near copies, and all others."""
-    rest = classes(docs).where("doc_id != class_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(rest, docs["doc_id"].cast("long") == rest["_copy"], "left_anti")
+    """One document of each group of near copies, the one with the smallest id, and all others.
+
+    Rows of equal id and text count as one document. Rows that share an id, or have none, but
+    differ in their text are documents of their own.
+    """
+    own_id = F.col("doc_id").cast("long")
+    marked = docs.withColumn("_row", F.xxhash64(own_id, own_id.isNull(), "text", F.col("text").isNull()))
+    rows = marked.select("_row", F.struct(own_id.isNull().alias("none"), own_id.alias("id"), "_row").alias("place"))
+    grouped = classes(marked.select(F.col("_row").alias("doc_id"), "text")).where("class_size > 1")
+    grouped = stored(rows.join(grouped.select(F.col("doc_id").alias("_row"), "class_id").distinct(), "_row"))
+    firsts = grouped.groupBy("class_id").agg(F.min("place").alias("first"))
+    copies = grouped.join(firsts, "class_id").where("place != first").select("_row").distinct()
+    repeated = rows.groupBy("_row").count().where("count > 1").select("_row")
+    notes = stored(copies.withColumn("_copy", F.lit(True)).union(repeated.join(copies, "_row", "left_anti").withColumn("_copy", F.lit(False))))
+    once = marked.join(notes, "_row", "left_anti")
+    return once.union(marked.join(notes.where("not _copy"), "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)

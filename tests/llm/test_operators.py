@@ -134,6 +134,14 @@ def test_near_duplicates_share_a_class(spark):
     assert {r.class_id for r in near_duplicates.components(chain).collect()} == {0}
 
 
+def test_repeated_rows_and_rows_without_id_are_kept_once(spark):
+    one, two, three = prose(40, 60), prose(41, 60), prose(42, 60)
+    rows = [(5, one), (5, one), (5, two), (None, two), (None, three), (None, three), (7, one), (8, None), (8, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = near_duplicates.one_of_each(docs).collect()
+    assert Counter(map(tuple, got)) == Counter([(5, one), (5, two), (None, three), (8, None), (None, None)])
+
+
 def test_separately_edited_copies_are_grouped_as_by_comparing_all_pairs(spark):
     base = prose(11, 200).split()
     pick = random.Random(4)
