@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlbook.llm import byte_pairs, decontaminate, language_model, line_runs, main_text, near_duplicates, quality, repeated_bytes, url_rules, vector_search
+from pnlbook.llm import (
+    byte_pairs, credentials, decontaminate, language_model, line_runs, main_text, near_duplicates, plane_clusters, quality,
+    repeated_bytes, url_rules, vector_search, word_runs as runs)
 from pnlbook.llm.url_rules import ALLOW, BLOCK, Rule
 
 URL_RULES = [
@@ -95,3 +97,36 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a word model learnt from four fifths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score_documents(_table(spark, folder, "documents"), held_out)
+
+
+def word_runs(documents: DataFrame) -> DataFrame:
+    """Per document its runs of repeated words: their number, the longest, and digests of all and of the text without them."""
+    found = runs.collapse_runs(documents)
+    # The greatest of these is the longest run, of equally long ones the first, then the one of smallest period.
+    order = F.array_max(F.transform("runs", lambda run: F.struct(
+        run.length, (-run.start).alias("before"), (-run.period).alias("rate"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    found = found.withColumn("longest", order).withColumn("lines", F.array_join(lines, ""))
+    start, length, period = -F.col("longest.before"), F.col("longest.length"), -F.col("longest.rate")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how many credentials of each plain kind it holds, a digest of their places, and all places found."""
+    found = credentials.find_credentials(_table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.filter("credentials", lambda span: span.kind < len(credentials.STRONG))
+    counts = [F.size(F.filter("credentials", lambda span, k=k: span.kind == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(credentials.STRONG)]
+    return found.select("doc_id", *counts, F.sha2(credentials.listed(plain), 256).alias("base_sha256"),
+                        credentials.listed(F.col("credentials")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster of eight after ten rounds, in whole 1024ths per component, and the clusters' figures."""
+    vectors = plane_clusters.whole_vectors(_table(spark, folder, "embeddings"), scale=1024)
+    first = F.sha2(F.concat(F.lit("3:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    found = plane_clusters.cluster_vectors(vectors, first)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
