@@ -146,12 +146,8 @@ def utc_day(epoch: str | Column = "closing_time") -> Column:
 
 
 def round_half_up(c: str | Column, scale: int = 2) -> Column:
-    """Round half away from zero, never banker's rounding.
-
-    A quotient such as 0.42 / 1.12 lies just below its exact value 0.375 as a double, so
-    the amount is first taken to six decimals.
-    """
-    return F.round(col(c).cast("decimal(28,6)"), scale).cast("double")
+    """Round a decimal half away from zero, never banker's rounding."""
+    return F.round(col(c), scale).cast("double")
 
 
 def to_eur(amount: str | Column, rate: str | Column = "fx_to_eur") -> Column:
@@ -159,6 +155,15 @@ def to_eur(amount: str | Column, rate: str | Column = "fx_to_eur") -> Column:
     return col(amount).cast("double") / col(rate)
 
 
+def eur_decimal(amount: str | Column, rate: str | Column = "fx_to_eur") -> Column:
+    """:func:`to_eur` as a decimal, for amounts that are rounded afterwards.
+
+    The quotient has twelve places, so that 20.45 / 4.3098 = 4.7449998... stays below the tie
+    and 0.42 / 1.12 is exactly 0.375. Amounts keep six places and rates ten.
+    """
+    return col(amount).cast("decimal(22,6)") / col(rate).cast("decimal(18,10)")
+
+
 def money(c: str | Column) -> Column:
     """Final report value: a double."""
     return col(c).cast("double")

@@ -90,8 +90,8 @@ def live_rows(book: Book) -> DataFrame:
     material = bal.where(F.abs(F.col("equity") - F.col("deposits")) > F.lit(s.material_threshold))
     rated = _mapped_rate(material, book)
     return rated.groupBy("login").agg(
-        R.round_half_up(F.sum(R.to_eur(F.col("equity") - F.col("deposits"))), 2).cast(CENTS).alias("pnl_cents"),
-        R.round_half_up(F.sum(R.to_eur("equity")), 2).cast(CENTS).alias("equity_cents"),
+        R.round_half_up(F.sum(R.eur_decimal(F.col("equity") - F.col("deposits"))), 2).cast(CENTS).alias("pnl_cents"),
+        R.round_half_up(F.sum(R.eur_decimal("equity")), 2).cast(CENTS).alias("equity_cents"),
     )
 
 
@@ -121,9 +121,9 @@ def baseline_rows(book: Book, periods: tuple[int, ...] | None = None) -> DataFra
     hist = (book.table("hist_account_pnl").where(F.col("effective_date").isin(*dates))
             .select(_days_of(book, periods).cast("int").alias("days"), "login", "equity", "deposits"))
     rated = _mapped_rate(hist, book)
+    pnl = F.col("equity").cast("decimal(22,6)") - F.col("deposits").cast("decimal(22,6)")
     return rated.groupBy("days", "login").agg(
-        R.round_half_up(F.sum((F.col("equity") - F.col("deposits")) / F.col("fx_to_eur")), 2)
-        .cast(CENTS).alias("base_cents"))
+        R.round_half_up(F.sum(R.eur_decimal(pnl)), 2).cast(CENTS).alias("base_cents"))
 
 
 def account_pnl_baseline(book: Book) -> DataFrame:

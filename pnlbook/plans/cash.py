@@ -60,8 +60,8 @@ def ib_agent_pnl(book: Book) -> DataFrame:
     rated = with_rate(accounts, book.fx_rates())
     return rated.groupBy("agent_account").agg(
         F.count("*").alias("accounts"),
-        R.money(R.round_half_up(R.zero_if_null(F.sum(R.to_eur("closed_sum"))), 2)).alias("closed_pnl_eur"),
-        R.money(R.round_half_up(R.zero_if_null(F.sum(R.to_eur("open_sum"))), 2)).alias("open_pnl_eur"))
+        R.money(R.round_half_up(R.zero_if_null(F.sum(R.eur_decimal("closed_sum"))), 2)).alias("closed_pnl_eur"),
+        R.money(R.round_half_up(R.zero_if_null(F.sum(R.eur_decimal("open_sum"))), 2)).alias("open_pnl_eur"))
 
 
 def active_accounts(book: Book, rsd: float = 0.01) -> DataFrame:

@@ -119,7 +119,7 @@ def daily_pnl_eur(book: Book) -> DataFrame:
     """Tonight's segment P&L in EUR at the nightly rates, totalled per regulator and channel."""
     snap = with_rate(nightly_daily_pnl_snapshot(book), book.fx_rates())
     return snap.groupBy("regulator", "ib_vs_retail").agg(
-        R.money(R.zero_if_null(R.round_half_up(F.sum(R.to_eur("closed_pnl")), 2))).alias("closed_pnl_eur"),
-        R.money(R.zero_if_null(R.round_half_up(F.sum(R.to_eur("open_pnl")), 2))).alias("open_pnl_eur"),
+        R.money(R.zero_if_null(R.round_half_up(F.sum(R.eur_decimal("closed_pnl")), 2))).alias("closed_pnl_eur"),
+        R.money(R.zero_if_null(R.round_half_up(F.sum(R.eur_decimal("open_pnl")), 2))).alias("open_pnl_eur"),
         R.count_if(F.col("fx_to_eur").isNull()).alias("unconverted_segments"),
     )

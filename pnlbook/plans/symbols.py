@@ -25,7 +25,7 @@ def listed_market_trades(book: Book) -> DataFrame:
 
 
 def _eur(c: str) -> F.Column:
-    return R.round_half_up(R.zero_if_null(R.to_eur(c)), 2)
+    return R.round_half_up(R.zero_if_null(R.eur_decimal(c)), 2)
 
 
 def symbol_pnl_rows(book: Book, summary: DataFrame | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def symbol_closed_pnl_by_day(book: Book) -> DataFrame:
     rated = with_rate(by_ccy, book.fx_rates())
     return rated.groupBy("close_date", "symbol").agg(
         F.sum("trades").alias("trades"),
-        R.money(R.round_half_up(R.zero_if_null(F.sum(R.to_eur("closed_sum"))), 2)).alias("closed_pnl_eur"))
+        R.money(R.round_half_up(R.zero_if_null(F.sum(R.eur_decimal("closed_sum"))), 2)).alias("closed_pnl_eur"))
 
 
 def open_exposure_by_symbol(book: Book) -> DataFrame:
@@ -77,7 +77,7 @@ def open_exposure_by_symbol(book: Book) -> DataFrame:
         F.sum("positions").alias("positions"),
         F.count("*").alias("accounts"),
         (F.sum("volume") / F.lit(100)).cast("double").alias("lots"),
-        R.money(R.round_half_up(R.zero_if_null(F.sum(R.to_eur("net_sum"))), 2)).alias("open_pnl_eur"),
+        R.money(R.round_half_up(R.zero_if_null(F.sum(R.eur_decimal("net_sum"))), 2)).alias("open_pnl_eur"),
     )
 
 
@@ -90,7 +90,7 @@ def unlisted_symbol_activity(book: Book) -> DataFrame:
     rated = with_rate(with_accounts(per_login, book), book.fx_rates())
     return rated.groupBy("symbol").agg(
         F.sum("row_count").alias("row_count"), F.sum("open_rows").alias("open_rows"),
-        R.money(R.round_half_up(R.zero_if_null(F.sum(R.to_eur("net_sum"))), 2)).alias("net_eur"))
+        R.money(R.round_half_up(R.zero_if_null(F.sum(R.eur_decimal("net_sum"))), 2)).alias("net_eur"))
 
 
 def open_pnl_by_open_day(book: Book) -> DataFrame:
@@ -108,4 +108,4 @@ def open_pnl_by_open_day(book: Book) -> DataFrame:
         F.sum("positions").alias("positions"),
         F.count("*").alias("accounts"),
         R.money(F.sum("net_sum")).alias("open_net"),
-        R.money(R.round_half_up(R.zero_if_null(F.sum(R.to_eur("net_sum"))), 2)).alias("open_pnl_eur"))
+        R.money(R.round_half_up(R.zero_if_null(F.sum(R.eur_decimal("net_sum"))), 2)).alias("open_pnl_eur"))

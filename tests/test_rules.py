@@ -1,5 +1,8 @@
 """The note and group rules on made-up edge cases (the notes are invented for the test)."""
 
+import random
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 
 from pnlbook.functions import rules as R
@@ -73,3 +76,19 @@ def test_utc_day(spark):
     got = spark.createDataFrame([(1709251199,), (1709251200,), (0,)], "t bigint").select(
         R.utc_day("t").alias("d")).collect()
     assert [str(r["d"]) for r in got] == ["2024-02-29", "2024-03-01", "1970-01-01"]
+
+
+def test_converted_amounts_round_exactly(spark):
+    cases = [("20.45", 4.3098), ("0.42", 1.12), ("-0.42", 1.12), ("-20.45", 4.3098), ("1.005", 1.0), ("98765432109.87", 162.52)]
+    # Amounts next to a tie: the cent below and above half a cent of EUR, times the rate.
+    pick = random.Random(2)
+    for _ in range(3000):
+        rate = pick.choice([1.0838, 0.8559, 162.52, 4.3098, 1.6602, 1.4651, 1.12, 0.8])
+        tie = (Decimal(pick.randrange(10**7)) + Decimal("0.5")) / 100 * Decimal(str(rate))
+        cent = tie.quantize(Decimal("0.01"))
+        cases += [(str(sign * (cent + step)), rate) for sign in (1, -1) for step in (Decimal("-0.01"), 0, Decimal("0.01"))]
+    rows = spark.createDataFrame([(Decimal(a), r) for a, r in cases], "amount decimal(18,4), rate double")
+    got = rows.select(R.round_half_up(R.eur_decimal("amount", "rate"))).collect()
+    assert (got[0][0], got[1][0]) == (4.74, 0.38)
+    for (amount, rate), (value,) in zip(cases, got):
+        assert value == float((Decimal(amount) / Decimal(str(rate))).quantize(Decimal("0.01"), ROUND_HALF_UP)), (amount, rate)
