@@ -230,6 +230,11 @@ def account_open_pnl_drift(spark: SparkSession, root: str) -> DataFrame:
     return past_ledger.account_open_pnl_drift(_book(spark, root))
 
 
+def trade_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the gap-free history of every trade's states and return it."""
+    return past_ledger.trade_state_history(_book(spark, root), book_store(spark, root))
+
+
 def broker_pnl_by_day(spark: SparkSession, root: str) -> DataFrame:
     return past_ledger.broker_pnl_by_day(_book(spark, root))
 

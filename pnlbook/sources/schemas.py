@@ -44,6 +44,14 @@ TRADE_CHANGES = T.StructType([
     T.StructField("storage", MONEY),
 ])
 
+# A state of a trade and how long it held.
+TRADE_STATES = T.StructType([
+    TRADE_CHANGES["ticket"],
+    TRADE_CHANGES["valid_from"],
+    T.StructField("valid_to", T.LongType()),
+    *[TRADE_CHANGES[c] for c in ("login", "cmd", "symbol", "closing_time", "profit", "commission", "storage")],
+])
+
 USERS = T.StructType([
     T.StructField("login", T.LongType()),
     T.StructField("group_name", T.StringType()),

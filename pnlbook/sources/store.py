@@ -38,6 +38,12 @@ RUN_LOG = T.StructType([
     T.StructField("effective_date", T.DateType()),
     T.StructField("table_name", T.StringType()),
 ])
+IMPORTED = T.StructType([
+    T.StructField("fingerprint", T.StringType()),
+    T.StructField("logged_at", T.TimestampType()),
+    T.StructField("effective_date", T.DateType()),
+    T.StructField("table_name", T.StringType()),
+])
 PUBLISHED = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -108,18 +114,35 @@ class SnapshotStore:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
 
     def import_history(self, table: HistoryTable, rows: DataFrame) -> None:
-        """Copy an existing history into the store, once.
+        """Bring the store's copy of an existing history up to date, night by night.
 
-        The import is recorded when it is complete and repeated until then, so a stop
-        midway loses no night. Nights that the store's own jobs wrote are left alone.
+        A night's fingerprint (its number of rows and the sum of their hashes) tells whether it
+        was imported as it is now. New and changed nights are copied, and those that the history
+        lost are cleared; nights that the store's own jobs wrote are left alone. Fingerprints
+        are recorded once their nights are written, so a stop midway loses none.
         """
-        self.ensure(table)
-        if self._log("_imported", PUBLISHED).where(F.col("table_name") == table.name).isEmpty():
-            own = self._log("_run_log", RUN_LOG).where(F.col("table_name") == table.name)
-            rows = rows.join(own.select("effective_date").distinct(), "effective_date", "left_anti")
-            self._insert_dynamic(
-                rows.select(*[c for c in table.columns if c != "effective_date"], "effective_date"), table.name)
-            self._record("_imported", table.name, "all")
+        full = self.ensure(table)
+        # NULLs leave a hash as it is, so where they stand is hashed too.
+        hashes = F.sum(F.xxhash64(*table.columns, *[F.col(c).isNull() for c in table.columns]).cast("decimal(38,0)"))
+        now = rows.groupBy("effective_date").agg(F.concat_ws("/", F.count("*"), hashes).alias("now"))
+        before = self._log("_imported_nights", IMPORTED).where(F.col("table_name") == table.name).groupBy("effective_date").agg(
+            F.max_by("fingerprint", "logged_at").alias("before"))
+        own = self._log("_run_log", RUN_LOG).where(F.col("table_name") == table.name).select("effective_date").distinct()
+        # At most one row for each calendar day.
+        changed = (now.join(before, "effective_date", "full").join(own, "effective_date", "left_anti")
+                   .where(~F.coalesce("now", F.lit("")).eqNullSafe(F.coalesce("before", F.lit("")))).collect())
+        if not changed:
+            return
+        nights = [r["effective_date"] for r in changed if r["now"]]
+        columns = [c for c in table.columns if c != "effective_date"]
+        if nights:
+            self._insert_dynamic(rows.where(F.col("effective_date").isin(nights)).select(*columns, "effective_date"), table.name)
+        for lost in [r["effective_date"] for r in changed if not r["now"]]:
+            self._overwrite_date(full, columns, rows.limit(0), lost)
+        logged = dt.datetime.now(dt.timezone.utc)
+        entries = [(r["now"] or "", logged, r["effective_date"], table.name) for r in changed]
+        (self.spark.createDataFrame(entries, IMPORTED).coalesce(1).write.mode("append")
+         .partitionBy("effective_date", "table_name").parquet(f"{self.root}/_imported_nights"))
 
     def _record(self, folder: str, name: str, version: str) -> None:
         (self.spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"))

@@ -211,3 +211,26 @@ def test_command_line_day_feeds_the_next(spark, scratch_dir):
     assert main(["refresh-accounts", *where, "--as-of", "2024-03-02"]) == 0
     table = SnapshotStore(spark, store_dir).current("live_account_pnl", LIVE_ACCOUNT_PNL)
     assert table.where("effective_period = 'DAILY'").count() > 0
+
+
+def test_a_changed_history_is_imported_again(spark, scratch_dir):
+    book = Book(spark, data_dir("sf0.001"), ReportSettings(as_of=AS_OF))
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
+    table = HISTORY_TABLES["hist_account_pnl"]
+    first = rows(nightly.two_day_cycle(book, store))
+    own = rows(stored(store, "hist_account_pnl"))
+    given = book.table("hist_account_pnl")
+    week_before, lost, changed_own = dt.date(2024, 2, 24), dt.date(2024, 2, 10), AS_OF
+    night = F.col("effective_date")
+    given = given.where(night != F.lit(lost)).withColumn("deposits", F.when(night == F.lit(week_before), F.col("deposits") + 100).otherwise(F.col("deposits")))
+    # A row for the night that the store closed itself, and a new night.
+    extra = given.where(night == F.lit(week_before)).limit(1)
+    given = given.unionByName(extra.withColumn("effective_date", F.lit(changed_own))).unionByName(
+        extra.withColumn("effective_date", F.lit(dt.date(2024, 1, 2))))
+    second = rows(nightly.two_day_cycle(book.with_table("hist_account_pnl", given), store))
+    assert {r[1:] for r in first if r[1] and "WEEKLY" in r} != {r[1:] for r in second if r[1] and "WEEKLY" in r}
+    assert [r for r in first if "DAILY" in r] == [r for r in second if "DAILY" in r]
+    assert rows(stored(store, "hist_account_pnl")) == own
+    assert rows(store.read(table).where(night != F.lit(AS_OF))) == rows(given.where(night != F.lit(AS_OF)))
+    missed = nightly.missed_nights(book, store)["hist_account_pnl"]
+    assert lost in missed and dt.date(2024, 1, 3) in missed
