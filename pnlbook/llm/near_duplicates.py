@@ -2,14 +2,15 @@
 
 1. Texts with the same words collapse into one representative each.
 2. Representatives get a DartMinHash signature of their shingles of five words. Slices of the
-   signature are bucket keys: short slices bring similar texts together, longer ones split
-   large buckets so that close copies meet even among many half-similar texts.
-3. In each bucket every text is paired with the smallest one first, so this costs as many
-   pairs as there are texts. The pairs' shingle sets are compared exactly.
-4. Pairs that are similar enough link texts into classes, named by the smallest document id.
-5. Buckets whose texts are still in several classes go on: texts of different classes are
-   compared with their neighbours, and those that this leaves apart with all the others. In the
-   end no two texts of a bucket are in different classes without having been compared.
+   signature are bucket keys, so that similar texts meet in some bucket.
+3. Inside a bucket whole signatures are compared, one byte a coordinate. What may be similar is
+   linked, with fewer links than texts, and linked texts over all buckets form candidate groups.
+4. Each group's texts are sent to one task as hashed shingles, once, and compared exactly. A text
+   that has found its class isn't compared again, so large groups of copies cost little more than
+   their size. Links of a class lead to one of its texts.
+5. Groups too large for one task are dealt over several. Where such parts end in different classes,
+   some texts of each class visit all parts, and then all texts outside the group's largest class.
+   In the end no two texts of a group are in different classes without having been compared.
 
 Words are compared as in ``decontaminate``. Documents without words are classes of their own;
 a text of fewer than five words has one shingle. Rows with the same id share a class.
@@ -17,14 +18,14 @@ a text of fewer than five words has one shingle. Rows with the same id share a c
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pnlbook.llm.buffers import distinct, mix, run_hashes, text_pieces
+from pnlbook.llm.buffers import binary_array, column_bytes, distinct, expand, mix, run_hashes, text_pieces
 from pnlbook.llm.dart_sketch import signatures
 from pnlbook.llm.decontaminate import text_words
 from pnlbook.llm.shared import stored
@@ -32,9 +33,14 @@ from pnlbook.llm.shared import stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SIZE = 125
-SLICES = (5, 9)
-NEIGHBOURS = 8
-_FEW_PAIRS = 100_000
+SLICE = 5
+# Signatures of texts that are alike enough agree in fewer places than this by a chance of about 1 in 10^8.
+_DEVIATIONS = 5.6
+# Texts of larger buckets all become candidates of each other.
+BUCKET_TEXTS = 20_000
+# Words of a candidate group that one task compares.
+PART_WORDS = 2_000_000
+VISITORS = 64
 
 
 def _shingles(column: pa.Array, width: int = SHINGLE_WORDS) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -55,46 +61,164 @@ def _shingles(column: pa.Array, width: int = SHINGLE_WORDS) -> tuple[list[np.nda
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document with words: id, the hash and number of its words, and its bucket keys."""
+    """Per document with words: id, the hash and number of its words, its bucket keys, and a byte for each coordinate."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches, piece_bytes=1 << 20):
+        for piece in text_pieces(batches):
             sets, whole, counts = _shingles(piece.column("text"))
             elements = np.concatenate(sets)
             marks = signatures(elements, np.ones(len(elements)), np.append(0, np.cumsum([len(x) for x in sets])), SIZE)
-            round_trip = np.concatenate((marks, marks), axis=1)
-            keys = []
-            for length in SLICES:
-                for first in range(0, SIZE, SLICES[0]):
-                    key = np.full(len(marks), first * 100 + length, np.uint64)
-                    for k in range(first, first + length):
-                        key = mix(key ^ round_trip[:, k])
-                    keys.append(key.view(np.int64))
-            keys = np.stack(keys, axis=1)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(whole), pa.array(counts), lists],
-                                             ["doc_id", "words", "n_words", "keys"]).filter(pa.array(counts > 0))
+            keys = np.arange(SIZE // SLICE, dtype=np.uint64)[None]
+            for k in range(SLICE):
+                keys = mix(keys ^ marks[:, k::SLICE])
+            cuts = np.arange(len(marks) + 1)
+            lists = pa.ListArray.from_arrays(pa.array((cuts * keys.shape[1]).astype(np.int32)), pa.array(keys.view(np.int64).ravel()))
+            short = binary_array(mix(marks).astype(np.uint8).ravel(), cuts * SIZE)
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(whole), pa.array(counts), lists, short],
+                                             ["doc_id", "words", "n_words", "keys", "marks"]).filter(pa.array(counts > 0))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, words long, n_words long, keys array<long>")
+        rows, "doc_id long, words long, n_words long, keys array<long>, marks binary")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs ``doc_id``, ``other`` whose shingle sets are alike enough."""
-    joined = (pairs.join(texts, "doc_id")
-              .join(texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other"))
+def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with the same ``key``, each whole, from batches in order of it."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+        for low, high in zip(cuts, cuts[1:]):
+            if held and values[low] != last:
+                yield held[0] if len(held) == 1 else pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held = []
+            held.append(batch.slice(low, high - low))
+            last = values[low]
+    if held:
+        yield held[0] if len(held) == 1 else pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def _gathered(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key)
+
+
+def spread(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The first member of each member's class, if ``alike(one, others)`` tells which others are like one.
+
+    Each member is compared with those only that have no class yet.
+    """
+    leader = np.arange(count)
+    rest = np.arange(count)
+    while len(rest) > 1:
+        first, rest = int(rest[0]), rest[1:]
+        waiting = [first]
+        while waiting and len(rest):
+            hit = alike(waiting.pop(), rest)
+            leader[rest[hit]] = first
+            waiting += rest[hit].tolist()
+            rest = rest[~hit]
+    return leader
+
+
+class _Shingled:
+    """The texts of one part of a group, each as the numbers of its shingles."""
+
+    def __init__(self, shingles: pa.Array, least: float):
+        data, ends = column_bytes(shingles)
+        known, self.codes = np.unique(np.frombuffer(data.tobytes(), np.uint64), return_inverse=True)
+        self.ends, self.sizes = ends // 8, np.diff(ends) // 8
+        self.marked = np.zeros(len(known), bool)
+        self.least = least
+
+    def alike(self, one: int, others: np.ndarray) -> np.ndarray:
+        own = self.codes[self.ends[one]:self.ends[one + 1]]
+        self.marked[own] = True
+        sizes = self.sizes[others]
+        found = self.marked[self.codes[expand(self.ends[others], sizes)]]
+        self.marked[own] = False
+        both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return both >= self.least * (len(own) + sizes - both)
+
+
+def _links(ids: np.ndarray, leader: np.ndarray) -> pa.RecordBatch:
+    others = np.flatnonzero(leader != np.arange(len(leader)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[others]), pa.array(ids[leader[others]])], ["doc_id", "other"])
+
+
+def _candidates(members: DataFrame, least: float) -> DataFrame:
+    """Links between the texts of every bucket whose signatures agree well."""
+    agreeing = SIZE * least - _DEVIATIONS * (SIZE * least * (1 - least)) ** 0.5
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _groups(batches, "key"):
+            marks = column_bytes(bucket.column("marks"))[0].reshape(-1, SIZE)
+            leader = spread(len(marks), lambda one, others: (marks[others] == marks[one]).sum(axis=1) >= agreeing)
+            yield _links(bucket.column("doc_id").to_numpy(), leader)
+
+    return _gathered(members, "key").mapInArrow(rows, "doc_id long, other long")
+
+
+def _shingle_sets(docs: DataFrame) -> DataFrame:
+    """``docs`` with their ``shingles`` in place of the text: the distinct hashes, eight bytes each."""
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            sets = _shingles(piece.column("text"))[0]
+            data = binary_array(np.concatenate(sets).view(np.uint8), np.append(0, np.cumsum([8 * len(x) for x in sets])))
+            yield pa.RecordBatch.from_arrays([*[piece.column(c) for c in ("doc_id", "group", "part", "parts")], data],
+                                             ["doc_id", "group", "part", "parts", "shingles"]).filter(pa.array([len(x) > 0 for x in sets]))
+
+    return docs.select("doc_id", "group", "part", "parts", "text").mapInArrow(
+        rows, "doc_id long, group long, part int, parts int, shingles binary")
+
+
+def _within_parts(sets: DataFrame, least: float) -> DataFrame:
+    """Links from every text to the first of its class within its part of a group."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches, piece_bytes=1 << 20):
-            others = piece.column("other_text").dictionary_encode()
-            known = _shingles(others.dictionary)[0]
-            alike = []
-            for own, k in zip(_shingles(piece.column("text"))[0], others.indices.to_pylist()):
-                both = len(own) + len(known[k]) - len(distinct(np.concatenate((own, known[k]))))
-                alike.append(both >= least * (len(own) + len(known[k]) - both))
-            yield piece.select(["doc_id", "other"]).filter(pa.array(alike, pa.bool_()))
+        for part in _groups(batches, "place"):
+            texts = _Shingled(part.column("shingles"), least)
+            yield _links(part.column("doc_id").to_numpy(), spread(part.num_rows, texts.alike))
 
-    return joined.select("doc_id", "other", "text", "other_text").mapInArrow(rows, "doc_id long, other long")
+    placed = sets.select("doc_id", "shingles", F.xxhash64("group", "part").alias("place"))
+    return _gathered(placed, "place").mapInArrow(rows, "doc_id long, other long")
+
+
+def _between_parts(sets: DataFrame, named: DataFrame, visitors: int | None, least: float) -> DataFrame:
+    """Links between the classes of groups in several parts.
+
+    Texts outside a group's largest class visit all its parts: ``visitors`` of each class, or all.
+    """
+    members = sets.join(named, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    sizes = members.groupBy("group", "class_id").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("group").agg(F.max_by("class_id", "size").alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    members = members.join(main.drop("classes"), "group")
+    chosen = members.where("class_id != main")
+    if visitors:
+        order = Window.partitionBy("class_id").orderBy(F.xxhash64("doc_id"))
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= visitors)
+    chosen = chosen.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    columns = ["doc_id", "class_id", "shingles", F.xxhash64("group", "part").alias("place")]
+    both = members.select(*columns, F.lit(False).alias("visits")).union(chosen.select(*columns, F.lit(True)))
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _groups(batches, "place"):
+            texts = _Shingled(part.column("shingles"), least)
+            ids, classes = part.column("doc_id").to_numpy(), part.column("class_id").to_numpy().copy()
+            visits = part.column("visits").to_numpy(zero_copy_only=False)
+            found = []
+            for one in np.flatnonzero(visits):
+                others = np.flatnonzero(~visits & (classes != classes[one]))
+                for other in others[texts.alike(one, others)] if len(others) else ():
+                    if classes[other] != classes[one]:
+                        found.append((ids[one], ids[other]))
+                        classes[classes == classes[other]] = classes[one]
+            own, other = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(other)], ["doc_id", "other"])
+
+    return _gathered(both, "place").mapInArrow(rows, "doc_id long, other long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -124,63 +248,34 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _undecided(crowded: DataFrame, named: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with their class and the bucket's largest one as ``main``."""
-    members = crowded.join(named, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    sizes = members.groupBy("key", "class_id").agg(F.count("*").alias("size"))
-    several = (sizes.groupBy("key").agg(F.max(F.struct("size", "class_id")).alias("most"), F.count("*").alias("n"))
-               .where("n > 1").select("key", F.col("most.class_id").alias("main")))
-    return members.join(several, "key")
-
-
-def _neighbours(members: DataFrame) -> DataFrame:
-    """Pairs of different classes among texts that are close by in a bucket."""
-    before = Window.partitionBy("key").orderBy("doc_id").rowsBetween(-NEIGHBOURS, -1)
-    near = F.collect_list(F.struct(F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))).over(before)
-    return members.withColumn("near", near).select("doc_id", "class_id", "smallest", F.inline("near"))
-
-
-def _all_others(members: DataFrame) -> DataFrame:
-    """All pairs of different classes in a bucket. One of the two is always outside the largest class."""
-    others = members.select("key", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
-    return (members.where("class_id != main").join(others, "key")
-            .where("other_class = main or doc_id > other"))
-
-
-def _joined_up(named: DataFrame, crowded: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """``named`` after comparing all texts that share a bucket but no class."""
-    for partners in (_neighbours, _all_others):
-        pairs = partners(_undecided(crowded, named)).where("class_id != other_class and smallest not in (doc_id, other)")
-        pairs = stored(pairs.select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other")).distinct())
-        count = pairs.count()
-        if not count:
-            break
-        wanted = pairs.select("doc_id").union(pairs.select("other")).distinct()
-        some = texts.join(F.broadcast(wanted) if count <= _FEW_PAIRS else wanted, "doc_id", "left_semi")
-        links = stored(_similar(pairs, some, least))
-        if not links.isEmpty():
-            named = components(links.union(named.select("doc_id", F.col("class_id").alias("other"))))
-    return named
-
-
 def classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id`` and ``class_size`` for every row; a null id is a class of its own."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(sketches(texts).where("doc_id is not null"))
-    first = F.min(F.struct("doc_id", "keys"))
-    groups = found.groupBy("words", "n_words").agg(first.alias("first"), F.max("doc_id").alias("last"))
-    groups = stored(groups.select("words", "n_words", F.col("first.doc_id").alias("first"), "first.keys",
-                                  (F.col("last") != F.col("first.doc_id")).alias("copied")))
-    buckets = groups.select(F.col("first").alias("doc_id"), F.explode("keys").alias("key"))
-    shared = (buckets.groupBy("key").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
-              .where("size > 1"))
-    members = stored(buckets.join(shared, "key").select("key", "doc_id", "smallest", "size"))
-    pairs = members.where("doc_id != smallest").select("doc_id", F.col("smallest").alias("other")).distinct()
-    similar = _similar(pairs, texts, least)
-    copies = (found.select("doc_id", "words", "n_words")
-              .join(groups.where("copied").select("words", "n_words", "first"), ["words", "n_words"])
-              .select("doc_id", F.col("first").alias("other")))
-    named = _joined_up(components(similar.union(copies)), members.where("size > 2").drop("size"), texts, least)
+    same = found.groupBy("words", "n_words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    copies = stored(found.select("doc_id", "words", "n_words").join(same, ["words", "n_words"])
+                    .where("doc_id != first").select("doc_id", F.col("first").alias("other")).distinct())
+    once = found.join(copies.select("doc_id"), "doc_id", "left_anti")
+
+    buckets = once.select("doc_id", F.explode("keys").alias("key"))
+    shared = buckets.groupBy("key").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size")).where("size > 1")
+    members = stored(buckets.join(shared, "key"))
+    large = members.where(F.col("size") > BUCKET_TEXTS).select("doc_id", F.col("smallest").alias("other"))
+    small = members.where(F.col("size") <= BUCKET_TEXTS).select("doc_id", "key").join(once.select("doc_id", "marks"), "doc_id")
+    grouped = components(_candidates(small, least).union(large))
+
+    grouped = grouped.union(grouped.select("class_id", "class_id").distinct()).toDF("doc_id", "group")
+    grouped = stored(grouped.join(found.select("doc_id", "n_words").dropDuplicates(["doc_id"]), "doc_id"))
+    parts = grouped.groupBy("group").agg(F.ceil(F.sum("n_words") / PART_WORDS).cast("int").alias("parts"))
+    placed = grouped.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")).drop("n_words")
+    sets = _shingle_sets(texts.join(placed, "doc_id"))
+    spread_out = not parts.where("parts > 1").isEmpty()
+    sets = stored(sets) if spread_out else sets
+    named = components(_within_parts(sets, least).union(copies))
+    for visitors in (VISITORS, None) if spread_out else ():
+        links = _between_parts(sets.where("parts > 1"), named, visitors, least)
+        named = components(links.union(named.select("doc_id", F.col("class_id").alias("other"))))
+
     sizes = named.groupBy("class_id").agg((F.countDistinct("doc_id") + 1).alias("class_size"))
     members = named.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
     members = members.union(sizes.select(F.col("class_id").alias("doc_id"), "class_id", "class_size"))

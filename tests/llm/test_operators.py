@@ -130,6 +130,9 @@ def test_near_duplicates_share_a_class(spark):
     got = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.classes(docs).collect()}
     assert got == {0: (0, 1), **{k: (1, 5) for k in range(1, 6)}, 6: (6, 1), 7: (7, 1), 8: (8, 2), 9: (8, 2), 10: (10, 1)}
     assert {r.doc_id for r in near_duplicates.one_of_each(docs).collect()} == {0, 1, 6, 7, 8, 10}
+    assert near_duplicates.classes(docs.limit(0)).count() == 0
+    shared_ids = spark.createDataFrame([(1, base), (1, None), (2, edited[0]), (None, base), (3, "other words")], "doc_id long, text string")
+    assert Counter(tuple(r)[:2] for r in near_duplicates.classes(shared_ids).collect()) == {(1, 1): 2, (2, 1): 1, (None, None): 1, (3, 3): 1}
     chain = spark.createDataFrame([(k, k + 1) for k in range(40)], "doc_id long, other long")
     assert {r.class_id for r in near_duplicates.components(chain).collect()} == {0}
 
@@ -142,7 +145,9 @@ def test_repeated_rows_and_rows_without_id_are_kept_once(spark):
     assert Counter(map(tuple, got)) == Counter([(5, one), (5, two), (None, three), (8, None), (None, None)])
 
 
-def test_separately_edited_copies_are_grouped_as_by_comparing_all_pairs(spark):
+@pytest.mark.parametrize("setting, value", [("PART_WORDS", 2_000_000), ("PART_WORDS", 8_000), ("BUCKET_TEXTS", 10)])
+def test_separately_edited_copies_are_grouped_as_by_comparing_all_pairs(spark, monkeypatch, setting, value):
+    monkeypatch.setattr(near_duplicates, setting, value)
     base = prose(11, 200).split()
     pick = random.Random(4)
     texts = []
