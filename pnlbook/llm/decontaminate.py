@@ -264,6 +264,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that aren't contaminated, unchanged; rows with one id are judged together."""
-    bad = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("_bad_id")).distinct()
-    return docs.join(bad, docs["doc_id"].cast("long").eqNullSafe(bad["_bad_id"]), "left_anti")
+    """The documents that aren't contaminated, unchanged; each is judged by its own text, whatever its id."""
+    marked = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    bad = contamination(marked.select(F.col("_text").alias("doc_id"), "text"), items).where("contaminated")
+    return marked.join(bad.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(docs.columns)

@@ -26,6 +26,8 @@ from pnlbook.llm.buffers import column_bytes, distinct, mix, span_hashes, spans_
 
 FEATURE_BITS = 20
 SAMPLE_ROWS = 12_000
+# Grades: 0 badly written, 1 well written but abusive, 2 good.
+TOP_GRADE = 2
 # Stems make six features of a long word, so texts are taken in small pieces.
 PIECE_BYTES = 1 << 19
 # Shares of words that equal the word before them; each one passed is a feature.
@@ -80,24 +82,25 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
 
 
-def fit(features: list[np.ndarray], grades: np.ndarray, passes: int = 6, rate: float = 0.5,
-        l1: float = 2.0, l2: float = 1.0, least_evidence: float = 50.0, seed: int = 7) -> OrdinalModel:
+def fit(features: list[np.ndarray], grades: np.ndarray, top: int = TOP_GRADE, passes: int = 6, rate: float = 0.5,
+        l1: float = 2.0, l2: float = 1.0, evidence_scale: float = 4.8, seed: int = 7) -> OrdinalModel:
     """Weights and thresholds by proximal gradient steps, one document at a time (FTRL).
 
-    ``grades`` are whole numbers from 0 up. Only features whose link with the grades is beyond
-    chance take part: their texts' grades must differ from the grades of all texts by a
-    likelihood ratio statistic of at least ``least_evidence``.
+    ``grades`` are whole numbers from 0 to ``top``, which need not all occur. Only features whose
+    link with the grades is beyond chance take part: their texts' grades must differ from the
+    grades of all texts by a likelihood ratio statistic of at least ``evidence_scale`` times the
+    fourth root of the number of texts (50 for 12,000), as few texts can't give much evidence.
     """
-    having = np.zeros((int(grades.max(initial=1)) + 1, 1 << FEATURE_BITS), np.int32)
+    least_evidence = evidence_scale * len(grades) ** 0.25
+    having = np.zeros((top + 1, 1 << FEATURE_BITS), np.int32)
     for own, grade in zip(features, grades.tolist()):
         having[grade, own] += 1
     expected = having.sum(axis=0) * np.bincount(grades, minlength=len(having))[:, None] / max(len(grades), 1)
     evidence = 2 * (having * np.log(np.maximum(having, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
     del having, expected
     features = [x[evidence[x] >= least_evidence] for x in features]
-    top = int(grades.max(initial=1))
     pull, squares = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
-    share = np.array([(grades < g).mean() if len(grades) else 0.5 for g in range(1, top + 1)]).clip(0.01, 0.99)
+    share = np.array([(grades < g).mean() if len(grades) else 0.25 for g in range(1, top + 1)]).clip(0.01, 0.99)
     thresholds = np.log(share / (1 - share)) + np.arange(top) * 0.1
     order = np.random.default_rng(seed)
 
@@ -133,11 +136,13 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, grade: Column, sample_ro
     """Fit on at most ``sample_rows`` rated documents, picked by a hash of their id.
 
     ``ratings`` has ``doc_id`` and whatever ``grade`` reads; rows with a null grade or id are
-    left out. Only the sample's feature numbers go to the driver. Without any rated document
-    all documents get the same grade chances.
+    left out, and of several ratings or texts with one id one counts, so that the sample keeps its
+    bound. Only the sample's feature numbers go to the driver. Without any rated document nothing
+    speaks against any, and all get the same, good chances.
     """
     rated = (ratings.select(F.col("doc_id").alias("rated_id"), grade.cast("int").alias("grade")).dropna()
-             .orderBy(F.xxhash64("rated_id"), "rated_id", "grade").limit(sample_rows))
+             .groupBy("rated_id").agg(F.min("grade").alias("grade"))
+             .orderBy(F.xxhash64("rated_id"), "rated_id").limit(sample_rows))
     sample = (docs.select("doc_id", "text").join(F.broadcast(rated), F.col("doc_id") == F.col("rated_id"))
               .select("doc_id", "text", "grade"))
 
@@ -150,7 +155,8 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, grade: Column, sample_ro
 
     schema = T.StructType([sample.schema["doc_id"], sample.schema["grade"],
                            T.StructField("features", T.ArrayType(T.IntegerType()))])
-    found = sample.mapInArrow(rows, schema).toArrow().combine_chunks()
+    graded = sample.mapInArrow(rows, schema).groupBy("doc_id").agg(F.min(F.struct("grade", "features")).alias("one"))
+    found = graded.select("doc_id", "one.*").toArrow().combine_chunks()
     grades, ids = (found.column(c).to_numpy() for c in ("grade", "doc_id"))
     lists = found.column("features").combine_chunks()
     ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
@@ -182,11 +188,11 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
 
 def text_grade() -> Column:
-    """Grades from the labels ``quality`` and ``toxic``: 0 badly written, 1 abusive, 2 good."""
+    """Grades from the labels ``quality`` and ``toxic``, up to ``TOP_GRADE``."""
     return F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least_chance: float = 0.5) -> DataFrame:
-    """The documents whose chance of the top grade is at least ``least_chance``."""
+    """The documents whose chance of ``TOP_GRADE`` is at least ``least_chance``; all, if none are rated."""
     graded = grade_documents(docs, fit_on_ratings(docs, labels, text_grade()))
     return graded.where(F.element_at("tail_chances", -1) >= least_chance).select(docs.columns)

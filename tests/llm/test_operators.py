@@ -50,6 +50,8 @@ def test_contamination_finds_exact_and_near_phrases(spark):
     assert decontaminate.contamination(docs.limit(0), items).count() == 0
     assert decontaminate.contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()} == {1, 3, 4, 5}
+    unnamed = spark.createDataFrame([(None, item), (None, "clean"), (4, item), (4, "clean"), (4, None)], "doc_id long, text string")
+    assert Counter(map(tuple, decontaminate.drop_contaminated(unnamed, items).collect())) == Counter([(None, "clean"), (4, "clean"), (4, None)])
 
 
 def test_word_model_beats_the_unigram_baseline(spark):
@@ -97,6 +99,12 @@ def test_quality_grades_hold_out(spark):
     kept = {r.doc_id for r in quality.good_documents(docs, labels).where("doc_id % 2 = 1 and doc_id < 240").collect()}
     assert len(kept & set(range(120))) <= 2 and len(kept & set(range(120, 240))) >= 58
     assert quality.good_documents(docs, labels.limit(0)).columns == docs.columns
+    assert quality.good_documents(docs, labels.limit(0)).count() == docs.count()
+    # Without good ones among the ratings, and with ids that repeat in both tables.
+    abusive = labels.where("quality = 1").withColumn("toxic", F.lit(1))
+    only = quality.good_documents(docs.union(docs), abusive.union(labels.where("quality = 0")).union(abusive))
+    assert only.count() == 0
+    assert quality.good_documents(docs.limit(0), labels).count() == 0
 
 
 def test_vector_search_is_exact(spark):
