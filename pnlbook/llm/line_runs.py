@@ -127,7 +127,7 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     both = matches.join(table.select("doc", "lines", "words"), "doc").join(earlier, "first_doc")
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_pieces(batches, "first_lines"):
             runs = [_extended(row["places"], np.frombuffer(row["lines"], np.uint64), np.frombuffer(row["words"], np.int32),
                               np.frombuffer(row["first_lines"], np.uint64), min_words)
                     for row in batch.to_pylist()]
