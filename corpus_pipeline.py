@@ -3,7 +3,8 @@
 Each stage takes what the one before it kept, as (session, documents, folder of tables), and
 returns documents of the same columns; the last one adds token ids. ``run`` applies them all
 and stores every stage's result as Parquet in the shared folder, so that a stage reads a
-finished table and not the plans before it.
+finished table and not the plans before it. The stages make the session send Python workers small
+batches (see ``small_batches``), as documents can be long.
 """
 
 from __future__ import annotations
@@ -15,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlbook.llm import byte_pairs, decontaminate, line_runs, near_duplicates, quality
+from pnlbook.llm.shared import small_batches
 from pnlbook.session import shared_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted on the ``labels`` table, takes for badly written or abusive."""
+    small_batches(spark)
     return quality.good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that stand earlier in the corpus; drop documents with nothing else."""
+    small_batches(spark)
     cut = line_runs.drop_repeated_runs(docs)
     cut = cut.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
@@ -35,16 +39,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    small_batches(spark)
     return near_duplicates.one_of_each(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the ``benchmark`` table."""
+    small_batches(spark)
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, and whether they decode to its text (``lossless``)."""
+    small_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
     same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
