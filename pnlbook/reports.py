@@ -9,8 +9,8 @@ and the streams) keep their tables in the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import LEDGER_QUARANTINE, LIVE_ACCOUNT_PNL
 from pnlbook.sources.store import SnapshotStore
 from pnlbook.streaming import ledger_stream as stream
-from pnlbook.streaming import open_book
+from pnlbook.streaming import live_chart, open_book
 
 
 def _book(spark: SparkSession, root: str) -> Book:
@@ -33,9 +33,13 @@ def _book(spark: SparkSession, root: str) -> Book:
     return nightly.with_stored_histories(book, SnapshotStore(spark, stored)) if stored else book
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's written tables, under the shared checkpoint folder."""
-    return f"{shared_dir(spark)}/pnlbook/{name}-{uuid.uuid4().hex[:12]}"
+def stream_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Where a stream over the book at ``root`` keeps its progress and results.
+
+    It is the same for every call, so a stream that was stopped, or whose source has grown,
+    goes on from its saved progress.
+    """
+    return f"{shared_dir(spark)}/pnlbook/{name}-{hashlib.sha1(root.encode()).hexdigest()[:12]}"
 
 
 def book_store(spark: SparkSession, root: str, purpose: str = "store") -> SnapshotStore:
@@ -356,7 +360,8 @@ def two_day_cycle(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_stream(spark: SparkSession, root: str) -> tuple[Book, str]:
     book = _book(spark, root)
-    folder = work_folder(spark, "ledger-stream")
+    # The sums depend on the business day, so each day has a stream of its own.
+    folder = stream_folder(spark, root, f"ledger-stream-{book.settings.as_of}")
     # A pattern, since a stream takes a single file only by pattern; it fits a folder of part files too.
     source = stream.ledger_stream(spark, f"{root}/trades[.]parquet")
     query = stream.start_login_state(book, source, f"{folder}/state", f"{folder}/checkpoint")
@@ -378,7 +383,18 @@ def account_pnl_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def open_book_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the log of trade states, then read the open positions from the newest ones."""
-    folder = work_folder(spark, "open-book")
+    folder = stream_folder(spark, root, "open-book")
     changes = open_book.change_stream(spark, f"{root}/trade_changes[.]parquet")
     open_book.start(changes, f"{folder}/states", f"{folder}/checkpoint").awaitTermination()
     return open_book.positions(_book(spark, root), f"{folder}/states")
+
+
+def live_chart_stream(spark: SparkSession, root: str, days: int = 35) -> DataFrame:
+    """Stream trade states and cash entries, then read the live chart's hourly curve of the last ``days`` business days."""
+    book = _book(spark, root)
+    folder = stream_folder(spark, root, "live-chart")
+    states = live_chart.start_states(open_book.change_stream(spark, f"{root}/trade_changes[.]parquet"), folder)
+    cash = live_chart.start_cash(stream.ledger_stream(spark, f"{root}/trades[.]parquet"), folder, book.settings.cutoff_hours * 3600)
+    states.awaitTermination()
+    cash.awaitTermination()
+    return live_chart.curve(book, folder, book.settings.as_of - dt.timedelta(days=days - 1))
