@@ -83,10 +83,10 @@ def _mapped_rate(df: DataFrame, book: Book) -> DataFrame:
     return with_rate(df.join(mappings, "login", "left"), book.fx_rates(), on="mapped_currency")
 
 
-def live_rows(book: Book) -> DataFrame:
+def live_rows(book: Book, per_login: DataFrame | None = None) -> DataFrame:
     """LIVE rows with the rounded values kept as exact cents (pnl_cents, equity_cents)."""
     s = book.settings
-    bal = account_balances(book).select("login", "equity", "deposits")
+    bal = account_balances(book, per_login).select("login", "equity", "deposits")
     material = bal.where(F.abs(F.col("equity") - F.col("deposits")) > F.lit(s.material_threshold))
     rated = _mapped_rate(material, book)
     return rated.groupBy("login").agg(
@@ -164,9 +164,9 @@ def account_pnl_period(book: Book, label: str) -> DataFrame:
     )
 
 
-def live_account_pnl(book: Book) -> DataFrame:
+def live_account_pnl(book: Book, per_login: DataFrame | None = None) -> DataFrame:
     """The whole on-demand account table: LIVE rows and every period's rows."""
-    live = live_rows(book)
+    live = live_rows(book, per_login)
     live_out = live.select(
         "login", R.money("pnl_cents").alias("pnl_change"), R.money("equity_cents").alias("equity_eur"),
         F.lit("LIVE").alias("effective_period"))

@@ -53,9 +53,9 @@ def trade_state_history(book: Book, store: SnapshotStore) -> DataFrame:
     return store.publish("trade_states", state_history(book.table("trade_changes")), TRADE_STATES)
 
 
-def open_steps(changes: DataFrame) -> DataFrame:
+def open_steps(states: DataFrame) -> DataFrame:
     """When open market trades came and went: ``login``, ``symbol``, ``at``, ``step`` (1 or -1) and the trade's ``net``."""
-    opened = state_history(changes).where(R.is_market() & R.is_open())
+    opened = states.where(R.is_market() & R.is_open())
     ends = F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("step")),
                    F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("step")))
     return opened.select("login", "symbol", R.net_amount().alias("net"), F.inline(ends)).where(F.col("at").isNotNull())
@@ -77,7 +77,7 @@ def summaries_at(book: Book, moments: list[int]) -> DataFrame:
     closed = book.trades().where(F.col("cmd").isin(*R.PNL_CMDS) & R.is_closed() & (F.col("closing_time") <= max(moments)))
     closed = closed.withColumn("moment", _first_from(moments, "closing_time")).select(*columns)
     closed = closed.groupBy("login", "symbol", "moment").agg(*[m.alias(name) for name, m in summary_measures().items()])
-    steps = open_steps(book.table("trade_changes")).withColumn("moment", _first_from(moments, "at"))
+    steps = open_steps(state_history(book.table("trade_changes"))).withColumn("moment", _first_from(moments, "at"))
     opened = steps.where(F.col("moment").isNotNull()).groupBy("login", "symbol", "moment").agg(
         F.sum("step").alias("open_rows"), F.sum("step").alias("market_rows"),
         F.sum(F.col("step") * F.col("net")).alias("open_sum"), F.sum(F.when(F.col("net").isNotNull(), F.col("step"))).alias("open_known"))
@@ -99,7 +99,7 @@ def account_open_pnl_drift(book: Book, tolerance: float = 0.005) -> DataFrame:
     Each login's steps, summed per night, and its stored rows form one short timeline, and a
     running sum over it gives every stored row the ledger's total.
     """
-    steps = open_steps(book.table("trade_changes")).withColumn(
+    steps = open_steps(state_history(book.table("trade_changes"))).withColumn(
         "night", F.ceil((F.col("at") - ACCOUNT_SNAPSHOT_CLOCK) / DAY).cast("int"))
     nightly = per_account(steps, {"net": F.sum(F.col("step") * F.col("net"))}, keys=("night",))
     stored = book.table("hist_account_pnl").select(
@@ -140,7 +140,7 @@ def broker_pnl_by_day(book: Book, days: int = 35) -> DataFrame:
         "balance": F.sum(F.when(~R.is_market() & counted, F.col("profit"))),
     }, keys=("day",))
     # The open P&L changes by what came in and went out within the day.
-    steps = open_steps(book.table("trade_changes")).where(within("at")).withColumn("day", business_day("at"))
+    steps = open_steps(state_history(book.table("trade_changes"))).where(within("at")).withColumn("day", business_day("at"))
     open_sums = per_account(steps, {"opened": F.sum(F.col("step") * F.col("net"))}, keys=("day",))
     per_login = booked_sums.unionByName(open_sums, allowMissingColumns=True)
     rated = with_rate(with_accounts(per_login, book), book.live_rates())

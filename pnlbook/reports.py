@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pnlbook.operators.enrich import enriched_ledger as _enriched_ledger
 from pnlbook.plans import (
-    accounts, audits, cash, history, live, nightly, past_ledger, segments, symbols, tickets, unrealised)
+    account_updates, accounts, audits, cash, history, live, nightly, past_ledger, segments, symbols, tickets, unrealised)
 from pnlbook.session import shared_dir
 from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import LEDGER_QUARANTINE, LIVE_ACCOUNT_PNL
@@ -226,6 +226,11 @@ def account_reports_from_view(book: Book, store: SnapshotStore) -> DataFrame:
     return publish_accounts(book, store)
 
 
+def live_account_pnl_update(spark: SparkSession, root: str) -> DataFrame:
+    """Update the account table every hour of the business day; the rows that each update changed."""
+    return account_updates.account_day(_book(spark, root), book_store(spark, root, "hourly-accounts"))
+
+
 def account_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
     return accounts.account_monthly_statement(_book(spark, root))
 
