@@ -315,3 +315,27 @@ def account_monthly_statement(book: Book) -> DataFrame:
         "login", "month", "currency", R.money(F.col("closing") - F.col("moved")).alias("opening_balance"),
         *[R.money(part).alias(c) for part, c in zip(parts, STATEMENT_PARTS)],
         R.money("closing").alias("closing_balance"))
+
+
+def negative_balance_spells(book: Book) -> DataFrame:
+    """Every spell in which an account's closed balance was below zero, and the corrections booked against it.
+
+    ``negative_until`` is when the balance was next 0 or more, NULL while the spell lasts.
+    ``balance_fixed`` sums the account's balance corrections after the spell's start, up to its end.
+    Rows are first summed per account and second, which take effect together.
+    """
+    rows = book.trades().where(F.col("cmd").isin(*R.PNL_CMDS) & R.is_closed())
+    amount = F.when(R.is_market(), R.net_amount()).otherwise(F.col("profit"))
+    fixed = F.when((F.col("cmd") == R.BALANCE) & (R.balance_bucket() == "balance_fixed"), F.col("profit"))
+    moves = with_accounts(per_account(rows, {"amount": F.sum(amount), "fixed": F.sum(fixed)}, keys=("closing_time",)), book)
+    in_order = Window.partitionBy("login").orderBy("closing_time")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moves = moves.withColumn("balance", F.coalesce(F.sum("amount").over(upto), F.lit(0)))
+    below = F.col("balance") < 0
+    moves = moves.withColumn("was_below", F.coalesce(F.lag(below).over(in_order), F.lit(False)))
+    moves = moves.withColumn("spell", F.sum((below & ~F.col("was_below")).cast("int")).over(upto)).where(below | F.col("was_below"))
+    return moves.groupBy("login", "currency", "spell").agg(
+        F.min("closing_time").alias("negative_from"),
+        F.min(F.when(~below, F.col("closing_time"))).alias("negative_until"),
+        R.money(F.min("balance")).alias("lowest_balance"),
+        R.money(F.coalesce(F.sum(F.when(F.col("was_below"), F.col("fixed"))), F.lit(0))).alias("balance_fixed")).drop("spell")

@@ -235,6 +235,10 @@ def account_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
     return accounts.account_monthly_statement(_book(spark, root))
 
 
+def negative_balance_spells(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.negative_balance_spells(_book(spark, root))
+
+
 def account_open_pnl_drift(spark: SparkSession, root: str) -> DataFrame:
     return past_ledger.account_open_pnl_drift(_book(spark, root))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from handbook import T0, hand_book
 from pnlbook import reports
-from pnlbook.plans import accounts, nightly, segments
+from pnlbook.plans import account_updates, accounts, nightly, past_ledger, segments
 from pnlbook.settings import ReportSettings
 from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import ACCOUNT_PNL, HISTORY_TABLES, LIVE_ACCOUNT_PNL
@@ -234,3 +234,26 @@ def test_a_changed_history_is_imported_again(spark, scratch_dir):
     assert rows(store.read(table).where(night != F.lit(AS_OF))) == rows(given.where(night != F.lit(AS_OF)))
     missed = nightly.missed_nights(book, store)["hist_account_pnl"]
     assert lost in missed and dt.date(2024, 1, 3) in missed
+
+
+def ledger_at(book, moment):
+    """The ledger's closed rows and open trades as they stood at ``moment``."""
+    states = past_ledger.state_history(book.table("trade_changes")).where(
+        (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)) & F.col("cmd").isin(0, 1) & (F.col("closing_time") == 0))
+    closed = book.trades().where((F.col("closing_time") > 0) & (F.col("closing_time") <= moment))
+    return book.with_table("trades", closed.unionByName(states.drop("valid_from", "valid_to"), allowMissingColumns=True))
+
+
+def test_hourly_updates_equal_a_full_refresh(spark, book, scratch_dir):
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
+    changes = rows(account_updates.account_day(book, store, last_hour=4))
+    moments = [past_ledger.moment_of(AS_OF, hour * 3600) for hour in (2, 3, 4)]
+    tables = [{(r.login, r.effective_period): (r.pnl_change, r.equity_eur) for r in accounts.live_account_pnl(ledger_at(book, m)).collect()} for m in moments]
+    expected = []
+    for moment, before, now in zip(moments[1:], tables, tables[1:]):
+        for key in before.keys() | now.keys():
+            if before.get(key) != now.get(key):
+                change = "added" if key not in before else "changed" if key in now else "removed"
+                expected.append((moment, *key, change, *now.get(key, (None, None))))
+    assert changes and changes == sorted(expected, key=lambda r: tuple((v is None, str(v)) for v in r))
+    assert {(r.login, r.effective_period): (r.pnl_change, r.equity_eur) for r in store.current("live_account_pnl", LIVE_ACCOUNT_PNL).collect()} == tables[-1]

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pnlbook import reports
-from pnlbook.functions.rules import round_half_up
-from pnlbook.plans import accounts, live
+from pnlbook.functions.rules import eur_decimal, round_half_up
+from pnlbook.plans import accounts, live, past_ledger
 from pnlbook.settings import ReportSettings
 from pnlbook.sources.book import Book
 from pnlbook.streaming import ledger_stream as S
+from pnlbook.streaming import live_chart, open_book
 
 
 def rows(df):
@@ -72,5 +73,34 @@ def test_stream_reports_read_any_ledger_layout(spark, scratch_dir, layout):
 
 
 def test_exact_ties_round_away_from_zero(spark):
-    got = spark.sql("select 0.42D / 1.12D as x").select(round_half_up("x"), round_half_up(-F.col("x"))).first()
+    amount = spark.sql("select 0.42D as amount, 1.12D as rate")
+    got = amount.select(round_half_up(eur_decimal("amount", "rate")), round_half_up(eur_decimal(-F.col("amount"), "rate"))).first()
     assert tuple(got) == (0.38, -0.38)
+
+
+def test_live_chart_runs_across_days_and_corrects_earlier_hours(spark, scratch_dir):
+    book = Book(spark, data_dir("sf0.001"), ReportSettings(as_of=dt.date(2024, 3, 1)))
+    first = dt.date(2024, 2, 27)
+    # The second round brings changes of all days, among them states older than those of the first.
+    whole, halves = f"{scratch_dir}/whole", f"{scratch_dir}/halves"
+    changes = book.table("trade_changes")
+    changes.repartition(2).write.parquet(whole)
+    cutoff = book.settings.cutoff_hours * 3600
+
+    def run(source, folder):
+        live_chart.start_states(open_book.change_stream(spark, source), folder).awaitTermination()
+        live_chart.start_cash(S.ledger_stream(spark, f"{book.root}/trades[.]parquet"), folder, cutoff).awaitTermination()
+        return rows(live_chart.curve(book, folder, first))
+
+    once = run(whole, f"{scratch_dir}/once")
+    changes.where("change_id % 2 = 0").write.parquet(halves)
+    half = run(halves, f"{scratch_dir}/twice")
+    changes.where("change_id % 2 = 1").write.mode("append").parquet(halves)
+    both = run(halves, f"{scratch_dir}/twice")
+    assert len(once) == len(half) == 3 * 24 + 18 and half != once
+    close(both, once)
+    # What the chart shows at the end of a day is that day's P&L.
+    days = {r.business_date: r.open_change for r in past_ledger.broker_pnl_by_day(book, 4).collect()}
+    at_end = {r[0]: r[1] for r in once}
+    for day in (first, dt.date(2024, 2, 28)):
+        assert at_end[past_ledger.moment_of(day, cutoff) + 86400] == pytest.approx(days[day], abs=1e-4)
