@@ -2,9 +2,10 @@
 
 Every element gets a density: its characters per tag, weighted up when few of them stand in
 links. An element's density sum adds the densities of the blocks directly in it; it is highest for
-the element that holds the article's paragraphs side by side. The lowest density on the way
-from that element up to the body is the threshold that other parts of the page have to reach
-to count as main text too. Elements that by name or label never belong to an article (menus,
+the element that holds the article's paragraphs side by side. If it stands in an article element,
+all of that is main text, short parts included; otherwise headings and plain paragraphs beside
+it and its wrappers are. The lowest density on the way from the densest element up to the body is the
+threshold that other parts of the page have to reach to count as main text too. Elements that by name or label never belong to an article (menus,
 footers, forms, adverts, comments, scripts) are left out before densities are computed. A form
 or a labelled element that holds most of the page's text is a wrapper around it and stays.
 """
@@ -39,6 +40,8 @@ _BOUNDARIES = frozenset("ul ol dl table article main section div body".split())
 _MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                    "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
                    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Parts of an article that may be too short to be dense.
+_SHORT_PARTS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote".split())
 _NEVER_MARKED = frozenset(("html", "body", "article", "main"))
 
 
@@ -200,12 +203,21 @@ def _chosen(page: _Page) -> list[tuple[int, int]]:
     while path[-1] != body:
         path.append(page.parents[path[-1]])
     threshold = min(density[k] for k in path)
-    if best == body:
+    for name in ("article", "main"):
+        around = [k for k, node in enumerate(path) if page.names[node] == name]
+        if around:
+            path = path[around[-1]:]
+            break
+    if path == [body]:
         return [(body, page.ends[body])]
-    ranges = [(best, page.ends[best])]
+
+    def belongs(k: int) -> bool:
+        plain = page.names[k] in _SHORT_PARTS and not around and "a" not in page.names[k:page.ends[k]]
+        return bool(chars[k]) and (density[k] >= threshold or plain)
+
+    ranges = [(path[0], page.ends[path[0]])]
     for up, inner in zip(path[1:], path):
-        ranges += [(k, page.ends[k]) for k in range(up + 1, page.ends[up])
-                   if page.parents[k] == up and k != inner and chars[k] and density[k] >= threshold]
+        ranges += [(k, page.ends[k]) for k in range(up + 1, page.ends[up]) if page.parents[k] == up and k != inner and belongs(k)]
     return sorted(ranges)
 
 

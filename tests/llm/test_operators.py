@@ -54,6 +54,26 @@ def test_contamination_finds_exact_and_near_phrases(spark):
     assert Counter(map(tuple, decontaminate.drop_contaminated(unnamed, items).collect())) == Counter([(None, "clean"), (4, "clean"), (4, None)])
 
 
+LONG_PARTS = "".join(f"<p>{prose(70 + k, 60)}</p>" for k in range(4))
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Short title</h1><div>{long}</div></article>",
+    "<article><h1>Short title</h1><div><div>{long}</div></div><p>Brief note.</p></article>",
+    "<div><div class=x><article><header><h1>Short title</h1></header><section><h2>One</h2>{long}</section>"
+    "<section><h2>Two</h2><p>Brief note.</p></section></article></div><div><a href=x>More</a> <a href=y>stories</a></div></div>",
+    "<main><h1>Short title</h1>Brief note.<div>{long}</div></main>",
+    "<div><h1>Short title</h1><p>Brief note.</p><div><div>{long}</div></div></div>",
+])
+def test_short_parts_of_an_article_stay(spark, page):
+    source = f"<body><nav>Menu</nav>{page.format(long=LONG_PARTS)}<footer>Imprint</footer></body>"
+    want = " ".join(re.sub("<[^>]*>", " ", re.sub("<div><a.*?</div>", "", page.format(long=LONG_PARTS))).split())
+    pages = spark.createDataFrame([(1, source, 5), (1, source, 6), (None, None, 7), (2, "", 8)], "page_id long, html string, text int")
+    got = main_text.extract_main_text(pages)
+    assert got.columns == ["page_id", "text"] and sorted(r.text for r in got.collect()) == ["", "", want, want]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_word_model_beats_the_unigram_baseline(spark):
     phrases = [prose(k, 6) for k in range(12)]
     texts = [" ".join(random.Random(k).choices(phrases, k=15)) for k in range(300)] + [None, ""]
