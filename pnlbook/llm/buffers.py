@@ -7,6 +7,7 @@ in it, and a span's 64-bit hash comes from running sums, so no Python code runs
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,6 +19,14 @@ _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
+def release_memory() -> None:
+    """Give freed memory back: Spark keeps its Python workers, and each would hold the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text",
                 piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``piece_bytes`` of text, or one row."""
@@ -31,6 +40,7 @@ def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text",
             upto = min(max(upto, at + 1), batch.num_rows)
             yield batch.slice(at, upto - at)
             at = upto
+    release_memory()
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

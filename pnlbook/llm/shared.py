@@ -1,8 +1,8 @@
-"""Cutting lineage in the cluster's shared folder, and bounding what Python workers are sent at once."""
+"""Cutting lineage in the cluster's shared folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from pnlbook.session import shared_dir
 
@@ -14,14 +14,3 @@ def stored(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
-
-
-def small_batches(spark: SparkSession, records: int = 1000, size: str = "8m") -> None:
-    """Let the session's Python workers take small Arrow batches, unless it has settings of its own.
-
-    Both sides of a worker's pipe hold whole batches, which with Spark's defaults are up to 64 MB of
-    text each. The setting stays, since a DataFrame's jobs run after the function that made it.
-    """
-    for key, value in (("maxRecordsPerBatch", str(records)), ("maxBytesPerBatch", size)):
-        if spark.conf.get(f"spark.sql.execution.arrow.{key}", None) is None:
-            spark.conf.set(f"spark.sql.execution.arrow.{key}", value)
