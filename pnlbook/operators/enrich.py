@@ -41,26 +41,15 @@ def dimension_side(book: Book, dim: DataFrame) -> DataFrame:
     return F.broadcast(dim) if book.fits_broadcast("users") else dim
 
 
-def join_accounts_rowwise(rows: DataFrame, accounts: DataFrame, book: Book, hot_share: float = 0.001) -> DataFrame:
+def join_accounts_rowwise(rows: DataFrame, accounts: DataFrame, book: Book) -> DataFrame:
     """Left join ledger rows to one-row-per-login accounts, safe against very active logins.
 
     While the counted users fit the broadcast limit the accounts are broadcast and the
-    ledger is not shuffled. Otherwise logins holding more than ``hot_share`` of the
-    rows (so at most ``1 / hot_share`` logins) are split off: their few account rows
-    are broadcast to the tasks holding their ledger rows, and only the remaining rows
-    are shuffled on login to meet the rest of the accounts.
+    ledger is not shuffled. Otherwise both sides are shuffled on login, and adaptive
+    execution splits the ledger side of any partition that a very active login makes large,
+    by the sizes it sees in that same shuffle. The ledger is read once either way.
     """
-    if book.fits_broadcast("users"):
-        return rows.join(F.broadcast(accounts), "login", "left")
-    total = rows.count()
-    threshold = max(1, int(total * hot_share))
-    hot = (rows.groupBy("login").agg(F.count("*").alias("_n")).where(F.col("_n") > threshold)
-           .select("login"))
-    hot_accounts = accounts.join(F.broadcast(hot), "login", "left_semi")
-    hot_rows = rows.join(F.broadcast(hot), "login", "left_semi").join(F.broadcast(hot_accounts), "login", "left")
-    cold_rows = rows.join(F.broadcast(hot), "login", "left_anti").join(
-        accounts.join(F.broadcast(hot), "login", "left_anti"), "login", "left")
-    return hot_rows.unionByName(cold_rows)
+    return rows.join(dimension_side(book, accounts), "login", "left")
 
 
 def reportable_accounts(book: Book) -> DataFrame:

@@ -58,17 +58,20 @@ def ledger_skipped_rows(book: Book) -> DataFrame:
     return j.select("ticket", "login", "cmd", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def snapshot_column_check(book: Book) -> DataFrame:
-    """Rows tonight's four snapshots would store that break the history tables' limits."""
+def snapshot_column_check(book: Book, summary: DataFrame | None = None) -> DataFrame:
+    """Rows tonight's four snapshots would store that break the history tables' limits.
+
+    With a written ledger ``summary`` all four come from it, else each scans the ledger.
+    """
     from pnlbook.plans.accounts import nightly_account_snapshot
     from pnlbook.plans.segments import nightly_daily_pnl_snapshot
     from pnlbook.plans.symbols import nightly_symbol_pnl_snapshot
     from pnlbook.plans.unrealised import nightly_unrealised_pnl_snapshot
     snapshots = {
-        "hist_daily_pnl": nightly_daily_pnl_snapshot(book),
-        "hist_symbol_pnl": nightly_symbol_pnl_snapshot(book),
-        "hist_unrealised_pnl": nightly_unrealised_pnl_snapshot(book),
-        "hist_account_pnl": nightly_account_snapshot(book),
+        "hist_daily_pnl": nightly_daily_pnl_snapshot(book, summary),
+        "hist_symbol_pnl": nightly_symbol_pnl_snapshot(book, summary),
+        "hist_unrealised_pnl": nightly_unrealised_pnl_snapshot(book, summary),
+        "hist_account_pnl": nightly_account_snapshot(book, summary),
     }
     parts = [column_violations(df, HISTORY_TABLES[name]) for name, df in snapshots.items()]
     return reduce(DataFrame.unionByName, parts)
@@ -86,27 +89,19 @@ def dimension_key_duplicates(book: Book) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _rows_of_repeated(book: Book, df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` occur more than once: the only rows that can repeat.
+def _ledger_versions(book: Book) -> DataFrame:
+    """Each ticket's distinct rows (all columns, NULLs equal) with their copies.
 
-    Counting rows per key shuffles only the keys and a count (partially aggregated in
-    each task), instead of every whole row. The repeated keys are few; they are
-    broadcast when their counted number is within the broadcast limit, else joined
-    by shuffle.
+    Rows are told apart by the reported columns and 96 bits of hashes over all columns, so one
+    scan suffices and its shuffle carries neither notes nor amounts. Copies are counted in each
+    task first. NULLs leave a hash as it is, so where they stand is hashed too.
     """
-    repeated = (df.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
-                .select(*[F.col(k).alias(f"_r_{k}") for k in keys]))
-    if repeated.count() <= book.settings.broadcast_max_rows:
-        repeated = F.broadcast(repeated)
-    # Null-safe, like the grouping: NULL keys are equal to each other.
-    on = reduce(lambda a, b: a & b, [df[k].eqNullSafe(repeated[f"_r_{k}"]) for k in keys])
-    return df.join(repeated, on, "left_semi")
-
-
-def _ledger_versions(book: Book) -> DataFrame:
-    """Distinct rows (all columns, NULLs equal) of tickets with more than one row, with copies."""
-    rows = _rows_of_repeated(book, book.trades(), ["ticket"])
-    return rows.groupBy(*TRADES.fieldNames()).agg(F.count("*").alias("copies"))
+    names = TRADES.fieldNames()
+    nulls = [F.col(c).isNull() for c in names]
+    return (book.trades()
+            .groupBy("ticket", "login", "cmd", "closing_time", "modified_time",
+                     F.xxhash64(*names, *nulls).alias("content"), F.hash(*names, *nulls).alias("check"))
+            .agg(F.count("*").alias("copies")))
 
 
 def ledger_duplicate_rows(book: Book) -> DataFrame:

@@ -62,14 +62,3 @@ def ib_agent_pnl(book: Book) -> DataFrame:
         F.count("*").alias("accounts"),
         R.money(R.round_half_up(R.zero_if_null(F.sum(R.eur_decimal("closed_sum"))), 2)).alias("closed_pnl_eur"),
         R.money(R.round_half_up(R.zero_if_null(F.sum(R.eur_decimal("open_sum"))), 2)).alias("open_pnl_eur"))
-
-
-def active_accounts(book: Book, rsd: float = 0.01) -> DataFrame:
-    """Market trades closed per UTC day and regulator, and the approximate number of
-    distinct accounts closing them (HyperLogLog++, relative error ``rsd``)."""
-    rows = book.trades().where(R.is_market() & R.is_closed()).withColumn(
-        "close_date", R.utc_day("closing_time"))
-    per_login = per_account(rows, {"trades": F.count("*")}, keys=("close_date",))
-    return with_accounts(per_login, book).groupBy("close_date", "regulator").agg(
-        F.sum("trades").alias("trades"),
-        F.approx_count_distinct("login", rsd).cast("double").alias("accounts"))

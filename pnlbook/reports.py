@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlbook.operators.enrich import enriched_ledger as _enriched_ledger
+from pnlbook.operators.summary import ledger_summary
 from pnlbook.plans import (
-    account_updates, accounts, audits, cash, history, live, nightly, past_ledger, segments, symbols, tickets, unrealised)
+    account_updates, accounts, activity, audits, cash, history, live, nightly, past_ledger, restatement, segments, symbols, tickets,
+    unrealised)
 from pnlbook.session import shared_dir
 from pnlbook.sources.book import Book
 from pnlbook.sources.schemas import LEDGER_QUARANTINE, LIVE_ACCOUNT_PNL
@@ -266,7 +268,12 @@ def ib_agent_pnl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
-    return cash.active_accounts(_book(spark, root))
+    return activity.active_accounts(_book(spark, root))
+
+
+def active_accounts_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store a sketch of each day's trading accounts, then count accounts per day, week and month from them."""
+    return activity.activity_by_period(_book(spark, root), book_store(spark, root))
 
 
 # Shared ledger views and audits
@@ -293,7 +300,9 @@ def ledger_skipped_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_column_check(spark: SparkSession, root: str) -> DataFrame:
-    return audits.snapshot_column_check(_book(spark, root))
+    book = _book(spark, root)
+    summary = book_store(spark, root).stage("ledger_summary", ledger_summary(book))
+    return audits.snapshot_column_check(book, summary)
 
 
 def dimension_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -346,6 +355,11 @@ def history_repair(spark: SparkSession, root: str) -> DataFrame:
     return history.history_repair(_book(spark, root), book_store(spark, root))
 
 
+def segment_history_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the segment history with the entries that were booked after a night's snapshot; what changed."""
+    return restatement.restate_segments(_book(spark, root), book_store(spark, root))
+
+
 def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Publish the ledger with one row per ticket and return it."""
     return tickets.clean_ledger(_book(spark, root), book_store(spark, root))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from handbook import T0, hand_book
 from pnlbook import reports
-from pnlbook.plans import account_updates, accounts, nightly, past_ledger, segments
+from pnlbook.plans import account_updates, accounts, nightly, past_ledger, restatement, segments
 from pnlbook.settings import ReportSettings
 from pnlbook.sources.book import Book
-from pnlbook.sources.schemas import ACCOUNT_PNL, HISTORY_TABLES, LIVE_ACCOUNT_PNL
+from pnlbook.sources.schemas import ACCOUNT_PNL, HIST_DAILY_PNL, HISTORY_TABLES, LIVE_ACCOUNT_PNL
 from pnlbook.sources.store import SnapshotStore
 
 AS_OF = dt.date(2024, 3, 1)
@@ -257,3 +257,21 @@ def test_hourly_updates_equal_a_full_refresh(spark, book, scratch_dir):
                 expected.append((moment, *key, change, *now.get(key, (None, None))))
     assert changes and changes == sorted(expected, key=lambda r: tuple((v is None, str(v)) for v in r))
     assert {(r.login, r.effective_period): (r.pnl_change, r.equity_eur) for r in store.current("live_account_pnl", LIVE_ACCOUNT_PNL).collect()} == tables[-1]
+
+
+def test_restatement_adds_late_entries_once(spark, scratch_dir):
+    nights = [AS_OF - dt.timedelta(days=n) for n in (3, 2, 1)]
+    daily = [(night, "SI", "IB", "USD", 100.0, -5.0) for night in nights] + [(nights[1], "CY", "IB", "USD", 1.0, 2.0)] * 2
+    ledger = [(1, 6, None, -25, 0, 0, -30, -2, "IAC fee"),   # stamped after the snapshots of two nights
+              (2, 7, None, 30.5, 0, 0, -24, -1, "bonus"),    # its segment has no stored row that night
+              (1, 6, None, 500, 0, 0, -30, -2, "deposit"),   # not P&L
+              (3, 7, None, 9, 0, 0, -30, -2, "bonus")]       # test account
+    book = hand_book(spark, daily_rows=daily, ledger=ledger)
+    store = SnapshotStore(spark, f"{scratch_dir}/store")
+    late = [(nights[1], "SI", "IB", "USD", 1, -25.0, 100.0, 75.0), (nights[2], "CY", "RETAIL", "EUR", 1, 30.5, None, 31.0),
+            (nights[2], "SI", "IB", "USD", 1, -25.0, 100.0, 75.0)]
+    history = [(nights[0], "SI", "IB", "USD", 100.0, -5.0), (nights[1], "CY", "IB", "USD", 1.0, 2.0), (nights[1], "SI", "IB", "USD", 75.0, -5.0),
+               (nights[2], "CY", "RETAIL", "EUR", 31.0, 0.0), (nights[2], "SI", "IB", "USD", 75.0, -5.0)]
+    for _ in range(2):
+        assert rows(restatement.restate_segments(book, store)) == late
+        assert sorted(map(tuple, store.current("hist_daily_pnl_restated", HIST_DAILY_PNL).collect())) == history
