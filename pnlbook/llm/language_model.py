@@ -1,21 +1,18 @@
 """Score documents with a hierarchical Pitman-Yor model of words.
 
-The model is a family of Chinese restaurants. Each context has one, where the words seen in
-that context sit at tables; every table sends one customer to the parent restaurant that all
-contexts share, whose own parent is the uniform distribution over the vocabulary. A context is
-one of ``CONTEXTS`` classes of the word before, by its ending, so their number is fixed and
-their totals are a short list of numbers, however large the corpus.
-
-Everything else is spread by word:
-
-1. Documents become blocks: each keeps its distinct (word, context) pairs with their training
-   counts, and its documents as numbers of pairs.
-2. The pairs go to buckets by word, merged beforehand per block. A bucket holds all there is
-   on its words. It samples how many tables each word has in each restaurant by Gibbs sweeps
-   and averages over the later sweeps. Words are dealt by hash, so a bucket's own restaurants
-   times the number of buckets stand for the whole ones' sizes while it samples.
-3. Buckets answer each block with the averages of its pairs, and blocks add up the
-   logarithms of the predictive probabilities per document, with the exact totals of all buckets.
+The model is a family of Chinese restaurants. Every word has one, where the words that followed
+it sit at tables; each table sends one customer to the parent restaurant that all of them share,
+whose own parent is the uniform distribution over the vocabulary. A document starts in the
+restaurant of the end token, so each token is a customer in exactly one restaurant, and a
+word's count is the number of customers in its own.
+
+1. Documents become blocks: the block's distinct words, and its tokens as numbers of words.
+2. The pairs of successive words go to buckets by the first, merged beforehand per block, so a
+   bucket holds whole restaurants. It samples how many tables each word has in each by Gibbs sweeps
+   and averages over the later ones. While it samples, its own restaurants stand for all in the parent.
+3. The tables' customers go to buckets by word, which seat them in the parent restaurant.
+4. Buckets answer each block with the averages of its pairs and words, and blocks add up the
+   logarithms of the averaged predictive probabilities per document.
 
 Tokens are stretches without ASCII white space, with A-Z lower-cased, then one end per document.
 """
@@ -33,7 +30,6 @@ from pyspark.sql import functions as F
 from pnlbook.llm.buffers import column_bytes, distinct, groups, lookup, mix, span_hashes, spans_of, text_pieces
 from pnlbook.llm.shared import stored
 
-CONTEXTS = 64
 DISCOUNT = 0.8
 STRENGTH = 1.0
 SWEEPS, BURN_IN = 8, 3
@@ -59,19 +55,15 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
 
 
-def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end after each text, the context of each, and tokens per text."""
+def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes with an end after each text, and the number of tokens of each text."""
     data, ends = column_bytes(column)
     data = _LOWER[data]
     starts, stops = spans_of(_NOT_SPACE[data], ends)
     counts = np.diff(np.searchsorted(starts, ends))
-    place = np.arange(len(starts)) + np.repeat(np.arange(len(counts)), counts)
     words = np.full(len(starts) + len(counts), _END)
-    words[place] = span_hashes(data, starts, stops)
-    classes = np.zeros(len(words) + 1, np.uint8)
-    ending = data[stops - 1].astype(np.uint64) << np.uint64(8) | data[np.maximum(stops - 2, starts)]
-    classes[place + 1] = mix(ending + np.uint64(1)) % np.uint64(CONTEXTS - 1) + np.uint64(1)
-    return words, classes[:-1], counts + 1
+    words[np.arange(len(starts)) + np.repeat(np.arange(len(counts)), counts)] = span_hashes(data, starts, stops)
+    return words, counts + 1
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -81,21 +73,18 @@ def _blocks(docs: DataFrame) -> DataFrame:
         size = 0
 
         def block() -> pa.RecordBatch:
-            words, contexts, counts, held = (np.concatenate(x) for x in list(zip(*parts))[:4])
-            # The six lowest bits of a key hold the context, the others most of the word's hash.
-            keys = words & ~np.uint64(CONTEXTS - 1) | contexts
-            known, cuts = groups(np.sort(keys))
+            words, counts, held = (np.concatenate(x) for x in list(zip(*parts))[:3])
+            known, cuts = groups(np.sort(words))
             frequent = np.argsort(-np.diff(cuts), kind="stable")
             rank = np.empty(len(known), np.uint32)
             rank[frequent] = np.arange(len(known), dtype=np.uint32)
-            codes = rank[np.searchsorted(known, keys)]
-            train = np.bincount(codes[np.repeat(~held, counts)], minlength=len(known)).astype(np.uint32)
-            doc_ids = pa.concat_arrays([p[4] for p in parts])
+            codes = rank[np.searchsorted(known, words)]
+            doc_ids = pa.concat_arrays([p[3] for p in parts])
             return pa.RecordBatch.from_arrays([
                 pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids),
                 pa.array([_packed(held.astype(np.uint8))]), pa.array([_packed(counts.astype(np.uint32))]), pa.array([_packed(codes)]),
-                pa.array([_packed(known[frequent])]), pa.array([_packed(train)])],
-                ["block", "doc_ids", "held", "counts", "codes", "pairs", "train"])
+                pa.array([_packed(known[frequent])])],
+                ["block", "doc_ids", "held", "counts", "codes", "words"])
 
         for piece in text_pieces(batches):
             parts.append((*tokens(piece.column("text")), piece.column("held_out").to_numpy(zero_copy_only=False), piece.column("doc_id")))
@@ -106,7 +95,22 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if parts:
             yield block()
 
-    return docs.mapInArrow(rows, "block long, doc_ids array<long>, held binary, counts binary, codes binary, pairs binary, train binary")
+    return docs.mapInArrow(rows, "block long, doc_ids array<long>, held binary, counts binary, codes binary, words binary")
+
+
+def _bucket(words: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(words) % np.uint64(buckets)).astype(np.int64)
+
+
+def _pairs(row: dict, buckets: int) -> tuple[np.ndarray, ...]:
+    """A block's words, each token's pair (the word before in the high half, the word in the low one), the distinct
+    pairs, and the orders that put words and pairs into buckets by the word before."""
+    words, codes = _unpacked(row["words"], np.uint64), _unpacked(row["codes"], np.uint32).astype(np.uint64)
+    before = np.append(codes[-1:], codes[:-1])  # Every document ends with an end token, so the next one starts after it.
+    each = before << np.uint64(32) | codes
+    pairs = distinct(each)
+    bucket = _bucket(words, buckets)
+    return words, each, pairs, np.argsort(bucket, kind="stable"), np.argsort(bucket[pairs >> np.uint64(32)], kind="stable")
 
 
 def _table_weights(limit: int, discount: float) -> np.ndarray:
@@ -149,77 +153,118 @@ def sample_tables(customers: np.ndarray, opening: np.ndarray, weights: np.ndarra
     return out
 
 
-def _seat(pairs: np.ndarray, counts: np.ndarray, buckets: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Average tables of each (word, context) pair, and each pair's word with its average place at the root."""
+def _seat(context: np.ndarray, word: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
+    """The average number of tables that each word has in each restaurant; ``context`` and ``word`` number both."""
+    if not len(counts):
+        return np.zeros(0)
     random = np.random.default_rng(seed)
-    words, word = np.unique(pairs & ~np.uint64(CONTEXTS - 1), return_inverse=True)
-    context = (pairs & np.uint64(CONTEXTS - 1)).astype(np.int64)
     weights = _table_weights(_EXACT, DISCOUNT)
-    uniform = 1 / (buckets * len(words) + 1)
-    tables = np.minimum(counts, 1).astype(np.float64)
-    root_tables = np.ones(len(words))
-    sums, root_sums, root_table_sum = np.zeros(len(pairs)), np.zeros(len(words)), 0.0
+    n = int(word.max()) + 1
+    tables, root_tables, sums = np.minimum(counts, 1).astype(np.float64), np.ones(n), np.zeros(len(counts))
     for sweep in range(SWEEPS):
-        root = np.bincount(word, tables, len(words))
-        opening = STRENGTH + DISCOUNT * buckets * root_tables.sum()
-        root_tables = sample_tables(root.astype(np.int64), np.full(len(words), opening * uniform), weights, random)
-        opening = STRENGTH + DISCOUNT * buckets * root_tables.sum()
-        chance = (root - DISCOUNT * root_tables + opening * uniform) / (STRENGTH + buckets * root.sum())
-        size = np.bincount(context, tables, CONTEXTS) * buckets
-        tables = sample_tables(counts, (STRENGTH + DISCOUNT * size[context]) * chance[word], weights, random)
+        root = np.bincount(word, tables, n)
+        opening = (STRENGTH + DISCOUNT * root_tables.sum()) / (n + 1)
+        root_tables = sample_tables(root.astype(np.int64), np.full(n, opening), weights, random)
+        opening = (STRENGTH + DISCOUNT * root_tables.sum()) / (n + 1)
+        chance = (root - DISCOUNT * root_tables + opening) / (STRENGTH + root.sum())
+        tables = sample_tables(counts, (STRENGTH + DISCOUNT * np.bincount(context, tables)[context]) * chance[word], weights, random)
         if sweep >= BURN_IN:
             sums += tables
-            root_sums += np.bincount(word, tables, len(words)) - DISCOUNT * root_tables
-            root_table_sum += root_tables.sum()
-    kept = SWEEPS - BURN_IN
-    return sums / kept, word, root_sums / kept, root_table_sum / kept
+    return sums / (SWEEPS - BURN_IN)
+
+
+_ROWS = "bucket long, block long, part string, data array<binary>"
 
 
-def _answers(blocks: DataFrame, buckets: int) -> DataFrame:
-    """For every block and bucket what the bucket knows of the block's pairs; one row a bucket with totals."""
+def _row_table(rows: list[tuple]) -> pa.Table:
+    kinds = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.binary()))
+    return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["bucket", "block", "part", "data"])
+
+
+def _restaurants(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Seat every word's followers.
+
+    Part ``pairs`` answers a block: its pairs' customers less their discounts, and its words' customers and tables. Part
+    ``places`` says which of the bucket's words (part ``words``) the block has. Part ``sent`` are customers for the parent.
+    """
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs, train = _unpacked(row["pairs"], np.uint64), _unpacked(row["train"], np.uint32)
-                bucket = (mix(pairs & ~np.uint64(CONTEXTS - 1)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                kinds, cuts = groups(bucket[order])
-                parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(kinds), pa.array([row["block"]] * len(kinds), pa.int64()),
-                    pa.array([_packed(pairs[x]) for x in parts]), pa.array([_packed(train[x]) for x in parts])],
-                    ["bucket", "block", "pairs", "train"])
-
-    def answer(table: pa.Table) -> pa.Table:
-        asked = [_unpacked(x, np.uint64) for x in table.column("pairs").to_pylist()]
-        every, train = np.concatenate(asked), np.concatenate([_unpacked(x, np.uint32) for x in table.column("train").to_pylist()])
+                words, each, pairs, by_word, by_pair = _pairs(row, buckets)
+                train = np.repeat(_unpacked(row["held"], np.uint8) == 0, _unpacked(row["counts"], np.uint32))
+                counts = np.bincount(np.searchsorted(pairs, each[train]), minlength=len(pairs)).astype(np.uint32)
+                del each, train
+                bucket = _bucket(words, buckets)
+                kinds, cuts = groups(bucket[by_word])
+                pair_cuts = np.searchsorted(bucket[pairs[by_pair] >> np.uint64(32)], np.append(kinds, buckets))
+                for k, a, b, c, d in zip(kinds.tolist(), cuts, cuts[1:], pair_cuts, pair_cuts[1:]):
+                    own, part = by_word[a:b], pairs[by_pair[c:d]]
+                    after = part & np.uint64(0xFFFFFFFF)
+                    followers = distinct(after)
+                    sizes = np.diff(np.searchsorted(part >> np.uint64(32), np.append(own, len(words)).astype(np.uint64)))
+                    data = [words[own], sizes.astype(np.uint32), words[followers], np.searchsorted(followers, after).astype(np.uint32), counts[by_pair[c:d]]]
+                    yield _row_table([(k, row["block"], "asked", [_packed(x) for x in data])]).to_batches()[0]
+
+    def seat(table: pa.Table) -> pa.Table:
+        number = table.column("bucket")[0].as_py()
+        kinds = (np.uint64, np.uint32, np.uint64, np.uint32, np.uint32)
+        asked = [[_unpacked(x, kind) for x, kind in zip(data, kinds)] for data in table.column("data").to_pylist()]
+        names, followers = (distinct(np.concatenate([x[k] for x in asked])) for k in (0, 2))
+        places = [np.searchsorted(names, x[0]) for x in asked]
+        keys = [np.repeat(at, x[1]).astype(np.uint64) << np.uint64(32) | np.searchsorted(followers, x[2])[x[3]].astype(np.uint64)
+                for at, x in zip(places, asked)]
+        train = np.concatenate([x[4] for x in asked])
+        every = np.concatenate(keys)[train > 0]
         pairs = distinct(every)
-        counts = np.bincount(np.searchsorted(pairs, every), train, len(pairs)).astype(np.int64)
-        seen = pairs[counts > 0]
-        counts = counts[counts > 0]
-        names = distinct(seen & ~np.uint64(CONTEXTS - 1))
-        if len(seen):
-            tables, word, root, root_tables = _seat(seen, counts, buckets, int(table.column("bucket")[0].as_py()))
-        else:
-            tables, word, root, root_tables = np.zeros(0), np.zeros(0, np.int64), np.zeros(0), 0.0
-        context = (seen & np.uint64(CONTEXTS - 1)).astype(np.int64)
-        word_counts = np.bincount(word, counts, len(names))
-        totals = np.concatenate((np.bincount(context, counts, CONTEXTS), np.bincount(context, tables, CONTEXTS), [len(names), root_tables]))
-        own, own_root = (np.append(x, 0).astype(np.float32) for x in (counts - DISCOUNT * tables, root))
-        own_count = np.append(word_counts, 0).astype(np.uint64)
-        out = []
-        for keys in asked:
-            at, name = lookup(seen, keys), lookup(names, keys & ~np.uint64(CONTEXTS - 1))
-            out.append([_packed(own[at]), _packed(own_root[name]), _packed(own_count[name])])
-        n = len(out)
-        return pa.table([
-            pa.array([*table.column("block").to_pylist(), None], pa.int64()), pa.array([table.column("bucket")[0].as_py()] * (n + 1), pa.int64()),
-            pa.array([*out, None], pa.list_(pa.binary())), pa.array([None] * n + [totals.tolist()], pa.list_(pa.float64()))],
-            ["block", "bucket", "answers", "totals"])
-
-    return (blocks.select("block", "pairs", "train").mapInArrow(ask, "bucket long, block long, pairs binary, train binary")
-            .groupBy("bucket").applyInArrow(answer, "block long, bucket long, answers array<binary>, totals array<double>"))
+        counts = np.bincount(np.searchsorted(pairs, every), train[train > 0], len(pairs)).astype(np.int64)
+        context, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        del asked, every, train
+        tables = _seat(context, word, counts, number)
+        customers, own_tables = np.bincount(context, counts, len(names)), np.bincount(context, tables, len(names))
+        own = np.append(counts - DISCOUNT * tables, 0).astype(np.float32)
+        rows = [(number, None, "words", [_packed(names), _packed(customers.astype(np.uint64))])]
+        for block, at, key in zip(table.column("block").to_pylist(), places, keys):
+            rows.append((number, block, "places", [_packed(at.astype(np.uint32))]))
+            rows.append((number, block, "pairs", [_packed(own[lookup(pairs, key)]), _packed(customers[at].astype(np.uint64)),
+                                                  _packed(own_tables[at].astype(np.float32))]))
+        sent = np.bincount(word, tables, len(followers)).astype(np.float32)
+        followers, sent = followers[sent > 0], sent[sent > 0]
+        target = _bucket(followers, buckets)
+        order = np.argsort(target, kind="stable")
+        targets, cuts = groups(target[order])
+        rows += [(k, None, "sent", [_packed(followers[order[a:b]]), _packed(sent[order[a:b]])]) for k, a, b in zip(targets.tolist(), cuts, cuts[1:])]
+        return _row_table(rows)
+
+    return blocks.select("block", "held", "counts", "codes", "words").mapInArrow(ask, _ROWS).groupBy("bucket").applyInArrow(seat, _ROWS)
+
+
+def _parent(restaurants: DataFrame, buckets: int) -> DataFrame:
+    """Seat the customers that tables sent to the parent. Part ``parent`` answers a block, part ``totals`` is to be added up."""
+
+    def seat(table: pa.Table) -> pa.Table:
+        number = table.column("bucket")[0].as_py()
+        rows = table.to_pylist()
+        names, count = next((_unpacked(r["data"][0], np.uint64), _unpacked(r["data"][1], np.uint64)) for r in rows if r["part"] == "words")
+        customers = np.zeros(len(names))
+        for r in rows:
+            if r["part"] == "sent":
+                customers[np.searchsorted(names, _unpacked(r["data"][0], np.uint64))] += _unpacked(r["data"][1], np.float32)
+        random, weights = np.random.default_rng(number), _table_weights(_EXACT, DISCOUNT)
+        seated, known = np.ceil(customers).astype(np.int64), max(int((count > 0).sum()), 1)
+        tables, sums = np.minimum(seated, 1).astype(np.float64), np.zeros(len(names))
+        for sweep in range(SWEEPS):
+            # Words are dealt by hash, so the bucket's tables times the number of buckets stand for all.
+            opening = (STRENGTH + DISCOUNT * buckets * tables.sum()) / (buckets * known + 1)
+            tables = sample_tables(seated, np.full(len(names), opening), weights, random)
+            sums += tables if sweep >= BURN_IN else 0
+        tables = sums / (SWEEPS - BURN_IN)
+        own = np.maximum(customers - DISCOUNT * tables, 0).astype(np.float32)
+        totals = (count.sum(), (count > 0).sum(), own.sum(dtype=np.float64), tables.sum())
+        return _row_table([(number, None, "totals", [str(float(x)).encode() for x in totals])] + [
+            (number, r["block"], "parent", [_packed(own[_unpacked(r["data"][0], np.uint32)])]) for r in rows if r["part"] == "places"])
+
+    return restaurants.where("part != 'pairs'").groupBy("bucket").applyInArrow(seat, _ROWS)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -227,39 +272,45 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Documents where ``held_out`` holds aren't learnt from. Per row: ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens of words seen in training), ``train_tokens``,
-    ``base_score`` (counts with a half added) and ``score``. A null text is empty: it has an end only.
+    ``base_score`` (counts with a half added) and ``score``. A null text is empty: it has an end
+    only. Repeated rows are documents of their own.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     blocks = stored(_blocks(docs))
-    buckets = max(2, 2 * blocks.count())
-    answers = stored(_answers(blocks, buckets))
-    totals = {r.pos: r.total for r in answers.where("totals is not null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total")).collect()}
-    totals = np.array([totals.get(k, 0.0) for k in range(2 * CONTEXTS + 2)])
-    customers, tables, (vocabulary, root_tables) = totals[:CONTEXTS], totals[CONTEXTS:-2], totals[-2:]
-    everything = customers.sum()
+    buckets = max(2, blocks.count())
+    restaurants = stored(_restaurants(blocks, buckets))
+    parent = stored(_parent(restaurants, buckets))
+    numbers = [F.sum(F.col("data")[k].cast("string").cast("double")) for k in range(4)]
+    everything, vocabulary, customers, root_tables = (x or 0.0 for x in parent.where("part = 'totals'").agg(*numbers).first())
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs = _unpacked(row["pairs"], np.uint64)
-                bucket = (mix(pairs & ~np.uint64(CONTEXTS - 1)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                own, root, count = (np.empty(len(pairs)) for _ in range(3))
-                parts = [x["answers"] for x in sorted(row["parts"], key=lambda x: x["bucket"])]
-                for values, k, kind in ((own, 0, np.float32), (root, 1, np.float32), (count, 2, np.uint64)):
-                    values[order] = np.concatenate([_unpacked(x[k], kind) for x in parts])
-                context = (pairs & np.uint64(CONTEXTS - 1)).astype(np.int64)
-                shared = (root + (STRENGTH + DISCOUNT * root_tables) / (vocabulary + 1)) / (STRENGTH + tables.sum())
-                chance = (own + (STRENGTH + DISCOUNT * tables[context]) * shared) / (STRENGTH + customers[context])
+                words, each, pairs, by_word, by_pair = _pairs(row, buckets)
+                parts = sorted(row["parts"], key=lambda x: x["bucket"])
+
+                def answered(part: str, k: int, kind: type, order: np.ndarray) -> np.ndarray:
+                    out = np.empty(len(order))
+                    out[order] = np.concatenate([_unpacked(x["data"][k], kind) for x in parts if x["part"] == part])
+                    return out
+
+                own, count = answered("pairs", 0, np.float32, by_pair), answered("pairs", 1, np.uint64, by_word)
+                tables, root = answered("pairs", 2, np.float32, by_word), answered("parent", 0, np.float32, by_word)
+                opened = STRENGTH + DISCOUNT * root_tables
+                shared = (root + opened / (vocabulary + 1)) / (customers + opened)
+                before, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                chance = np.log10((own + (STRENGTH + DISCOUNT * tables[before]) * shared[word]) / (STRENGTH + count[before]))
                 base = np.log10((count + 0.5) / (everything + 0.5 * (vocabulary + 1)))
-                codes, counts = _unpacked(row["codes"], np.uint32), _unpacked(row["counts"], np.uint32).astype(np.int64)
+                codes, counts = (each & np.uint64(0xFFFFFFFF)).astype(np.int64), _unpacked(row["counts"], np.uint32).astype(np.int64)
                 first = np.cumsum(counts) - counts
-                known, base, score = (np.add.reduceat(x[codes], first) for x in ((count > 0).astype(np.int64), base, np.log10(chance)))
+                known, base, score = (np.add.reduceat(x, first) for x in (
+                    (count > 0).astype(np.int64)[codes], base[codes], chance[np.searchsorted(pairs, each)]))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row["doc_ids"], pa.int64()), pa.array(_unpacked(row["held"], np.uint8).astype(bool)), pa.array(counts), pa.array(known),
                     pa.array(np.full(len(counts), int(everything))), pa.array(base), pa.array(score)],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    parts = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "answers")).alias("parts"))
-    return blocks.drop("train").join(parts, "block").mapInArrow(
+    answers = restaurants.where("part = 'pairs'").union(parent.where("part = 'parent'"))
+    parts = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "part", "data")).alias("parts"))
+    return blocks.join(parts, "block").mapInArrow(
         rows, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

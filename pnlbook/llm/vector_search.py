@@ -40,34 +40,36 @@ class Node(NamedTuple):
 
 
 def cover_tree(vectors: np.ndarray) -> tuple[Node, np.ndarray]:
-    """A tree over the rows, and the order of rows that its nodes refer to."""
+    """A tree over the rows, and the order of rows that its nodes refer to.
+
+    A node's centre is one of its vectors and the centre of its first child too. The other children's
+    centres are each the vector farthest from those before, so no two of them are closer to each
+    other than the radius that covers every child.
+    """
     order = np.arange(len(vectors))
 
-    def build(low: int, high: int) -> Node:
+    def build(low: int, high: int, centre: np.ndarray) -> Node:
         own = vectors[order[low:high]]
-        centre = own.mean(axis=0)
-        far = np.linalg.norm(own - centre, axis=1)
-        radius = float(far.max()) * (1 + 1e-9) + 1e-9
-        node = Node(low, high, centre, float(np.linalg.norm(centre)), radius, [])
-        if high - low <= LEAF or far.max() == 0:
+        nearest = np.linalg.norm(own - centre, axis=1)
+        far = float(nearest.max())
+        node = Node(low, high, centre, float(np.linalg.norm(centre)), far * (1 + 1e-9) + 1e-9, [])
+        if high - low <= LEAF or far == 0:
             return node
-        # New centres are the vectors farthest from all centres so far, until these cover the rest closely enough.
-        nearest, owner = np.full(len(own), np.inf), np.zeros(len(own), np.int64)
-        pick = int(far.argmax())
-        for k in range(_MOST_CHILDREN):
-            away = np.linalg.norm(own - own[pick], axis=1)
-            owner[away < nearest] = k
+        centres, owner = [centre], np.zeros(len(own), np.int64)
+        while len(centres) < _MOST_CHILDREN and nearest.max() > _SHRINK * far:
+            centres.append(own[int(nearest.argmax())])
+            away = np.linalg.norm(own - centres[-1], axis=1)
+            owner[away < nearest] = len(centres) - 1
             nearest = np.minimum(nearest, away)
-            pick = int(nearest.argmax())
-            if nearest[pick] <= _SHRINK * far.max():
-                break
         by_owner = np.argsort(owner, kind="stable")
         order[low:high] = order[low:high][by_owner]
-        cuts = low + np.searchsorted(owner[by_owner], np.arange(owner.max() + 2))
-        node.children.extend(build(int(a), int(b)) for a, b in zip(cuts, cuts[1:]) if b > a)
+        cuts = low + np.searchsorted(owner[by_owner], np.arange(len(centres) + 1))
+        for k, middle in enumerate(centres):
+            if cuts[k + 1] > cuts[k]:
+                node.children.append(build(int(cuts[k]), int(cuts[k + 1]), middle))
         return node
 
-    return build(0, len(vectors)), order
+    return build(0, len(vectors), vectors[0]), order
 
 
 class _Best:
@@ -90,8 +92,11 @@ class _Best:
             at = node.low + row
             score = np.concatenate((self.scores[at], scores[row, hits[row]]))
             found = np.concatenate((self.found[at], ids[hits[row]]))
-            top = np.lexsort((found, -score))[:self.scores.shape[1]]
-            self.scores[at], self.found[at] = score[top], found[top]
+            top = np.lexsort((found, -score))
+            # An id counts once, with its best score.
+            top = top[np.sort(np.unique(found[top], return_index=True)[1])][:self.scores.shape[1]]
+            self.scores[at], self.found[at] = -np.inf, np.iinfo(np.int64).max
+            self.scores[at, :len(top)], self.found[at, :len(top)] = score[top], found[top]
 
 
 def search_pairs(query_tree: Node, queries: np.ndarray, tree: Node, vectors: np.ndarray, ids: np.ndarray, best: _Best) -> int:
@@ -119,9 +124,9 @@ def search_pairs(query_tree: Node, queries: np.ndarray, tree: Node, vectors: np.
     return compared
 
 
-def _matrix(batch: pa.RecordBatch, scale: int | None) -> np.ndarray:
+def _matrix(batch: pa.RecordBatch, size: int, scale: int | None) -> np.ndarray:
     values = batch.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    values = values.reshape(batch.num_rows, -1)
+    values = values.reshape(batch.num_rows, size)
     return np.floor(scale * values) if scale else values
 
 
@@ -133,7 +138,7 @@ def _search_block(data: DataFrame, query_ids: np.ndarray, queries: np.ndarray, f
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_VECTORS):
                 part = batch.slice(at, BATCH_VECTORS)
-                vectors = _matrix(part, scale)
+                vectors = _matrix(part, queries.shape[1], scale)
                 tree, places = cover_tree(vectors)
                 search_pairs(query_tree, own, tree, vectors[places], part.column("vec_id").to_numpy()[places], best)
         row, column = np.nonzero(np.isfinite(best.scores))
@@ -149,20 +154,19 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, scale: int | None =
     """``query_id``, ``rank``, ``vec_id``, ``score``: each query's ``k`` highest inner products.
 
     Queries are the rows where ``is_query`` holds; a row is never its own result. Equal scores
-    rank by the smaller id. With ``scale`` every component x counts as floor(scale * x). Rows
-    with a null id, and vectors that are null, have null or non-finite components or another
-    length than the first query, take no part.
+    rank by the smaller id. With ``scale`` every component x counts as floor(scale * x). Vectors are
+    compared with those of their own length, empty ones too. Rows that share an id count as one,
+    with the best score of any of them. Rows with a null id, and vectors that are null or have null
+    or non-finite components, take no part.
     """
     finite = F.forall(vector_column, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     data = vectors.where(F.col(id_column).isNotNull() & finite)
     names = [F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector")]
-    asked = data.where(is_query).select(*names)
+    asked = data.where(is_query).select(*names).dropDuplicates()
     data = data.select(*names)
-    blocks, rows = [], []
-    size = None
-    sample = None
+    blocks = []
 
-    def search() -> None:
+    def search(rows: list, size: int, sample: tuple[np.ndarray, np.ndarray]) -> None:
         queries = np.array([r.vector for r in rows], np.float64).reshape(len(rows), size)
         queries = np.floor(scale * queries) if scale else queries
         ids = np.array([r.vec_id for r in rows], np.int64)
@@ -171,24 +175,25 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, scale: int | None =
         floor = np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(rows), -np.inf)
         blocks.append(_search_block(data.where(F.size("vector") == size), ids, queries, floor, k, scale))
 
-    for row in asked.toLocalIterator():
-        if size is None:
-            size = len(row.vector)
-            first = data.where(F.size("vector") == size).orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toArrow().combine_chunks()
-            first = first.to_batches()[0]
-            sample = first.column("vec_id").to_numpy(), _matrix(first, scale)
-        if len(row.vector) == size:
+    for size in sorted(r.size for r in asked.select(F.size("vector").alias("size")).distinct().collect()):
+        first = data.where(F.size("vector") == size).orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).toArrow().combine_chunks()
+        first = first.to_batches()[0]
+        ids, places = np.unique(first.column("vec_id").to_numpy(), return_index=True)
+        sample = ids, _matrix(first, size, scale)[places]
+        rows = []
+        for row in asked.where(F.size("vector") == size).toLocalIterator():
             rows.append(row)
-        if len(rows) == block_queries:
-            search()
-            rows = []
-    if rows:
-        search()
+            if len(rows) == block_queries:
+                search(rows, size, sample)
+                rows = []
+        if rows:
+            search(rows, size, sample)
     if not blocks:
         return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     found = blocks[0]
     for block in blocks[1:]:
         found = found.union(block)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

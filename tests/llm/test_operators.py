@@ -4,6 +4,7 @@ All texts, pages and addresses here are made up for the tests.
 """
 
 import base64
+import math
 import os
 import random
 import re
@@ -82,6 +83,29 @@ def test_word_model_beats_the_unigram_baseline(spark):
     assert len(got) == 302 and sum(r.score for r in held) > sum(r.base_score for r in held)
     assert {r.n_tokens for r in got if r.doc_id >= 300} == {1} and {r.train_tokens for r in got} == {sum(r.n_tokens for r in got if not r.held_out)}
     assert language_model.score_documents(documents(spark, texts).limit(0), F.lit(False)).count() == 0
+    # Counted by hand: the base columns.
+    words = {k: [*(text or "").lower().split(), None] for k, text in enumerate(texts)}
+    counts = Counter(word for k, own in words.items() if k % 5 != 1 for word in own)
+    total = sum(counts.values())
+    for r in got:
+        base = sum(math.log10((counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))) for word in words[r.doc_id])
+        assert r.n_known == sum(word in counts for word in words[r.doc_id]) and math.isclose(r.base_score, base, rel_tol=1e-9)
+
+
+def test_word_model_knows_which_word_came_before(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # After each word comes one of its own two followers, whatever its ending.
+    def chain(seed):
+        random_state, at, out = random.Random(seed), seed % 26, []
+        for _ in range(60):
+            out.append(letters[at] + "-word")
+            at = (3 * at + random_state.choice((1, 2))) % 26
+        return " ".join(out)
+    got = language_model.score_documents(documents(spark, [chain(k) for k in range(200)]), F.col("doc_id") % 5 == 1).collect()
+    held = [r for r in got if r.held_out]
+    tokens = sum(r.n_tokens for r in held)
+    assert len(got) == 200 and 0.3 < -sum(r.score for r in held) / tokens < 0.4 and -sum(r.base_score for r in held) / tokens > 1.3
 
 
 def test_main_text_leaves_out_what_surrounds_the_article():
@@ -140,6 +164,24 @@ def test_vector_search_is_exact(spark):
         want += [(query, rank + 1, int(k), float(scores[k])) for rank, k in enumerate(best)]
     assert got == want
     assert vector_search.top_products(table.limit(0), F.lit(True)).count() == 0
+    # Repeated rows change nothing, and empty vectors meet only each other.
+    odd = table.union(table.where("vec_id < 50")).union(spark.createDataFrame([(400, []), (401, []), (-20, [])], table.schema))
+    again = sorted(map(tuple, vector_search.top_products(odd, F.col("vec_id") % 20 == 0, 7, scale=64).collect()))
+    assert again == sorted(want + [(-20, 1, 400, 0.0), (-20, 2, 401, 0.0), (400, 1, -20, 0.0), (400, 2, 401, 0.0)])
+
+
+def test_cover_tree_keeps_centres_apart():
+    vectors = np.random.default_rng(3).normal(size=(3000, 3))
+    root, order = vector_search.cover_tree(vectors)
+    nodes = [root]
+    for node in nodes:
+        nodes += node.children
+        assert np.linalg.norm(vectors[order[node.low:node.high]] - node.centre, axis=1).max() <= node.radius
+        centres = np.array([child.centre for child in node.children])
+        if len(centres):
+            assert (centres[0] == node.centre).all() and sum(c.high - c.low for c in node.children) == node.high - node.low
+            apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(centres), 1)]
+            assert apart.min() >= max(c.radius for c in node.children) - 1e-6
 
 
 def test_signatures_estimate_weighted_similarity():
