@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pnlbook.llm.buffers import column_bytes, distinct, groups, lookup, mix, span_hashes, spans_of, text_pieces
+from pnlbook.llm.buffers import column_bytes, distinct, groups, lookup, mix, release_memory, span_hashes, spans_of, text_pieces
 from pnlbook.llm.shared import stored
 
 DISCOUNT = 0.8
@@ -181,6 +181,14 @@ def _row_table(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["bucket", "block", "part", "data"])
 
 
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row on its own, since a block takes many times its packed size in memory."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+    release_memory()
+
+
 def _restaurants(blocks: DataFrame, buckets: int) -> DataFrame:
     """Seat every word's followers.
 
@@ -189,22 +197,22 @@ def _restaurants(blocks: DataFrame, buckets: int) -> DataFrame:
     """
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, each, pairs, by_word, by_pair = _pairs(row, buckets)
-                train = np.repeat(_unpacked(row["held"], np.uint8) == 0, _unpacked(row["counts"], np.uint32))
-                counts = np.bincount(np.searchsorted(pairs, each[train]), minlength=len(pairs)).astype(np.uint32)
-                del each, train
-                bucket = _bucket(words, buckets)
-                kinds, cuts = groups(bucket[by_word])
-                pair_cuts = np.searchsorted(bucket[pairs[by_pair] >> np.uint64(32)], np.append(kinds, buckets))
-                for k, a, b, c, d in zip(kinds.tolist(), cuts, cuts[1:], pair_cuts, pair_cuts[1:]):
-                    own, part = by_word[a:b], pairs[by_pair[c:d]]
-                    after = part & np.uint64(0xFFFFFFFF)
-                    followers = distinct(after)
-                    sizes = np.diff(np.searchsorted(part >> np.uint64(32), np.append(own, len(words)).astype(np.uint64)))
-                    data = [words[own], sizes.astype(np.uint32), words[followers], np.searchsorted(followers, after).astype(np.uint32), counts[by_pair[c:d]]]
-                    yield _row_table([(k, row["block"], "asked", [_packed(x) for x in data])]).to_batches()[0]
+        for row in _single_rows(batches):
+            words, each, pairs, by_word, by_pair = _pairs(row, buckets)
+            train = np.repeat(_unpacked(row["held"], np.uint8) == 0, _unpacked(row["counts"], np.uint32))
+            counts = np.bincount(np.searchsorted(pairs, each[train]), minlength=len(pairs)).astype(np.uint32)
+            del each, train
+            bucket = _bucket(words, buckets)
+            kinds, cuts = groups(bucket[by_word])
+            pair_cuts = np.searchsorted(bucket[pairs[by_pair] >> np.uint64(32)], np.append(kinds, buckets))
+            for k, a, b, c, d in zip(kinds.tolist(), cuts, cuts[1:], pair_cuts, pair_cuts[1:]):
+                own, part = by_word[a:b], pairs[by_pair[c:d]]
+                after = part & np.uint64(0xFFFFFFFF)
+                followers = distinct(after)
+                sizes = np.diff(np.searchsorted(part >> np.uint64(32), np.append(own, len(words)).astype(np.uint64)))
+                data = [words[own], sizes.astype(np.uint32), words[followers], np.searchsorted(followers, after).astype(np.uint32),
+                        counts[by_pair[c:d]]]
+                yield _row_table([(k, row["block"], "asked", [_packed(x) for x in data])]).to_batches()[0]
 
     def seat(table: pa.Table) -> pa.Table:
         number = table.column("bucket")[0].as_py()
@@ -234,6 +242,8 @@ def _restaurants(blocks: DataFrame, buckets: int) -> DataFrame:
         order = np.argsort(target, kind="stable")
         targets, cuts = groups(target[order])
         rows += [(k, None, "sent", [_packed(followers[order[a:b]]), _packed(sent[order[a:b]])]) for k, a, b in zip(targets.tolist(), cuts, cuts[1:])]
+        del keys, pairs, context, word, counts, tables, own
+        release_memory()
         return _row_table(rows)
 
     return blocks.select("block", "held", "counts", "codes", "words").mapInArrow(ask, _ROWS).groupBy("bucket").applyInArrow(seat, _ROWS)
@@ -284,31 +294,30 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     everything, vocabulary, customers, root_tables = (x or 0.0 for x in parent.where("part = 'totals'").agg(*numbers).first())
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, each, pairs, by_word, by_pair = _pairs(row, buckets)
-                parts = sorted(row["parts"], key=lambda x: x["bucket"])
-
-                def answered(part: str, k: int, kind: type, order: np.ndarray) -> np.ndarray:
-                    out = np.empty(len(order))
-                    out[order] = np.concatenate([_unpacked(x["data"][k], kind) for x in parts if x["part"] == part])
-                    return out
-
-                own, count = answered("pairs", 0, np.float32, by_pair), answered("pairs", 1, np.uint64, by_word)
-                tables, root = answered("pairs", 2, np.float32, by_word), answered("parent", 0, np.float32, by_word)
-                opened = STRENGTH + DISCOUNT * root_tables
-                shared = (root + opened / (vocabulary + 1)) / (customers + opened)
-                before, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                chance = np.log10((own + (STRENGTH + DISCOUNT * tables[before]) * shared[word]) / (STRENGTH + count[before]))
-                base = np.log10((count + 0.5) / (everything + 0.5 * (vocabulary + 1)))
-                codes, counts = (each & np.uint64(0xFFFFFFFF)).astype(np.int64), _unpacked(row["counts"], np.uint32).astype(np.int64)
-                first = np.cumsum(counts) - counts
-                known, base, score = (np.add.reduceat(x, first) for x in (
-                    (count > 0).astype(np.int64)[codes], base[codes], chance[np.searchsorted(pairs, each)]))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(_unpacked(row["held"], np.uint8).astype(bool)), pa.array(counts), pa.array(known),
-                    pa.array(np.full(len(counts), int(everything))), pa.array(base), pa.array(score)],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _single_rows(batches):
+            words, each, pairs, by_word, by_pair = _pairs(row, buckets)
+            parts = sorted(row["parts"], key=lambda x: x["bucket"])
+
+            def answered(part: str, k: int, kind: type, order: np.ndarray) -> np.ndarray:
+                out = np.empty(len(order))
+                out[order] = np.concatenate([_unpacked(x["data"][k], kind) for x in parts if x["part"] == part])
+                return out
+
+            own, count = answered("pairs", 0, np.float32, by_pair), answered("pairs", 1, np.uint64, by_word)
+            tables, root = answered("pairs", 2, np.float32, by_word), answered("parent", 0, np.float32, by_word)
+            opened = STRENGTH + DISCOUNT * root_tables
+            shared = (root + opened / (vocabulary + 1)) / (customers + opened)
+            before, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            chance = np.log10((own + (STRENGTH + DISCOUNT * tables[before]) * shared[word]) / (STRENGTH + count[before]))
+            base = np.log10((count + 0.5) / (everything + 0.5 * (vocabulary + 1)))
+            codes, counts = (each & np.uint64(0xFFFFFFFF)).astype(np.int64), _unpacked(row["counts"], np.uint32).astype(np.int64)
+            first = np.cumsum(counts) - counts
+            known, base, score = (np.add.reduceat(x, first) for x in (
+                (count > 0).astype(np.int64)[codes], base[codes], chance[np.searchsorted(pairs, each)]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["doc_ids"], pa.int64()), pa.array(_unpacked(row["held"], np.uint8).astype(bool)), pa.array(counts), pa.array(known),
+                pa.array(np.full(len(counts), int(everything))), pa.array(base), pa.array(score)],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     answers = restaurants.where("part = 'pairs'").union(parent.where("part = 'parent'"))
     parts = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "part", "data")).alias("parts"))
