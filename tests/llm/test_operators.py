@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pnlbook.llm import (byte_pairs, decontaminate, language_model, line_runs, main_text, near_duplicates, quality,
                          repeated_bytes, url_rules, vector_search)
 from pnlbook.llm.dart_sketch import signatures
-from pnlbook.llm.suffix_sort import suffix_order
+from pnlbook.llm.suffix_sort import repeated_starts, suffix_order
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau über ñandú 42".split()
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -275,6 +275,23 @@ def test_suffixes_are_sorted():
         assert suffixes == sorted(suffixes) and len(suffixes) == size
 
 
+def test_only_chosen_suffixes_are_sorted():
+    random_state = np.random.default_rng(3)
+    for seed in range(20):
+        text = random_state.integers(97, 99 + seed % 3, 2000).astype(np.uint8)
+        for low, high in random_state.integers(0, 1400, (4, 2)):
+            text[low:low + 600] = text[high:high + 600].copy()
+        data, length = text.tobytes(), (40, 100, 400)[seed % 3]
+        starts = random_state.random(2000) < 0.7
+        starts[2000 - length + 1:] = False
+        at = np.flatnonzero(starts)
+        order = suffix_order(text, length, at)
+        strings = [data[k:k + length] for k in order]
+        assert sorted(order) == at.tolist() and strings == sorted(strings)
+        seen = Counter(strings)
+        assert np.flatnonzero(repeated_starts(text, starts, length)).tolist() == [k for k in at if seen[data[k:k + length]] > 1]
+
+
 @pytest.mark.parametrize("largest_kind", [20_000, 1])
 def test_repeated_strings_are_removed(spark, monkeypatch, largest_kind):
     monkeypatch.setattr(repeated_bytes, "LARGEST_KIND", largest_kind)
