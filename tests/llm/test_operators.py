@@ -92,6 +92,16 @@ def test_word_model_beats_the_unigram_baseline(spark):
         assert r.n_known == sum(word in counts for word in words[r.doc_id]) and math.isclose(r.base_score, base, rel_tol=1e-9)
 
 
+def test_seating_figures_stay_exact_in_less_room():
+    random_state, sweeps = np.random.default_rng(6), language_model.SWEEPS - language_model.BURN_IN
+    customers = random_state.geometric(0.3, 20_000)
+    tables = random_state.integers(sweeps, sweeps * customers + 1) / sweeps
+    for values in (tables, customers - language_model.DISCOUNT * tables):
+        packed = language_model._packed_shares(values)
+        assert np.allclose(language_model._unpacked_shares(packed), values, rtol=1e-6, atol=0)
+        assert len(packed) < 0.8 * len(language_model._packed(values.astype(np.float32)))
+
+
 def test_word_model_knows_which_word_came_before(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
     letters = "abcdefghijklmnopqrstuvwxyz"
