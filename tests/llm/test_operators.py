@@ -8,9 +8,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -259,6 +261,26 @@ def test_encoding_equals_the_public_tokenizer(spark):
     assert len(rows) == len(texts)
 
 
+def test_decoding_a_large_batch_takes_little_memory(spark, monkeypatch):
+    encoded = spark.createDataFrame([], "token_ids array<int>")
+    monkeypatch.setattr(type(encoded), "mapInArrow", lambda self, rows, schema: rows)
+    decode_batches = byte_pairs.decode(encoded, RANKS)
+    ids = np.arange(2_000_000, dtype=np.int32) % 50_000
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(ids) + 1, 1000, dtype=np.int32)), pa.array(ids))
+    tokens = byte_pairs.MergeTable(RANKS).tokens.to_pylist()
+    tracemalloc.start()
+    try:
+        rows = n_bytes = 0
+        for piece in decode_batches(iter([pa.record_batch([lists], ["token_ids"])])):
+            rows += piece.num_rows
+            n_bytes += sum(map(len, piece.column("decoded").to_pylist()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (rows, n_bytes) == (2000, 40 * sum(map(len, tokens[:50_000])))
+    assert peak < 30e6
+
+
 def test_repeated_lines_stay_once(spark):
     shared = "\n".join(prose(k, 8) for k in range(8))
     long_line = prose(30, 40)
